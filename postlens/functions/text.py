@@ -16,8 +16,9 @@ CREATED_AT_SHAPE = r"^[A-Za-z]{3} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4
 # Parse pattern for the part after the weekday, which is not checked.
 CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
-# Unicode white space: Java's \s, the separators U+001C-U+001F, U+0085 and every \p{Z}.
-BLANK_TEXT = r"^[\s\x1C-\x1F\x85\p{Z}]*$"
+# Unicode white space: the controls U+0009-U+000D, U+001C-U+001F, U+0085 and every \p{Z}.
+WHITE_SPACE = r"[\x09-\x0D\x1C-\x1F\x85\p{Z}]"
+BLANK_TEXT = "^" + WHITE_SPACE + "*$"
 
 NOT_AVAILABLE = "N/A"
 
@@ -91,7 +92,7 @@ def parent_literal(c) -> Column:
 
 def normalize_name(c) -> Column:
     """Trim, collapse inner white space, lower-case and NFC-normalise a name; empty gives null."""
-    collapsed = F.trim(F.regexp_replace(_col(c), r"[\s\x1C-\x1F\x85\p{Z}]+", " "))
+    collapsed = F.trim(F.regexp_replace(_col(c), WHITE_SPACE + "+", " "))
     normalized = nfc(F.lower(collapsed))
     return F.when(normalized == "", F.lit(None).cast("string")).otherwise(normalized)
 
