@@ -414,3 +414,38 @@ SELECT company, day, posts, positivo, neutral, negativo,
 FROM d WINDOW w AS (PARTITION BY company ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)"""
 
 TUITS_SQL = f"WITH {TUITS_CTE} SELECT * FROM tuits"
+
+# Checksum stand-in scorer: first three MD5 bytes of the text, each plus one and cubed, over
+# their sum; null text is rejected.
+_CHECKSUM_CTE = ARCHIVE_CTE + """,
+bytes AS (
+  SELECT a.*, CAST('0x' || substr(md5(text), 1, 2) AS BIGINT) + 1 AS b1,
+         CAST('0x' || substr(md5(text), 3, 2) AS BIGINT) + 1 AS b2,
+         CAST('0x' || substr(md5(text), 5, 2) AS BIGINT) + 1 AS b3
+  FROM archive a WHERE id IS NOT NULL),
+scored AS (
+  SELECT *, CAST(b1 * b1 * b1 AS DOUBLE) / (b1 * b1 * b1 + b2 * b2 * b2 + b3 * b3 * b3) AS p,
+         CAST(b2 * b2 * b2 AS DOUBLE) / (b1 * b1 * b1 + b2 * b2 * b2 + b3 * b3 * b3) AS u,
+         CAST(b3 * b3 * b3 AS DOUBLE) / (b1 * b1 * b1 + b2 * b2 * b2 + b3 * b3 * b3) AS n
+  FROM bytes)"""
+
+CHECKSUM_SCORES_SQL = f"""WITH {_CHECKSUM_CTE}
+SELECT id, p AS positive, u AS neutral, n AS negative,
+       CASE WHEN text IS NULL THEN 'ValueError: text input is null' END AS error
+FROM scored"""
+
+CHECKSUM_REJECTS_SQL = f"""WITH {_CHECKSUM_CTE}
+SELECT id, 'ValueError: text input is null' AS error FROM scored WHERE text IS NULL"""
+
+CHECKSUM_LABELLED_ROWS_SQL = f"""WITH {_CHECKSUM_CTE}
+SELECT user_id, username, id, created_at_datetime, text, lang, reply_count, retweet_count,
+       favorite_count, view_count, location, hashtags, in_reply_to, quote, quote_count, company,
+       fetched_at, {_LABEL} AS Sentimiento, (p - n) + u AS Polaridad
+FROM scored WHERE text IS NOT NULL"""
+
+DAILY_STREAM_COUNTS_SQL = f"""WITH {ARCHIVE_CTE}
+SELECT company, CAST(created_at_datetime AS DATE) AS day, count(*) AS rows, count(DISTINCT id) AS posts
+FROM archive GROUP BY 1, 2"""
+
+ARCHIVED_CURSORS_SQL = f"""WITH {ARCHIVE_CTE}
+SELECT company, strftime(min(created_at_datetime), '%Y-%m-%d') AS cursor_day FROM archive GROUP BY company"""
