@@ -21,9 +21,13 @@ LOSSLESS_NULL = "\\N"
 LEGACY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
 
 
-def lossless_options() -> dict[str, str]:
-    """Writer and reader options under which every string value round-trips exactly."""
-    return {
+def lossless_options(for_read: bool = False) -> dict[str, str]:
+    """Writer and reader options under which every string value round-trips exactly.
+
+    The writer quotes an empty string as ``""`` and writes null as ``\\N``; the reader keeps
+    its default empty value, so ``""`` reads back as an empty string and ``\\N`` as null.
+    """
+    options = {
         "sep": SEPARATOR,
         "header": "true",
         "quote": '"',
@@ -35,6 +39,9 @@ def lossless_options() -> dict[str, str]:
         "emptyValue": '""',
         "timestampFormat": LEGACY_TIME_FORMAT,
     }
+    if for_read:
+        del options["emptyValue"]
+    return options
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
@@ -89,7 +96,7 @@ def write_archive_csv(archive: DataFrame, root: str) -> None:
 def read_archive_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read the per-company export folders back with the writer's options."""
     schema = T.StructType(EXPORT_READ_SCHEMA.fields + [T.StructField("company", T.StringType())])
-    return spark.read.options(**lossless_options()).schema(schema).option("basePath", root).csv(root)
+    return spark.read.options(**lossless_options(for_read=True)).schema(schema).option("basePath", root).csv(root)
 
 
 def write_single_csv(df: DataFrame, root: str, name: str, staging: str) -> str:
@@ -173,7 +180,10 @@ def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 paths.append(path)
                 numbers.append(i)
                 fields.append(record)
-        yield pd.DataFrame({"path": paths, "record_no": numbers, "fields": fields})
+        if paths:
+            yield pd.DataFrame(
+                {"path": paths, "record_no": numbers, "fields": pd.Series(fields, dtype=object)}
+            )
 
 
 INTEGER_TEXT = r"^[+-]?\d+$"
