@@ -10,9 +10,24 @@ from postlens.schemas import ARCHIVE_COLUMNS, SURVIVOR_COUNTERS
 POST_KEY = ("company", "id")
 
 
+# Columns that break remaining ties, so the survivor never depends on partitioning.
+TIE_BREAK_COLUMNS = ["user_id", "username", "created_at_datetime", "text", "lang", "location", "in_reply_to", "quote"]
+
+
+def _null_safe(c: Column) -> Column:
+    """(present, value): a missing value ranks lowest, and equally in every engine."""
+    return F.struct(c.isNotNull(), c)
+
+
 def survivor_order() -> Column:
-    """Ranking of fetches of one post: latest fetch, then the larger counters (nulls lowest)."""
-    return F.struct(F.col("fetched_at"), *[F.col(c) for c in SURVIVOR_COUNTERS])
+    """Ranking of fetches of one post: latest fetch, then the larger counters (nulls lowest),
+    then the other columns, so the choice among otherwise equal fetches is deterministic."""
+    return F.struct(
+        F.col("fetched_at"),
+        *[F.col(c) for c in SURVIVOR_COUNTERS],
+        *[_null_safe(F.col(c)) for c in TIE_BREAK_COLUMNS],
+        _null_safe(F.array_join(F.col("hashtags"), "\u0001", "\u0002")),
+    )
 
 
 def pick_survivors(rows: DataFrame, keys=POST_KEY, columns=None) -> DataFrame:

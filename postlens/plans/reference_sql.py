@@ -32,11 +32,21 @@ ARCHIVE_CTE = f"""archive AS (
   ) WHERE created_at_datetime IS NOT NULL
 )"""
 
-# One row per (company, id): latest fetch, then the larger counters, nulls lowest.
-POSTS_CTE = ARCHIVE_CTE + """,
+# One row per (company, id): latest fetch, then the larger counters, nulls lowest, then the
+# remaining columns as (present, value) pairs.
+_TIE_BREAK = ", ".join(
+    f"({c} IS NOT NULL, {c})"
+    for c in ("user_id", "username", "created_at_datetime", "text", "lang", "location", "in_reply_to", "quote")
+)
+POSTS_CTE = ARCHIVE_CTE + f""",
 posts AS (
-  SELECT unnest(arg_max(a, (fetched_at, favorite_count, retweet_count, reply_count, quote_count,
-                            view_count))) FROM archive a WHERE id IS NOT NULL GROUP BY company, id
+  SELECT unnest(arg_max(a, (fetched_at, coalesce(favorite_count IS NOT NULL, false), favorite_count,
+                            retweet_count IS NOT NULL, retweet_count, reply_count IS NOT NULL, reply_count,
+                            quote_count IS NOT NULL, quote_count, view_count IS NOT NULL, view_count,
+                            {_TIE_BREAK},
+                            (hashtags IS NOT NULL,
+                             array_to_string(list_transform(hashtags, lambda x: coalesce(x, chr(2))), chr(1))))))
+  FROM archive a WHERE id IS NOT NULL GROUP BY company, id
 )"""
 
 _RAW_COLUMNS = """r.id, r.crawl_id, r.page_no, timezone('UTC', r.fetched_at) AS fetched_at, r.company,
