@@ -26,12 +26,17 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int")
 
 
-def write_post_table(posts: DataFrame, path: str) -> None:
-    posts.withColumn("bucket", _bucket()).write.mode("overwrite").option(
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Replace the (company, bucket) partitions present in ``df``, one file per partition."""
+    df.repartition("company", "bucket").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("company", "bucket").parquet(path)
 
 
+def write_post_table(posts: DataFrame, path: str) -> None:
+    _write_partitions(posts.withColumn("bucket", _bucket()), path)
+
+
 def read_post_table(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(ARCHIVE.fields + [T.StructField("bucket", T.IntegerType())])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -49,9 +54,7 @@ def upsert_posts(spark: SparkSession, path: str, batch: DataFrame) -> None:
     current = read_post_table(spark, path).join(touched, ["company", "bucket"], "left_semi")
     merged = merge_posts(current.select(*ARCHIVE_COLUMNS), incoming.select(*ARCHIVE_COLUMNS))
     merged = cut_lineage(merged.withColumn("bucket", _bucket()))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "company", "bucket"
-    ).parquet(path)
+    _write_partitions(merged, path)
 
 
 def upsert_posts_by_id(spark: SparkSession, root: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators.dedup import dedup_posts_by_id
 from postlens.operators.ingest import ingest_posts
 from postlens.operators.warehouse import warehouse_tuits
+from postlens.session import spread_small_input
 from postlens.sources.tables import read_table
 
 
 def raw_posts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_posts")
+    """Landed raw posts, spread over all task slots when the table scans as few splits."""
+    return spread_small_input(read_table(spark, root, "raw_posts"))
 
 
 def archive(spark: SparkSession, root: str) -> DataFrame:

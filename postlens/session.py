@@ -87,3 +87,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the checkpoint folder (reliable, survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all task slots when it has fewer partitions than slots.
+
+    A small table stored as one or two row groups scans as one or two tasks, leaving the other
+    cores idle during per-row text work. Large inputs already scan as many splits and are
+    returned unchanged, so this never adds a shuffle to a big scan.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
