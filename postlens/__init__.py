@@ -14,5 +14,5 @@ try:
     from pyspark import cloudpickle as _cloudpickle
 
     _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
-except Exception:  # pragma: no cover - older pyspark without the hook
+except Exception:  # older pyspark without the hook
     pass

@@ -15,7 +15,7 @@ from postlens.functions.text import hashtags_literal, or_not_available, parent_l
 from postlens.schemas import ARCHIVE, EXPORT_COLUMNS
 
 SEPARATOR = "*"
-# Marker for null on lossless round trips; the reference-compatible exports leave it empty.
+# Marker for null on lossless round trips; exports for legacy readers leave it empty.
 LOSSLESS_NULL = "\\N"
 # Creation times as the legacy tool wrote them: 2024-02-08 16:08:25+00:00.
 LEGACY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
