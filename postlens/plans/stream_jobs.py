@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators.ingest import ingest_posts
 from postlens.plans.ingest_jobs import read_archive
 from postlens.plans.sentiment_jobs import session_scorer
-from postlens.schemas import ARCHIVE_COLUMNS, RAW_POSTS
+from postlens.schemas import ARCHIVE_COLUMNS
 from postlens.session import fresh_path
 from postlens.streaming import counts, dedup, ingest, scoring, stalls
 from postlens.streaming.sources import landed_stream
@@ -32,7 +32,7 @@ def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_path(spark, "stream-dedup")
     _wait(dedup.start_dedup(_raw(spark, root), out, f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/posts").select(*RAW_POSTS.fieldNames())
+    return dedup.read_dedup(spark, out)
 
 
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:

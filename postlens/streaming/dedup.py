@@ -1,52 +1,66 @@
-"""Pass each post on once, at its earliest fetch, from the raw post stream."""
+"""Pass each post on once, at its earliest fetch, from the raw post stream.
+
+A streaming aggregation keyed by post id keeps, in the state store, the earliest fetch seen for
+the id and the timestamps of the first and the latest micro-batch that contained it. In update
+mode each micro-batch outputs only the ids it touched; those whose first batch is this batch are
+new and are written out, the others were emitted before. Work per batch follows the batch's
+rows, however long the history grows, and it all stays in the JVM.
+
+Rows with a null id carry no key, so they bypass the aggregation (one null group would gather
+them all) and go through a stateless file sink.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.schemas import RAW_POSTS
-from postlens.streaming.sources import path_exists, with_trigger
+from postlens.streaming.sources import batch_partition_writer, with_trigger
 
 
-def first_fetches(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Within one batch: every null-id row, and per id the row with the earliest fetch."""
+def start_dedup(raw_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Start the keyed first-fetch query and the null-id pass-through, each with a checkpoint.
+
+    The batch timestamp (``current_timestamp()`` in a stream) is fixed per micro-batch and
+    recorded in the offset log, so a replayed batch makes the same decisions; its output is
+    written to its own batch partition, replaced on replay.
+    """
     cols = RAW_POSTS.fieldNames()
-    nulls = batch.filter(F.col("id").isNull()).select(*cols)
     firsts = (
-        batch.filter(F.col("id").isNotNull())
+        raw_stream.filter(F.col("id").isNotNull())
+        .withColumn("batch_ts", F.current_timestamp())
         .groupBy("id")
-        .agg(F.min_by(F.struct(*cols), F.col("fetched_at")).alias("r"))
-        .select("r.*")
+        .agg(
+            F.min_by(F.struct(*cols), F.col("fetched_at")).alias("row"),
+            F.min("batch_ts").alias("first_batch"),
+            F.max("batch_ts").alias("last_batch"),
+        )
     )
-    return nulls, firsts
+    write = batch_partition_writer(f"{out}/posts")
 
+    def emit_new(updated: DataFrame, batch_id: int) -> None:
+        new = updated.filter(F.col("first_batch") == F.col("last_batch")).select("row.*")
+        write(new, batch_id)
 
-def start_dedup(raw_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Emit each post id once, across micro-batches and restarts.
+    keyed = with_trigger(
+        firsts.writeStream.outputMode("update").foreachBatch(emit_new).option("checkpointLocation", f"{checkpoint}/keyed"),
+        available_now,
+    ).start()
+    nulls = with_trigger(
+        raw_stream.filter(F.col("id").isNull())
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{checkpoint}/null_ids"),
+        available_now,
+    ).start(f"{out}/null_ids")
+    return [keyed, nulls]
 
-    The ids already emitted live in a table partitioned by batch id next to the output. Each
-    batch anti-joins its first fetches against the ids of earlier batches only, and writes its
-    rows and ids into its own batch partition, so a replayed batch reproduces the same output.
-    """
-    emitted, seen = f"{out}/posts", f"{out}/seen_ids"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        nulls, firsts = first_fetches(batch)
-        if path_exists(spark, seen):
-            earlier = spark.read.parquet(seen).filter(F.col("batch_id") < batch_id).select("id")
-            firsts = firsts.join(earlier, "id", "left_anti")
-        firsts = firsts.persist()
-        try:
-            rows = nulls.unionByName(firsts).withColumn("batch_id", F.lit(batch_id))
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(emitted)
-            firsts.select("id").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("batch_id").parquet(seen)
-        finally:
-            firsts.unpersist()
-
-    writer = raw_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, available_now).start()
+
+def read_dedup(spark: SparkSession, out: str) -> DataFrame:
+    """The emitted posts: one row per id plus every null-id row."""
+    cols = RAW_POSTS.fieldNames()
+    posts = spark.read.parquet(f"{out}/posts").select(*cols)
+    nulls = spark.read.schema(RAW_POSTS).parquet(f"{out}/null_ids").select(*cols)
+    return posts.unionByName(nulls)

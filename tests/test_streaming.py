@@ -44,12 +44,12 @@ def test_ingest_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
 def test_dedup_stream_emits_each_post_once(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land(_raw(spark, [raw_row(1, 1), raw_row(1, 3), raw_row(2, 2), raw_row(None, 1)]), landing, "a")
-    q = dedup.start_dedup(landed_stream(spark, landing + "/*", "raw_posts"), out, f"{out}/cp")
-    q.awaitTermination()
+    for q in dedup.start_dedup(landed_stream(spark, landing + "/*", "raw_posts"), out, f"{out}/cp"):
+        q.awaitTermination()
     land(_raw(spark, [raw_row(1, 4), raw_row(3, 5), raw_row(None, 5)]), landing, "b")
-    q = dedup.start_dedup(landed_stream(spark, landing + "/*", "raw_posts"), out, f"{out}/cp")
-    q.awaitTermination()
-    rows = spark.read.parquet(f"{out}/posts").collect()
+    for q in dedup.start_dedup(landed_stream(spark, landing + "/*", "raw_posts"), out, f"{out}/cp"):
+        q.awaitTermination()
+    rows = dedup.read_dedup(spark, out).collect()
     assert sorted(((r.id, r.fetched_at.day) for r in rows), key=str) == sorted(
         [(1, 1), (2, 2), (3, 5), (None, 1), (None, 5)], key=str
     )
