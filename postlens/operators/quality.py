@@ -102,9 +102,13 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_fetch_report(raw: DataFrame) -> DataFrame:
-    """Posts fetched more than once: fetches, companies, fetch span, exact repeats, like growth."""
+    """Posts fetched more than once: fetches, companies, fetch span, exact repeats, like growth.
+
+    Per-id measures are partial aggregates. The whole-row distinct, the expensive part, runs
+    only over rows of ids fetched twice or more; grouping by id plus every column reuses the
+    id partitioning of the semi join, so it adds no shuffle of its own.
+    """
     rows = raw.filter(F.col("id").isNotNull())
-    distinct_rows = rows.dropDuplicates().groupBy("id").agg(F.count(F.lit(1)).alias("distinct_rows"))
     latest = F.max_by("favorite_count", F.struct("fetched_at", "favorite_count"))
     earliest = F.min_by("favorite_count", F.struct("fetched_at", "favorite_count"))
     per_id = rows.groupBy("id").agg(
@@ -114,6 +118,12 @@ def duplicate_fetch_report(raw: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetch"),
         (latest - earliest).alias("favorite_growth"),
     ).filter(F.col("fetches") >= 2)
+    refetched = rows.join(per_id.select("id"), "id", "left_semi")
+    others = [c for c in rows.columns if c != "id"]
+    distinct_rows = (
+        refetched.groupBy("id", *others).agg(F.lit(1).alias("one"))
+        .groupBy("id").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
     return per_id.join(distinct_rows, "id").select(
         "id",
         "fetches",

@@ -79,6 +79,11 @@ def report_from_database(spark: SparkSession, root: str, url: str | None = None,
     if url is None:
         url = derby_url(f"{fresh_path(spark, 'sqldb')}/db")
         export_to_database(spark, root, url, company)
-    posts_db = jdbc.sql_source(spark, url, "TUITS", materialize=materialize, properties=_jdbc_properties(url))
+    props = _jdbc_properties(url)
+    lo, hi = jdbc.column_bounds(spark, url, "TUITS", '"id"', props)
+    posts_db = jdbc.sql_source(
+        spark, url, "TUITS", partition_column='"id"' if lo is not None else None, lower=lo, upper=hi,
+        num_partitions=spark.sparkContext.defaultParallelism, materialize=materialize, properties=props,
+    )
     renamed = posts_db.toDF(*[c.lower() if c.upper() in ("COMPANY", "ID", "USER_ID") else c for c in posts_db.columns])
     return ops.report_company_rollup(renamed)
