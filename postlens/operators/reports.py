@@ -247,3 +247,46 @@ def new_authors_weekly(posts: DataFrame) -> DataFrame:
     return first.filter(F.col("first_post").isNotNull()).groupBy(
         "company", F.to_date(F.date_trunc("week", "first_post")).alias("week_start")
     ).agg(F.count(F.lit(1)).alias("new_authors"))
+
+
+def hashtag_sentiment(tuits: DataFrame, posts: DataFrame) -> DataFrame:
+    """Label counts and mean polarity per company and lower-cased hashtag of warehouse posts.
+
+    Tags come from each post's surviving fetch (a post counts once per tag); the tag rows are
+    a partial aggregation keyed by (company, tag), so a tag used by a third of all posts is
+    combined map-side.
+    """
+    tags = posts.select(
+        "company", "id", F.explode(F.array_distinct(F.transform("hashtags", lambda t: F.lower(t)))).alias("tag")
+    ).filter(F.col("tag").isNotNull() & (F.col("tag") != ""))
+    scored = tuits.select("company", "id", "Sentimiento", "Polaridad")
+    return tags.join(scored, ["company", "id"]).groupBy("company", "tag").agg(
+        F.count(F.lit(1)).alias("posts"), *label_counts(), mean_polarity().alias("mean_polarity")
+    )
+
+
+def engagement_by_hour(posts: DataFrame) -> DataFrame:
+    """Posts and engagement per company and UTC hour of day of creation (0-23)."""
+    rows = posts.filter(F.col("created_at_datetime").isNotNull())
+    return rows.groupBy("company", F.hour("created_at_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum(engagement()).cast("long").alias("engagement"),
+        F.avg(engagement()).alias("mean_engagement"),
+    )
+
+
+def topic_sentiment_matrix(tuits: DataFrame) -> DataFrame:
+    """Posts per company and topic split by label, one column per label (a pivot with the
+    label values listed, so Spark needs no extra pass to find them)."""
+    return (
+        tuits.groupBy("company", "topic")
+        .pivot("Sentimiento", ["Positivo", "Neutral", "Negativo"])
+        .agg(F.count(F.lit(1)))
+        .select(
+            "company",
+            "topic",
+            F.coalesce(F.col("Positivo"), F.lit(0)).alias("positivo"),
+            F.coalesce(F.col("Neutral"), F.lit(0)).alias("neutral"),
+            F.coalesce(F.col("Negativo"), F.lit(0)).alias("negativo"),
+        )
+    )

@@ -459,3 +459,26 @@ FROM archive GROUP BY 1, 2"""
 
 ARCHIVED_CURSORS_SQL = f"""WITH {ARCHIVE_CTE}
 SELECT company, strftime(min(created_at_datetime), '%Y-%m-%d') AS cursor_day FROM archive GROUP BY company"""
+
+HASHTAG_SENTIMENT_SQL = f"""WITH {TUITS_CTE},
+tags AS (SELECT company, id, unnest(list_distinct(list_transform(hashtags, lambda x: lower(x)))) AS tag
+         FROM posts)
+SELECT g.company, g.tag, count(*) AS posts,
+       count(*) FILTER (WHERE t.Sentimiento = 'Positivo') AS positivo,
+       count(*) FILTER (WHERE t.Sentimiento = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE t.Sentimiento = 'Negativo') AS negativo,
+       avg(CASE WHEN NOT isnan(t.Polaridad) THEN t.Polaridad END) AS mean_polarity
+FROM tags g JOIN tuits t ON t.company = g.company AND t.id = g.id
+WHERE g.tag IS NOT NULL AND g.tag <> '' GROUP BY g.company, g.tag"""
+
+ENGAGEMENT_BY_HOUR_SQL = f"""WITH {POSTS_CTE}
+SELECT company, CAST(hour(created_at_datetime) AS INTEGER) AS hour, count(*) AS posts,
+       CAST(sum(favorite_count + retweet_count + reply_count + quote_count) AS BIGINT) AS engagement,
+       avg(favorite_count + retweet_count + reply_count + quote_count) AS mean_engagement
+FROM posts WHERE created_at_datetime IS NOT NULL GROUP BY 1, 2"""
+
+TOPIC_SENTIMENT_MATRIX_SQL = f"""WITH {TUITS_CTE}
+SELECT company, topic, count(*) FILTER (WHERE Sentimiento = 'Positivo') AS positivo,
+       count(*) FILTER (WHERE Sentimiento = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE Sentimiento = 'Negativo') AS negativo
+FROM tuits GROUP BY company, topic"""

@@ -70,6 +70,18 @@ def new_authors_weekly(spark: SparkSession, root: str) -> DataFrame:
     return ops.new_authors_weekly(posts(spark, root))
 
 
+def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return ops.hashtag_sentiment(tuits(spark, root), posts(spark, root))
+
+
+def engagement_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return ops.engagement_by_hour(posts(spark, root))
+
+
+def topic_sentiment_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return ops.topic_sentiment_matrix(tuits(spark, root))
+
+
 def report_from_database(spark: SparkSession, root: str, url: str | None = None,
                          company: str = LOAD_COMPANY, materialize: bool = True) -> DataFrame:
     """Company roll-up computed from the warehouse as read back from the SQL database.
