@@ -482,3 +482,100 @@ SELECT company, topic, count(*) FILTER (WHERE Sentimiento = 'Positivo') AS posit
        count(*) FILTER (WHERE Sentimiento = 'Neutral') AS neutral,
        count(*) FILTER (WHERE Sentimiento = 'Negativo') AS negativo
 FROM tuits GROUP BY company, topic"""
+
+EXPORTED_ARCHIVE_SQL = f"""WITH {ARCHIVE_CTE}
+SELECT user_id, username, id, created_at_datetime, text,
+  CASE WHEN lang IS NULL OR lang = '' THEN 'N/A' ELSE lang END AS lang,
+  reply_count, retweet_count, favorite_count, view_count,
+  CASE WHEN location IS NULL OR location = '' THEN 'N/A' ELSE location END AS location,
+  CASE WHEN hashtags IS NULL OR len(hashtags) = 0 THEN 'N/A'
+       ELSE '[' || array_to_string(list_transform(hashtags, lambda x: '''' || x || ''''), ', ') || ']' END
+    AS hashtags,
+  CASE WHEN in_reply_to IS NULL THEN 'N/A' ELSE CAST(in_reply_to AS VARCHAR) END AS in_reply_to,
+  quote, quote_count, company
+FROM archive"""
+
+PREVIEW_ROWS_SQL = f"""WITH {_CHECKSUM_CTE.replace("FROM archive a WHERE id IS NOT NULL", "FROM archive a")},
+chosen AS (SELECT * FROM scored WHERE company = 'lumetra' ORDER BY id ASC NULLS LAST LIMIT 100)
+SELECT user_id, username, id, created_at_datetime, text, lang, reply_count, retweet_count,
+       favorite_count, view_count, location, hashtags, in_reply_to, quote, quote_count, company,
+       fetched_at,
+       CASE WHEN id IS NOT NULL AND text IS NOT NULL THEN {_LABEL} END AS Sentimiento,
+       CASE WHEN id IS NOT NULL AND text IS NOT NULL THEN (p - n) + u END AS Polaridad
+FROM chosen"""
+
+_KEYED_TUITS = """SELECT *,
+       CASE WHEN user_id IS NOT NULL THEN md5(CAST(user_id AS VARCHAR)) END AS user_key,
+       CASE WHEN location_name IS NOT NULL THEN md5(location_name) END AS location_key,
+       CASE WHEN topic IS NOT NULL THEN md5(topic) END AS topic_key,
+       CASE WHEN Sentimiento IS NOT NULL THEN md5(Sentimiento) END AS sentiment_key
+FROM tuits"""
+
+WAREHOUSE_POSTS_SQL = f"WITH {TUITS_CTE} SELECT * FROM ({_KEYED_TUITS}) WHERE company = 'lumetra'"
+
+_USERS_CTE = """users AS (
+  SELECT user_id, c.username, c.location FROM (
+    SELECT user_id, arg_max({'username': username, 'location': location},
+                            (created_at_datetime, fetched_at, username)) AS c
+    FROM archive WHERE user_id IS NOT NULL GROUP BY user_id))"""
+
+POST_AUTHORS_SQL = f"""WITH {TUITS_CTE}, {_USERS_CTE}
+SELECT t.company, t.id, t.user_id, u.username, u.location AS user_location
+FROM tuits t LEFT JOIN users u ON u.user_id = t.user_id"""
+
+POST_SENTIMENT_LABELS_SQL = f"""WITH {TUITS_CTE}
+SELECT company, id, CASE WHEN Sentimiento IS NOT NULL THEN md5(Sentimiento) END AS sentiment_key,
+       Sentimiento AS label
+FROM tuits"""
+
+TOP_AUTHORS_SQL = f"""WITH {POSTS_CTE}, {_USERS_CTE},
+a AS (SELECT company, user_id, count(*) AS posts,
+             CAST(sum(favorite_count + retweet_count + reply_count + quote_count) AS BIGINT) AS engagement
+      FROM posts WHERE user_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY company ORDER BY engagement DESC, user_id ASC) AS INTEGER)
+                AS rank FROM a)
+SELECT r.company, r.rank, r.user_id, u.username, r.posts, r.engagement
+FROM r LEFT JOIN users u ON u.user_id = r.user_id WHERE r.rank <= 10"""
+
+_FIRST_FETCH_TIE_BREAK = ", ".join(
+    f"{c} IS NULL, {c}"
+    for c in (
+        "crawl_id", "page_no", "created_at", "text", "lang", '"user".id', '"user".screen_name', '"user".location',
+        "company", "favorite_count", "retweet_count", "reply_count", "quote_count", "view_count", "in_reply_to", "quote",
+    )
+)
+
+FIRST_FETCHES_SQL = f"""SELECT * FROM (
+  SELECT unnest(arg_min(r, (fetched_at, {_FIRST_FETCH_TIE_BREAK})))
+  FROM (SELECT {_RAW_COLUMNS} FROM raw_posts r) r
+  WHERE r.id IS NOT NULL GROUP BY r.id)
+UNION ALL
+SELECT {_RAW_COLUMNS} FROM raw_posts r WHERE r.id IS NULL"""
+
+
+def _profile_sql() -> str:
+    strings = ["company", "created_at", "text", "lang", "quote"]
+    arrays = ["hashtags"]
+    columns = [
+        "id", "crawl_id", "page_no", "fetched_at", "company", "created_at", "text", "lang", "user",
+        "reply_count", "retweet_count", "favorite_count", "view_count", "hashtags", "in_reply_to",
+        "quote", "quote_count",
+    ]
+    nested = {"user.id": '"user".id', "user.screen_name": '"user".screen_name', "user.location": '"user".location'}
+    parts = []
+    for name in columns + list(nested):
+        expr = nested.get(name, f'"{name}"')
+        if name in strings or name in ("user.screen_name", "user.location"):
+            empty = f"count(*) FILTER (WHERE regexp_full_match({expr}, '{_WS}*'))"
+        elif name in arrays:
+            empty = f"count(*) FILTER (WHERE len({expr}) = 0)"
+        else:
+            empty = "0"
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*) AS rows, count(*) - count({expr}) AS nulls, "
+            f"CAST({empty} AS BIGINT) AS empties, count(DISTINCT {expr}) AS distinct_values FROM raw_posts"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()

@@ -20,6 +20,18 @@ from postlens.schemas import RAW_POSTS
 from postlens.streaming.sources import batch_partition_writer, with_trigger
 
 
+# Columns that break ties among fetches at the same instant, so the choice is deterministic.
+TIE_BREAK_COLUMNS = [
+    "crawl_id", "page_no", "created_at", "text", "lang", "user.id", "user.screen_name", "user.location",
+    "company", "favorite_count", "retweet_count", "reply_count", "quote_count", "view_count", "in_reply_to", "quote",
+]
+
+
+def first_fetch_order():
+    """Earliest fetch first; then, missing values last, crawl position, content and counters."""
+    return F.struct(F.col("fetched_at"), *[F.struct(F.col(c).isNull(), F.col(c)) for c in TIE_BREAK_COLUMNS])
+
+
 def start_dedup(raw_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
     """Start the keyed first-fetch query and the null-id pass-through, each with a checkpoint.
 
@@ -33,7 +45,7 @@ def start_dedup(raw_stream: DataFrame, out: str, checkpoint: str, available_now:
         .withColumn("batch_ts", F.current_timestamp())
         .groupBy("id")
         .agg(
-            F.min_by(F.struct(*cols), F.col("fetched_at")).alias("row"),
+            F.min_by(F.struct(*cols), first_fetch_order()).alias("row"),
             F.min("batch_ts").alias("first_batch"),
             F.max("batch_ts").alias("last_batch"),
         )
