@@ -579,3 +579,28 @@ def _profile_sql() -> str:
 
 
 COLUMN_PROFILE_SQL = _profile_sql()
+
+# Thread roots by walking parent links; a walk longer than the number of ids is on a cycle.
+_THREADS_CTE = POSTS_CTE + """,
+nodes AS (SELECT id, min(in_reply_to) AS parent FROM posts GROUP BY id),
+link AS (SELECT n.id, n.parent, CASE WHEN p.id IS NOT NULL THEN n.parent END AS nxt
+         FROM nodes n LEFT JOIN nodes p ON p.id = n.parent),
+walk(id, cur, depth) AS (
+  SELECT id, id, 0 FROM link
+  UNION ALL
+  SELECT w.id, l.nxt, w.depth + 1 FROM walk w JOIN link l ON l.id = w.cur
+  WHERE l.nxt IS NOT NULL AND w.depth <= (SELECT count(*) FROM link)),
+ends AS (SELECT id, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY id),
+threads AS (
+  SELECT e.id, CASE WHEN l.nxt IS NULL THEN e.cur END AS root_id,
+         CAST(CASE WHEN l.nxt IS NULL THEN e.depth END AS INTEGER) AS depth,
+         CASE WHEN l.nxt IS NULL THEN l.parent IS NOT NULL END AS root_is_reply
+  FROM ends e JOIN link l ON l.id = e.cur)"""
+
+THREAD_ROOTS_SQL = f"WITH RECURSIVE {_THREADS_CTE} SELECT * FROM threads"
+
+THREAD_SHAPES_SQL = f"""WITH RECURSIVE {_THREADS_CTE}
+SELECT t.root_id, count(DISTINCT t.id) AS posts, CAST(max(t.depth) AS INTEGER) AS max_depth,
+       count(DISTINCT p.user_id) AS authors, count(DISTINCT p.company) AS companies
+FROM threads t LEFT JOIN posts p ON p.id = t.id
+WHERE t.root_id IS NOT NULL GROUP BY t.root_id HAVING count(DISTINCT t.id) >= 2"""
