@@ -13,47 +13,49 @@ from postlens.plans.inputs import archive, raw_posts
 from postlens.schemas import ARCHIVE, ARCHIVE_COLUMNS
 from postlens.session import cut_lineage, fresh_path
 
-# Posts are spread over this many id buckets inside each company partition, so a merge
-# rewrites only the buckets its batch touches.
-ID_BUCKETS = 64
+# Posts are partitioned by company and id range. Ids grow with creation time, and one crawl
+# fetches posts created close together, so a batch of fetches touches few ranges and a merge
+# rewrites only those. 2^53 id units is about a month of posts for time-ordered 64-bit ids.
+ID_RANGE_SHIFT = 53
 
 
 def dedup_posts_by_id(spark: SparkSession, root: str) -> DataFrame:
     return dedup(archive(spark, root))
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int")
+def _id_range() -> F.Column:
+    """The id range a post belongs to (a function of the key, so a post never moves)."""
+    return F.shiftright(F.col("id"), ID_RANGE_SHIFT).cast("int")
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace the (company, bucket) partitions present in ``df``, one file per partition."""
-    df.repartition("company", "bucket").write.mode("overwrite").option(
+    """Replace the (company, id range) partitions present in ``df``, one file per partition."""
+    df.repartition("company", "id_range").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
-    ).partitionBy("company", "bucket").parquet(path)
+    ).partitionBy("company", "id_range").parquet(path)
 
 
 def write_post_table(posts: DataFrame, path: str) -> None:
-    _write_partitions(posts.withColumn("bucket", _bucket()), path)
+    _write_partitions(posts.withColumn("id_range", _id_range()), path)
 
 
 def read_post_table(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(ARCHIVE.fields + [T.StructField("bucket", T.IntegerType())])
+    schema = T.StructType(ARCHIVE.fields + [T.StructField("id_range", T.IntegerType())])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def upsert_posts(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge archive rows into the post table at ``path``, in place.
 
-    Only the (company, bucket) partitions the batch touches are read, merged and replaced
+    Only the (company, id range) partitions the batch touches are read, merged and replaced
     (dynamic partition overwrite); the merged rows are checkpointed first, so the overwrite
     never reads the files it replaces. A re-run of the same batch rewrites identical rows.
     """
-    incoming = batch.filter(F.col("id").isNotNull()).withColumn("bucket", _bucket())
-    touched = incoming.select("company", "bucket").distinct()
-    current = read_post_table(spark, path).join(touched, ["company", "bucket"], "left_semi")
+    incoming = batch.filter(F.col("id").isNotNull()).withColumn("id_range", _id_range())
+    touched = incoming.select("company", "id_range").distinct()
+    current = read_post_table(spark, path).join(touched, ["company", "id_range"], "left_semi")
     merged = merge_posts(current.select(*ARCHIVE_COLUMNS), incoming.select(*ARCHIVE_COLUMNS))
-    merged = cut_lineage(merged.withColumn("bucket", _bucket()))
+    merged = cut_lineage(merged.withColumn("id_range", _id_range()))
     _write_partitions(merged, path)
 
 
