@@ -92,6 +92,20 @@ def _checksum_batch(texts: list) -> list:
     return out
 
 
+class BatchScorer(Scorer):
+    """Any batch scorer: ``factory()`` runs once per Python worker and returns a function from a
+    list of texts to a list of (positive, neutral, negative) tuples, raising ValueError for a
+    rejected text."""
+
+    name = "batch"
+
+    def __init__(self, factory):
+        self.factory = factory
+
+    def score(self, text: Column) -> Column:
+        return _batch_udf(None, self.factory)(text)
+
+
 class ModelScorer(Scorer):
     """A text-classification pipeline, loaded once per worker, scoring Arrow batches."""
 
@@ -121,7 +135,7 @@ class ModelScorer(Scorer):
 
             return run
 
-        return _batch_udf(None, factory)(text)
+        return BatchScorer(factory).score(text)
 
 
 def _batch_udf(batch_fn, factory=None):

@@ -200,3 +200,30 @@ def test_quarantine_rules(spark):
     df = raw_rows(spark, [(None, "es", "a", "garbage", "  \t"), (1, "es", None, "Mon Jul 15 04:42:39 +0000 2024", "ok")])
     rules = sorted(((r.id, r.rule) for r in quality.quarantine_invalid_posts(df).collect()), key=str)
     assert rules == sorted([(None, "bad_created_at"), (None, "blank_text"), (None, "null_id"), (1, "null_user")], key=str)
+
+
+def test_batch_scorer_retries_rejected_texts_and_fails_on_other_errors(spark):
+    import pytest
+
+    from postlens.functions.scorers import BatchScorer
+
+    def factory():
+        # A made-up scorer for the test: rejects texts containing "bad", crashes on "boom".
+        def run(texts):
+            if any(t is None or "bad" in t for t in texts):
+                raise ValueError("text input could not be tokenized")
+            if any("boom" in t for t in texts):
+                raise RuntimeError("model crashed")
+            return [(0.2, 0.3, 0.5) for _ in texts]
+
+        return run
+
+    df = archive_rows(spark, [dict(id=i, text=t) for i, t in enumerate(["good", "bad one", None, "fine"])])
+    rows = {r.id: r for r in scoring.score_texts(df, BatchScorer(factory)).collect()}
+    assert rows[0].error is None and rows[0].negative == 0.5
+    assert rows[1].error.startswith("ValueError") and rows[1].positive is None
+    assert rows[2].error.startswith("ValueError")
+    assert rows[3].error is None
+    crash = archive_rows(spark, [dict(id=1, text="boom")])
+    with pytest.raises(Exception, match="model crashed"):
+        scoring.score_texts(crash, BatchScorer(factory)).collect()
