@@ -162,7 +162,9 @@ def _batch_udf(batch_fn, factory=None):
                         rows.append((None, None, None, f"ValueError: {exc}" or "ValueError"))
             yield pd.DataFrame(rows, columns=["positive", "neutral", "negative", "error"])
 
-    return score_batches
+    # Non-deterministic, so the optimizer never copies the call into several expressions: the
+    # model runs once per row even when a filter and a projection both read its result.
+    return score_batches.asNondeterministic()
 
 
 def make_scorer(spec: str | Scorer | None) -> Scorer:

@@ -259,3 +259,14 @@ def legacy_quarantine(archive_files: DataFrame) -> DataFrame:
     """Malformed legacy records: path, record number and reason."""
     recs = legacy_records(archive_files)
     return recs.filter(F.col("reason").isNotNull()).select("path", "record_no", "reason")
+
+
+def load_archive_or_empty(spark: SparkSession, root: str) -> DataFrame:
+    """The exported archive folders, or an empty table with the same columns when the folder
+    does not exist yet (a first run). A folder of header-only files also reads as empty."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        schema = T.StructType(EXPORT_READ_SCHEMA.fields + [T.StructField("company", T.StringType())])
+        return spark.createDataFrame([], schema)
+    return read_archive_csv(spark, root)

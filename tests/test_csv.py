@@ -60,3 +60,12 @@ def test_legacy_files_parse_and_quarantine(spark):
     assert p.lang is None and p.view_count is None and p.in_reply_to == 99 and p.location == "Madrid"
     reasons = sorted(r.reason for r in csv_io.legacy_quarantine(files).collect())
     assert reasons == ["bad_id", "field_count"]
+
+
+def test_missing_or_header_only_archive_reads_empty(spark, tmp_path):
+    missing = csv_io.load_archive_or_empty(spark, str(tmp_path / "nothing-here"))
+    assert missing.count() == 0 and missing.columns[:15] == EXPORT_COLUMNS
+    folder = tmp_path / "export" / "company=lumetra"
+    folder.mkdir(parents=True)
+    (folder / "part-0.csv").write_text("*".join(EXPORT_COLUMNS) + "\n")
+    assert csv_io.load_archive_or_empty(spark, str(tmp_path / "export")).count() == 0
