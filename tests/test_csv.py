@@ -69,3 +69,74 @@ def test_missing_or_header_only_archive_reads_empty(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "part-0.csv").write_text("*".join(EXPORT_COLUMNS) + "\n")
     assert csv_io.load_archive_or_empty(spark, str(tmp_path / "export")).count() == 0
+
+
+def python_import(bodies):
+    """Plain-Python statement of the legacy import rules: (good rows, quarantine reasons)."""
+    import ast
+    import csv
+    import io
+    import re
+
+    integer = re.compile(r"[+-]?\d+")
+    integral_float = re.compile(r"[+-]?\d+\.0+")
+    good, bad = [], []
+    for path, body in bodies:
+        for i, rec in enumerate(csv.reader(io.StringIO(body, newline=""), delimiter="*", quotechar='"')):
+            if i == 0 or not rec:
+                continue
+            if len(rec) != 15:
+                bad.append((path, i, "field_count"))
+                continue
+            v = dict(zip(EXPORT_COLUMNS, rec))
+            row, reason = {}, None
+            for name in ("user_id", "id", "reply_count", "retweet_count", "favorite_count", "quote_count"):
+                x = v[name]
+                row[name] = int(x) if integer.fullmatch(x) and -(2**63) <= int(x) < 2**63 else None
+                if x != "" and row[name] is None:
+                    reason = reason or f"bad_{name}"
+            x = v["view_count"]
+            row["view_count"] = (
+                int(x) if integer.fullmatch(x) else int(x.split(".")[0]) if integral_float.fullmatch(x) else None
+            )
+            if x != "" and row["view_count"] is None:
+                reason = reason or "bad_view_count"
+            x = v["created_at_datetime"]
+            try:
+                t = dt.datetime.strptime(x, "%Y-%m-%d %H:%M:%S%z")
+                row["created_at_datetime"] = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            except ValueError:
+                row["created_at_datetime"] = None
+                if x != "":
+                    reason = reason or "bad_created_at_datetime"
+            def marker(s):
+                return None if s in ("", "N/A") else s
+
+            x = marker(v["in_reply_to"])
+            row["in_reply_to"] = int(x) if x is not None and integer.fullmatch(x) else None
+            x = marker(v["hashtags"])
+            row["hashtags"] = None if x is None else list(ast.literal_eval(x))
+            row["lang"], row["location"] = marker(v["lang"]), marker(v["location"])
+            for name in ("username", "text", "quote"):
+                row[name] = v[name] if v[name] != "" else None
+            if reason:
+                bad.append((path, i, reason))
+            else:
+                good.append((path, tuple(row[c] if not isinstance(row[c], list) else tuple(row[c]) for c in EXPORT_COLUMNS)))
+    return good, bad
+
+
+def test_legacy_import_matches_plain_python(spark):
+    from collections import Counter
+
+    from conftest import data_dir
+    from postlens.sources.tables import read_table
+
+    files = read_table(spark, data_dir("sf0.01"), "archive_files")
+    good, bad = python_import([(r.path, r.body) for r in files.collect()])
+    got = Counter(
+        (r.path, tuple(tuple(x) if isinstance(x, list) else x for x in (r[c] for c in EXPORT_COLUMNS)))
+        for r in csv_io.import_legacy_archive(files).collect()
+    )
+    assert got == Counter(good)
+    assert Counter((r.path, r.record_no, r.reason) for r in csv_io.legacy_quarantine(files).collect()) == Counter(bad)
