@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import ingest as ops
 from postlens.plans.inputs import archive, raw_posts
-from postlens.schemas import ARCHIVE
+from postlens.sources.archive import read_archive, write_archive
 from postlens.session import fresh_path
 
 # Parameters of the sample searches run against these tables.
@@ -18,15 +18,6 @@ CHOSEN_COMPANIES = ("lumetra", "tecnova")
 SNAPSHOT_BOUNDARY = "2024-07-01"
 
 
-def write_archive(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Append (or overwrite) archive rows into a Parquet table partitioned by company."""
-    df.write.mode(mode).partitionBy("company").parquet(path)
-
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE).option("basePath", path).parquet(path).select(*ARCHIVE.fieldNames())
-
-
 def ingest_raw_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land raw posts in the archive table; quarantine rows with a bad creation time."""
     raw = raw_posts(spark, root)

@@ -8,6 +8,7 @@ from postlens.operators.dedup import dedup_posts_by_id
 from postlens.operators.ingest import ingest_posts
 from postlens.operators.warehouse import warehouse_tuits
 from postlens.session import spread_small_input
+from postlens.sources.archive import read_archive
 from postlens.sources.tables import read_table
 
 
@@ -16,8 +17,16 @@ def raw_posts(spark: SparkSession, root: str) -> DataFrame:
     return spread_small_input(read_table(spark, root, "raw_posts"))
 
 
+# Session setting naming a maintained archive table (as written by ingest_raw_posts).
+ARCHIVE_SETTING = "postlens.archive.path"
+
+
 def archive(spark: SparkSession, root: str) -> DataFrame:
-    """The flat post archive: ingest over the landed raw posts."""
+    """The flat post archive: the table named by ``postlens.archive.path`` when set, else the
+    ingest applied to the landed raw posts."""
+    path = spark.conf.get(ARCHIVE_SETTING, None)
+    if path:
+        return read_archive(spark, path)
     return ingest_posts(raw_posts(spark, root))
 
 

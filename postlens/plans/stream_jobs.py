@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.ingest import ingest_posts
-from postlens.plans.ingest_jobs import read_archive
+from postlens.sources.archive import read_archive
 from postlens.plans.sentiment_jobs import session_scorer
 from postlens.schemas import ARCHIVE_COLUMNS
 from postlens.session import fresh_path

@@ -43,3 +43,23 @@ def test_filters_stay_in_one_stage(spark):
     raw = spark.read.parquet(data_dir("sf0.001") + "/raw_posts.parquet")
     plan = plan_of(ingest.filter_handles(ingest.filter_languages(raw)))
     assert "Exchange" not in plan
+
+
+def test_jobs_read_a_maintained_archive_table(spark, tmp_path):
+    from postlens.plans import report_jobs
+    from postlens.plans.inputs import ARCHIVE_SETTING
+    from postlens.sources.archive import company_scan, write_archive
+
+    root = data_dir("sf0.001")
+    path = str(tmp_path / "archive")
+    write_archive(archive(spark, root), path)
+    derived = sorted(map(tuple, report_jobs.report_daily_activity(spark, root).collect()))
+    spark.conf.set(ARCHIVE_SETTING, path)
+    try:
+        from_table = sorted(map(tuple, report_jobs.report_daily_activity(spark, root).collect()))
+    finally:
+        spark.conf.unset(ARCHIVE_SETTING)
+    assert from_table == derived
+    one = company_scan(spark, path, "lumetra")
+    assert "PartitionFilters: [isnotnull(company" in plan_of(one)
+    assert one.count() == archive(spark, root).filter("company = 'lumetra'").count()
