@@ -35,9 +35,21 @@ def join_topic(archive: DataFrame, topics: DataFrame) -> DataFrame:
     return archive.join(top, "id", "left").select(*ARCHIVE_COLUMNS, "topic")
 
 
+def with_normalized(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``, the normalized form of ``raw_col``, computed once per distinct spelling.
+
+    Spellings repeat across many rows, so the normaliser (whose NFC step runs in Python) sees
+    only the distinct values; the mapping is joined back on the raw value. Spark broadcasts the
+    mapping when its measured size is under the broadcast threshold, else sort-merges.
+    """
+    spellings = df.select(F.col(raw_col).alias("_raw")).filter(F.col("_raw").isNotNull()).distinct()
+    mapping = spellings.select("_raw", normalize_name(F.col("_raw")).alias(out_col))
+    return df.join(mapping, df[raw_col] == mapping["_raw"], "left").drop("_raw")
+
+
 def _normalized_dim(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
-    normalized = df.select("id", F.col(raw_col).alias("raw"), normalize_name(F.col(raw_col)).alias(out_col))
-    return normalized.filter(F.col(out_col).isNotNull()).groupBy(out_col).agg(
+    rows = with_normalized(df.select("id", F.col(raw_col).alias("raw")), "raw", out_col)
+    return rows.filter(F.col(out_col).isNotNull()).groupBy(out_col).agg(
         F.count_distinct("id").alias("posts"), F.count_distinct("raw").alias("variants")
     )
 
@@ -81,9 +93,8 @@ def build_users_dim(archive: DataFrame) -> DataFrame:
 
 def _smallest_normalized(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
     """Per post id, the smallest normalized value among its rows (any company)."""
-    return df.select("id", normalize_name(F.col(raw_col)).alias("v")).groupBy("id").agg(
-        F.min("v").alias(out_col)
-    )
+    rows = with_normalized(df.select("id", F.col(raw_col).alias("raw")), "raw", "v")
+    return rows.groupBy("id").agg(F.min("v").alias(out_col))
 
 
 def warehouse_tuits(
