@@ -114,5 +114,7 @@ def nfc(c) -> Column:
 
             return s.map(lambda v: v if v is None else unicodedata.normalize("NFC", v))
 
-        _NFC = nfc_batch
+        # Non-deterministic, so the optimizer never copies the call into inferred or pushed-down
+        # filters, where it would run on rows it was meant to skip.
+        _NFC = nfc_batch.asNondeterministic()
     return _NFC(_col(c))
