@@ -3,7 +3,6 @@ reconcile stored model runs."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +29,16 @@ def session_scorer(spark: SparkSession, scorer: Scorer | str | None = None) -> S
 def sentiment_job_strict(spark: SparkSession, root: str, out: str | None = None, scorer=None) -> DataFrame:
     """Score every archived post once, write one CSV per company and the rejects table.
 
-    The scored rows are persisted so the labelled output and the rejects come from one model
-    pass; the result returned is read back from the written Parquet copy.
+    The model pass writes every scored row, with its error, to storage once; the labelled
+    rows, the rejects and the CSV files are all read from that table, so neither a second
+    action nor a lost executor runs the model again on finished work.
     """
     out = out or fresh_path(spark, "sentiments")
     scored = ops.sentiment_scored_rows(archive(spark, root), session_scorer(spark, scorer))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ops.strict_rows(scored).write.mode("overwrite").parquet(f"{out}/scored")
-        ops.reject_rows(scored).write.mode("overwrite").parquet(f"{out}/rejects")
-    finally:
-        scored.unpersist()
-    labelled = spark.read.parquet(f"{out}/scored")
+    scored.write.mode("overwrite").parquet(f"{out}/scored_all")
+    stored = spark.read.parquet(f"{out}/scored_all")
+    ops.reject_rows(stored).write.mode("overwrite").parquet(f"{out}/rejects")
+    labelled = ops.strict_rows(stored)
     exported = csv_io.export_frame(labelled, extra=("Sentimiento", "Polaridad"))
     csv_io.write_csv_per_company(exported, f"{out}/csv", f"{out}/csv-staging")
     return labelled

@@ -140,3 +140,23 @@ def test_legacy_import_matches_plain_python(spark):
     )
     assert got == Counter(good)
     assert Counter((r.path, r.record_no, r.reason) for r in csv_io.legacy_quarantine(files).collect()) == Counter(bad)
+
+
+def test_strict_job_writes_one_csv_per_company(spark, tmp_path):
+    import os
+
+    from conftest import data_dir
+    from postlens.plans import sentiment_jobs
+
+    out = str(tmp_path / "sentiments")
+    labelled = sentiment_jobs.sentiment_job_strict(spark, data_dir("sf0.001"), out=out)
+    per_company = {r.company: r["count"] for r in labelled.groupBy("company").count().collect()}
+    files = sorted(f for f in os.listdir(f"{out}/csv") if f.endswith("_sentiments.csv"))
+    assert files == sorted(f"{c}_sentiments.csv" for c in per_company)
+    for company, n in per_company.items():
+        path = f"{out}/csv/{company}_sentiments.csv"
+        with open(path, encoding="utf-8") as fh:
+            assert fh.readline().rstrip("\n") == "*".join(EXPORT_COLUMNS + ["Sentimiento", "Polaridad"])
+        back = spark.read.options(sep="*", header="true", multiLine="true", escape='"').csv(path)
+        assert back.count() == n
+    assert spark.read.parquet(f"{out}/rejects").count() == labelled.sparkSession.read.parquet(f"{out}/scored_all").filter("error IS NOT NULL").count()
