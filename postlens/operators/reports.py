@@ -29,10 +29,12 @@ def usable_polarity() -> Column:
 
 
 def mean_polarity() -> Column:
+    """Mean of the numeric polarities of a group (null and NaN skipped)."""
     return F.avg(usable_polarity())
 
 
 def label_counts() -> list[Column]:
+    """Rows per sentiment label, as positivo, neutral and negativo columns."""
     s = F.col("Sentimiento")
     return [
         F.count_if(s == POSITIVE).alias("positivo"),
@@ -42,6 +44,7 @@ def label_counts() -> list[Column]:
 
 
 def engagement() -> Column:
+    """Likes, retweets, replies and quotes of a post added together."""
     return F.col("favorite_count") + F.col("retweet_count") + F.col("reply_count") + F.col("quote_count")
 
 

@@ -178,6 +178,7 @@ def write_warehouse(tables: dict[str, DataFrame], root: str) -> None:
 
 
 def read_warehouse(spark, root: str, name: str) -> DataFrame:
+    """One warehouse table as written under ``root``, all company partitions."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}")
 
 

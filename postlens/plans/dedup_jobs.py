@@ -20,6 +20,7 @@ ID_RANGE_SHIFT = 53
 
 
 def dedup_posts_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The latest state of every archived post, one row per company and id."""
     return dedup(archive(spark, root))
 
 
@@ -36,10 +37,12 @@ def _write_partitions(df: DataFrame, path: str) -> None:
 
 
 def write_post_table(posts: DataFrame, path: str) -> None:
+    """Write a deduplicated post table, partitioned by company and id range."""
     _write_partitions(posts.withColumn("id_range", _id_range()), path)
 
 
 def read_post_table(spark: SparkSession, path: str) -> DataFrame:
+    """The post table with its id-range partition column."""
     schema = T.StructType(ARCHIVE.fields + [T.StructField("id_range", T.IntegerType())])
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 

@@ -10,6 +10,7 @@ from postlens.sources import csv as csv_io
 
 
 def fill_missing_for_export(spark: SparkSession, root: str) -> DataFrame:
+    """Language, location, hashtags and parent as the legacy export writes them."""
     return csv_io.export_frame(archive(spark, root)).select("id", "lang", "location", "hashtags", "in_reply_to")
 
 

@@ -28,30 +28,37 @@ def ingest_raw_posts(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def flatten_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw posts projected onto the flat archive columns, nothing dropped or cleaned."""
     return ops.flatten_posts(raw_posts(spark, root))
 
 
 def filter_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Raw posts outside the blocked languages."""
     return ops.filter_languages(raw_posts(spark, root))
 
 
 def filter_handles(spark: SparkSession, root: str) -> DataFrame:
+    """Raw posts not written by accounts impersonating or promoting the blocked firm."""
     return ops.filter_handles(raw_posts(spark, root))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and archive-cleaned text of every raw post, to audit the cleaning."""
     return ops.clean_texts(raw_posts(spark, root))
 
 
 def parse_created_at(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed creation time and a validity flag for every raw post."""
     return ops.parse_created_times(raw_posts(spark, root))
 
 
 def keyword_search(spark: SparkSession, root: str) -> DataFrame:
+    """Archived posts mentioning the sample keyword before the sample day."""
     return ops.keyword_search(archive(spark, root), SEARCH_KEYWORD, SEARCH_BEFORE)
 
 
 def union_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Archive rows of the chosen companies, processed together."""
     return ops.union_companies(archive(spark, root), CHOSEN_COMPANIES)
 
 
@@ -67,6 +74,7 @@ def archive_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty newest posts of each company."""
     from postlens.plans.inputs import posts
 
     return ops.latest_posts(posts(spark, root), 20)

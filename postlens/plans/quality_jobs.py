@@ -13,6 +13,7 @@ from postlens.sources.tables import read_table
 
 
 def null_id_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that arrived without a post id."""
     return ops.null_id_audit(raw_posts(spark, root))
 
 
@@ -24,26 +25,32 @@ def quarantine_invalid_posts(spark: SparkSession, root: str, out: str | None = N
 
 
 def data_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, nulls, empty values and distinct values of every raw column."""
     return ops.data_quality_profile(raw_posts(spark, root))
 
 
 def duplicate_fetch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Posts the crawler fetched more than once, and how their likes grew."""
     return ops.duplicate_fetch_report(raw_posts(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """How long after creation posts were first collected, per company."""
     return ops.late_arrivals(archive(spark, root))
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of days without archived posts that a backfill should revisit."""
     return ops.coverage_gaps(archive(spark, root))
 
 
 def language_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Language distribution of landed posts per company."""
     return ops.language_mix(raw_posts(spark, root))
 
 
 def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows surviving each ingest stage per company, down to scored posts."""
     return ops.filter_funnel(raw_posts(spark, root), read_table(spark, root, "model_scores"))
 
 

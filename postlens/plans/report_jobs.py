@@ -15,70 +15,87 @@ TOP_K = 10
 
 
 def report_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, authors and engagement per company and day."""
     return ops.report_daily_activity(posts(spark, root))
 
 
 def report_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, share and mean polarity per company and conversation topic."""
     return ops.report_topics(tuits(spark, root))
 
 
 def report_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, share and mean polarity per company and sentiment label."""
     return ops.report_sentiment(tuits(spark, root))
 
 
 def report_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, authors and label counts per location across companies."""
     return ops.report_locations(tuits(spark, root))
 
 
 def report_company_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per company and one for all companies together."""
     return ops.report_company_rollup(tuits(spark, root))
 
 
 def sentiment_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily label counts and polarity per company with a seven-day mean."""
     return ops.sentiment_daily_trend(tuits(spark, root))
 
 
 def polarity_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of polarity per company."""
     return ops.polarity_percentiles(tuits(spark, root))
 
 
 def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most used hashtags per company."""
     return ops.top_hashtags(posts(spark, root), TOP_K)
 
 
 def top_authors_by_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """The ten authors per company whose posts drew the most engagement."""
     return ops.top_authors_by_engagement(posts(spark, root), build_users_dim(archive(spark, root)), TOP_K)
 
 
 def engagement_top_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten posts per company with the most engagement."""
     return ops.engagement_top_posts(posts(spark, root), TOP_K)
 
 
 def engagement_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of likes per company."""
     return ops.engagement_percentiles(posts(spark, root))
 
 
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors per company and month."""
     return ops.approx_distinct_authors(archive(spark, root))
 
 
 def user_handle_history(spark: SparkSession, root: str) -> DataFrame:
+    """Handles each author used, in order, for authors who changed handle."""
     return ops.user_handle_history(archive(spark, root))
 
 
 def new_authors_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Authors posting about each company for the first time, per week."""
     return ops.new_authors_weekly(posts(spark, root))
 
 
 def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Label counts and mean polarity per company and hashtag."""
     return ops.hashtag_sentiment(tuits(spark, root), posts(spark, root))
 
 
 def engagement_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and engagement per company and hour of the day."""
     return ops.engagement_by_hour(posts(spark, root))
 
 
 def topic_sentiment_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per company and topic, split by sentiment label."""
     return ops.topic_sentiment_matrix(tuits(spark, root))
 
 

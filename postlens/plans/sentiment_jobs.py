@@ -21,6 +21,7 @@ MERGE_COMPANY = "lumetra"
 
 
 def session_scorer(spark: SparkSession, scorer: Scorer | str | None = None) -> Scorer:
+    """The scorer given, else the one the session setting names (checksum by default)."""
     if scorer is not None:
         return make_scorer(scorer)
     return make_scorer(spark.conf.get(SCORER_SETTING, "checksum"))
@@ -55,35 +56,43 @@ def sentiment_job_preview(spark: SparkSession, root: str, out: str | None = None
 
 
 def score_texts(spark: SparkSession, root: str, scorer=None) -> DataFrame:
+    """Three class scores, or the failure, for every archived post with an id."""
     return ops.score_texts(archive(spark, root), session_scorer(spark, scorer))
 
 
 def score_rejects(spark: SparkSession, root: str, scorer=None) -> DataFrame:
+    """Archived posts the scorer could not score, with the message."""
     return ops.score_rejects(archive(spark, root), session_scorer(spark, scorer))
 
 
 def label_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stored model outputs turned into scores, polarity and label."""
     return ops.label_model_scores(read_table(spark, root, "model_scores"))
 
 
 def latest_sentiment_per_post(spark: SparkSession, root: str) -> DataFrame:
+    """The current sentiment of each post: its latest successful model run."""
     return ops.latest_sentiment_per_post(read_table(spark, root, "model_scores"))
 
 
 def rescored_label_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Posts whose label changed between their first and last model run."""
     return ops.rescored_label_changes(read_table(spark, root, "model_scores"))
 
 
 def keep_scored(spark: SparkSession, root: str) -> DataFrame:
+    """Archived posts that have a stored score."""
     return ops.keep_scored(archive(spark, root), read_table(spark, root, "model_scores"))
 
 
 def attach_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Archived posts with label and polarity attached by a left join on id."""
     sentiments = ops.scored_sentiments(read_table(spark, root, "model_scores"))
     return ops.attach_sentiment(archive(spark, root), sentiments)
 
 
 def merge_sentiments_right(spark: SparkSession, root: str, company: str = MERGE_COMPANY) -> DataFrame:
+    """One company's processed posts merged onto its sentiments by a right join."""
     processed = archive(spark, root).filter(F.col("company") == company)
     sentiments = ops.scored_sentiments(read_table(spark, root, "model_scores")).filter(F.col("company") == company)
     return ops.merge_sentiments_right(processed, sentiments)

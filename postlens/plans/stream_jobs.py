@@ -24,30 +24,35 @@ def _wait(queries) -> None:
 
 
 def stream_ingest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Archive rows produced by the streaming ingest over the landing folder."""
     out = fresh_path(spark, "stream-ingest")
     _wait(ingest.start_ingest(_raw(spark, root), f"{out}/posts", f"{out}/quarantine", f"{out}/_checkpoint"))
     return read_archive(spark, f"{out}/posts")
 
 
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw post passed on once, at its first fetch, by the streaming dedup."""
     out = fresh_path(spark, "stream-dedup")
     _wait(dedup.start_dedup(_raw(spark, root), out, f"{out}/_checkpoint"))
     return dedup.read_dedup(spark, out)
 
 
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running rows and posts per company and day from the archive stream."""
     out = fresh_path(spark, "stream-counts")
     _wait(counts.start_daily_counts(ingest_posts(_raw(spark, root)), out, f"{out}/_checkpoint"))
     return counts.read_daily_counts(spark, out)
 
 
 def stream_cursor(spark: SparkSession, root: str) -> DataFrame:
+    """Running backfill cursor per company from the archive stream."""
     out = fresh_path(spark, "stream-cursor")
     _wait(counts.start_cursor(ingest_posts(_raw(spark, root)), f"{out}/cursor", f"{out}/_checkpoint"))
     return counts.read_cursor(spark, f"{out}/cursor")
 
 
 def stream_stall_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stall alerts raised while page logs stream in."""
     out = fresh_path(spark, "stream-stalls")
     pages = landed_stream(spark, root, "page_log", pattern="page_log.parquet")
     _wait(stalls.start_stall_alerts(pages, f"{out}/alerts", f"{out}/_checkpoint"))
@@ -55,6 +60,7 @@ def stream_stall_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_score_posts(spark: SparkSession, root: str, scorer=None) -> DataFrame:
+    """Labelled rows written by the streaming scorer."""
     out = fresh_path(spark, "stream-scores")
     archive_stream = ingest_posts(_raw(spark, root))
     _wait(scoring.start_scoring(archive_stream, session_scorer(spark, scorer), out, f"{out}/_checkpoint"))

@@ -10,17 +10,21 @@ from postlens.session import cut_lineage
 
 
 def reply_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each reply next to its parent post, collected or not."""
     return ops.reply_pairs(posts(spark, root))
 
 
 def reply_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Thread root and depth of every collected post."""
     return ops.reply_threads(posts(spark, root))
 
 
 def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Size and shape of each conversation thread with two or more posts."""
     p = cut_lineage(posts(spark, root))
     return ops.thread_sizes(ops.reply_threads(p), p)
 
 
 def reply_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Reported against collected replies per post, to judge crawl completeness."""
     return ops.reply_coverage(posts(spark, root))

@@ -8,6 +8,7 @@ from postlens.schemas import TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a landed table inside its folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -50,6 +50,7 @@ def start_daily_counts(archive_stream: DataFrame, out: str, checkpoint: str, ava
 
 
 def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Current rows and posts per company and day from the two count snapshots."""
     rows = spark.read.parquet(f"{out}/rows")
     posts = spark.read.parquet(f"{out}/posts")
     return rows.join(posts, ["company", "day"], "left").select(
@@ -69,4 +70,5 @@ def start_cursor(archive_stream: DataFrame, out: str, checkpoint: str, available
 
 
 def read_cursor(spark: SparkSession, out: str) -> DataFrame:
+    """Current cursor day per company from the cursor snapshot."""
     return spark.read.parquet(out).select("company", format_day("earliest").alias("cursor_day"))
