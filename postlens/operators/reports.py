@@ -293,3 +293,40 @@ def topic_sentiment_matrix(tuits: DataFrame) -> DataFrame:
             F.coalesce(F.col("Negativo"), F.lit(0)).alias("negativo"),
         )
     )
+
+
+def author_company_overlap(posts: DataFrame) -> DataFrame:
+    """Authors posting about two or more companies: one row per author and company.
+
+    Posts are first counted per (user_id, company), so the window per author sees at most one
+    row per tracked company, however many posts the author wrote.
+    """
+    counted = posts.filter(F.col("user_id").isNotNull()).groupBy("user_id", "company").agg(
+        F.count(F.lit(1)).alias("posts")
+    )
+    per_author = Window.partitionBy("user_id")
+    return (
+        counted.withColumn("companies", F.count(F.lit(1)).over(per_author))
+        .filter(F.col("companies") >= 2)
+        .select("user_id", "company", "posts", "companies")
+    )
+
+
+def reply_sentiment_flow(tuits: DataFrame) -> DataFrame:
+    """Replies per company by their label and the label of their parent, when both are
+    warehouse posts of the same company; the parent side is one row per (company, id)."""
+    replies = tuits.filter(F.col("in_reply_to").isNotNull()).select(
+        "company", F.col("in_reply_to").alias("parent_id"), F.col("Sentimiento").alias("reply_label")
+    )
+    parents = tuits.select("company", F.col("id").alias("parent_id"), F.col("Sentimiento").alias("parent_label"))
+    return replies.join(parents, ["company", "parent_id"]).groupBy("company", "parent_label", "reply_label").agg(
+        F.count(F.lit(1)).alias("replies")
+    )
+
+
+def location_daily_trend(tuits: DataFrame) -> DataFrame:
+    """Posts and mean polarity per location name and UTC creation day, across companies."""
+    rows = tuits.filter(F.col("created_at_datetime").isNotNull())
+    return rows.groupBy("location_name", F.to_date("created_at_datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"), mean_polarity().alias("mean_polarity")
+    )

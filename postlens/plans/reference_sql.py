@@ -604,3 +604,18 @@ SELECT t.root_id, count(DISTINCT t.id) AS posts, CAST(max(t.depth) AS INTEGER) A
        count(DISTINCT p.user_id) AS authors, count(DISTINCT p.company) AS companies
 FROM threads t LEFT JOIN posts p ON p.id = t.id
 WHERE t.root_id IS NOT NULL GROUP BY t.root_id HAVING count(DISTINCT t.id) >= 2"""
+
+AUTHOR_OVERLAP_SQL = f"""WITH {POSTS_CTE},
+c AS (SELECT user_id, company, count(*) AS posts FROM posts WHERE user_id IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS companies FROM c)
+SELECT user_id, company, posts, companies FROM k WHERE companies >= 2"""
+
+REPLY_SENTIMENT_FLOW_SQL = f"""WITH {TUITS_CTE}
+SELECT r.company, p.Sentimiento AS parent_label, r.Sentimiento AS reply_label, count(*) AS replies
+FROM tuits r JOIN tuits p ON p.company = r.company AND p.id = r.in_reply_to
+GROUP BY 1, 2, 3"""
+
+LOCATION_DAILY_TREND_SQL = f"""WITH {TUITS_CTE}
+SELECT location_name, CAST(created_at_datetime AS DATE) AS day, count(*) AS posts,
+       avg(CASE WHEN NOT isnan(Polaridad) THEN Polaridad END) AS mean_polarity
+FROM tuits WHERE created_at_datetime IS NOT NULL GROUP BY 1, 2"""

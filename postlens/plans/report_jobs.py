@@ -99,6 +99,21 @@ def topic_sentiment_matrix(spark: SparkSession, root: str) -> DataFrame:
     return ops.topic_sentiment_matrix(tuits(spark, root))
 
 
+def author_company_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Authors who post about more than one tracked company, with their posts per company."""
+    return ops.author_company_overlap(posts(spark, root))
+
+
+def reply_sentiment_flow(spark: SparkSession, root: str) -> DataFrame:
+    """How reply sentiment follows the sentiment of the post replied to, per company."""
+    return ops.reply_sentiment_flow(tuits(spark, root))
+
+
+def location_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and mean polarity per location and day."""
+    return ops.location_daily_trend(tuits(spark, root))
+
+
 def report_from_database(spark: SparkSession, root: str, url: str | None = None,
                          company: str = LOAD_COMPANY, materialize: bool = True) -> DataFrame:
     """Company roll-up computed from the warehouse as read back from the SQL database.
