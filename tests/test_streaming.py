@@ -87,3 +87,24 @@ def test_running_counts_survive_restart(spark, tmp_path):
     got = {(str(r.day), r.rows, r.posts) for r in counts.read_daily_counts(spark, f"{out}/counts").collect()}
     assert got == {("2024-07-15", 4, 1), ("2024-07-14", 1, 1), ("2024-07-13", 1, 1)}
     assert [r.cursor_day for r in counts.read_cursor(spark, f"{out}/cursor").collect()] == ["2024-07-13"]
+
+
+def test_scoring_stream_equals_batch_after_restart(spark, tmp_path):
+    from postlens.functions.scorers import ChecksumScorer
+    from postlens.operators.scoring import score_rejects, sentiment_job_strict
+    from postlens.streaming import scoring
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    first = [raw_row(1, 1, text="hola"), raw_row(2, 1, text=None), raw_row(None, 1)]
+    second = [raw_row(3, 2, text="adiós"), raw_row(1, 2, text="hola")]
+    for rows, name in ((first, "a"), (second, "b")):
+        land(_raw(spark, rows), landing, name)
+        archive = ingest_posts(landed_stream(spark, landing + "/*", "raw_posts"))
+        scoring.start_scoring(archive, ChecksumScorer(), out, f"{out}/cp").awaitTermination()
+    got = sorted((r.id, r.Sentimiento, round(r.Polaridad, 12)) for r in spark.read.parquet(f"{out}/scored").collect())
+    batch_archive = ingest_posts(_raw(spark, first + second))
+    want = sorted((r.id, r.Sentimiento, round(r.Polaridad, 12)) for r in sentiment_job_strict(batch_archive).collect())
+    assert got == want
+    assert sorted(r.id for r in spark.read.parquet(f"{out}/rejects").collect()) == sorted(
+        r.id for r in score_rejects(batch_archive).collect()
+    ) == [2]
