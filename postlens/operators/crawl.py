@@ -22,24 +22,56 @@ def distinct_pages(page_log: DataFrame) -> DataFrame:
     return page_log.dropDuplicates(["crawl_id", "page_no"])
 
 
-def carried_runs(pages: DataFrame) -> DataFrame:
+# Pages per block of the segmented scan: every window partition holds at most this many pages.
+PAGE_BLOCK = 4096
+
+
+def carried_runs(pages: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
     """Carried last id and position in its run of equal carried ids, per crawl page.
 
-    A crawler makes a bounded number of requests (see REQUEST_BUDGET), so one crawl's pages
-    form a small window partition even when a crawl is the busiest key.
+    A crawl runs until it is stopped, so one crawl may hold a large share of the log. This is a
+    segmented scan: pages are cut into blocks of ``block`` page numbers; windows run inside a
+    block, and what crosses block boundaries (the last kept id so far, the page count so far,
+    the start of the current run) comes from one summary row per block, scanned per crawl. No
+    window partition holds more than one block, however long a single crawl runs.
     """
-    by_page = Window.partitionBy("crawl_id").orderBy("page_no")
-    carried = F.last("last_kept_id", ignorenulls=True).over(
-        by_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_block = ["crawl_id", "block"]
+    in_block = Window.partitionBy(*by_block).orderBy("page_no")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks_before = Window.partitionBy("crawl_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    paged = pages.withColumn("block", F.floor(F.col("page_no") / F.lit(block))).withColumn(
+        "local_n", F.row_number().over(in_block)
+    ).withColumn("local_carry", F.last("last_kept_id", ignorenulls=True).over(upto))
+    summary = paged.groupBy(*by_block).agg(
+        F.max_by(F.col("last_kept_id"), F.when(F.col("last_kept_id").isNotNull(), F.col("page_no"))).alias("block_last"),
+        F.count(F.lit(1)).alias("block_pages"),
+    ).select(
+        *by_block,
+        F.last("block_last", ignorenulls=True).over(blocks_before).alias("carry_in"),
+        F.coalesce(F.sum("block_pages").over(blocks_before), F.lit(0)).alias("offset"),
+    )
+    keep = [c for c in pages.columns]
+    carried = paged.join(summary, by_block).select(
+        *keep,
+        "block",
+        F.coalesce("local_carry", "carry_in").alias("carried_id"),
+        (F.col("offset") + F.col("local_n")).alias("idx"),
+        F.col("carry_in"),
+        F.col("local_n"),
+    )
+    prev = F.when(F.col("local_n") == 1, F.col("carry_in")).otherwise(F.lag("carried_id").over(in_block))
+    changed = prev.isNull() | F.col("carried_id").isNull() | (prev != F.col("carried_id"))
+    flagged = carried.withColumn("change_idx", F.when(changed, F.col("idx")))
+    flagged = flagged.withColumn("local_start", F.last("change_idx", ignorenulls=True).over(upto))
+    starts = flagged.groupBy(*by_block).agg(F.max("change_idx").alias("block_start")).select(
+        *by_block, F.last("block_start", ignorenulls=True).over(blocks_before).alias("start_in")
+    )
+    return flagged.join(starts, by_block).select(
+        *keep,
+        "carried_id",
+        (F.col("idx") - F.coalesce("local_start", "start_in") + 1).alias("run_position"),
     )
-    with_carried = pages.withColumn("carried_id", carried)
-    changed = (
-        F.lag("carried_id").over(by_page).isNull()
-        | (F.lag("carried_id").over(by_page) != F.col("carried_id"))
-    ).cast("int")
-    runs = with_carried.withColumn("run_no", F.sum(changed).over(by_page))
-    by_run = Window.partitionBy("crawl_id", "run_no").orderBy("page_no")
-    return runs.withColumn("run_position", F.row_number().over(by_run))
 
 
 def stall_fires(carried_id, run_position, repeats: int = STALL_REPEATS):
@@ -51,9 +83,9 @@ def stall_fires(carried_id, run_position, repeats: int = STALL_REPEATS):
     )
 
 
-def stall_detection(page_log: DataFrame, repeats: int = STALL_REPEATS) -> DataFrame:
+def stall_detection(page_log: DataFrame, repeats: int = STALL_REPEATS, block: int = PAGE_BLOCK) -> DataFrame:
     """Pages where the carried last kept id has repeated ``repeats`` times in a row."""
-    runs = carried_runs(distinct_pages(page_log).select("crawl_id", "page_no", "last_kept_id"))
+    runs = carried_runs(distinct_pages(page_log).select("crawl_id", "page_no", "last_kept_id"), block)
     return runs.filter(stall_fires(F.col("carried_id"), F.col("run_position"), repeats)).select(
         "crawl_id", "page_no", "carried_id", F.col("run_position").cast("int").alias("run_position")
     )
@@ -69,9 +101,9 @@ def rate_budget_windows(page_log: DataFrame, budget: int = REQUEST_BUDGET) -> Da
     )
 
 
-def crawl_summary(page_log: DataFrame, repeats: int = STALL_REPEATS) -> DataFrame:
+def crawl_summary(page_log: DataFrame, repeats: int = STALL_REPEATS, block: int = PAGE_BLOCK) -> DataFrame:
     """Per crawl: company and cursor of its first page, pages, fetch span, returns, stalls."""
-    runs = carried_runs(distinct_pages(page_log))
+    runs = carried_runs(distinct_pages(page_log), block)
     first_query = F.min_by("search_query", "page_no")
     fires = stall_fires(F.col("carried_id"), F.col("run_position"), repeats)
     summary = runs.groupBy("crawl_id").agg(

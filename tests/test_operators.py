@@ -53,7 +53,11 @@ def test_stall_counter_fires_on_fourth_and_seventh(spark):
     assert fired == [(1, 4, 4), (1, 7, 7)]
 
 
-def test_stall_detection_matches_brute_force(spark):
+import pytest
+
+
+@pytest.mark.parametrize("block", [4096, 7, 1])
+def test_stall_detection_matches_brute_force(spark, block):
     rng = random.Random(7)
     rows, expected = [], set()
     for crawl_id in range(1, 6):
@@ -68,7 +72,7 @@ def test_stall_detection_matches_brute_force(spark):
             rows.append((crawl_id, page, None, 0, "q", 1, last))
     rng.shuffle(rows)
     log = spark.createDataFrame(rows, PAGE_LOG)
-    assert {(r.crawl_id, r.page_no) for r in crawl.stall_detection(log).collect()} == expected
+    assert {(r.crawl_id, r.page_no) for r in crawl.stall_detection(log, block=block).collect()} == expected
 
 
 def test_backfill_cursor_default_and_min(spark):
@@ -227,3 +231,16 @@ def test_batch_scorer_retries_rejected_texts_and_fails_on_other_errors(spark):
     crash = archive_rows(spark, [dict(id=1, text="boom")])
     with pytest.raises(Exception, match="model crashed"):
         scoring.score_texts(crash, BatchScorer(factory)).collect()
+
+
+def test_blocked_scan_on_real_page_log_matches_single_block(spark):
+    from conftest import data_dir
+    from postlens.sources.tables import read_table
+
+    log = read_table(spark, data_dir("sf0.01"), "page_log")
+    small = sorted(map(tuple, crawl.crawl_summary(log, block=5).collect()))
+    whole = sorted(map(tuple, crawl.crawl_summary(log, block=1 << 20).collect()))
+    assert small == whole
+    assert sorted(map(tuple, crawl.stall_detection(log, block=3).collect())) == sorted(
+        map(tuple, crawl.stall_detection(log, block=1 << 20).collect())
+    )
