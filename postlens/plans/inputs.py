@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators.dedup import dedup_posts_by_id
 from postlens.operators.ingest import ingest_posts
 from postlens.operators.warehouse import warehouse_tuits
-from postlens.session import spread_small_input
+from postlens.session import configure, spread_small_input
 from postlens.sources.archive import read_archive
 from postlens.sources.tables import read_table
 
@@ -26,6 +26,7 @@ def archive(spark: SparkSession, root: str) -> DataFrame:
     ingest applied to the landed raw posts."""
     path = spark.conf.get(ARCHIVE_SETTING, None)
     if path:
+        configure(spark)
         return read_archive(spark, path)
     return ingest_posts(raw_posts(spark, root))
 

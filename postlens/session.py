@@ -39,7 +39,7 @@ def build_session(master: str | None = None, app_name: str = "postlens", **conf:
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
+    """Apply the runtime SQL settings to an existing session (UTC, adaptive execution)."""
     for key, value in SESSION_DEFAULTS.items():
         try:
             spark.conf.set(key, value)

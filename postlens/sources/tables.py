@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.schemas import TABLE_SCHEMAS
+from postlens.session import configure
 
 
 def table_path(root: str, name: str) -> str:
@@ -13,7 +14,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed Parquet table from ``root`` with its declared schema (no inference)."""
+    """Read one landed Parquet table from ``root`` with its declared schema (no inference).
+
+    Days, weeks and hours are computed in UTC, so reading a table also sets the session's time
+    zone to UTC (with the adaptive-execution settings the jobs are tuned for).
+    """
+    configure(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from postlens.schemas import TABLE_SCHEMAS
+from postlens.session import configure
 
 
 def landed_stream(
     spark: SparkSession, folder: str, table: str, pattern: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of one table landing in ``folder`` (optionally glob-filtered)."""
+    configure(spark)
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
