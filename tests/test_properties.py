@@ -143,3 +143,29 @@ def test_dedup_unique_and_independent_of_partitioning(spark, rows):
 def test_polarity_order_of_operations(spark):
     df = spark.createDataFrame([(0.1, 0.2, 0.3)], "p double, u double, n double")
     assert df.select(polarity("p", "u", "n")).first()[0] == (0.1 - 0.3) + 0.2
+
+
+def test_strict_job_equals_keep_then_attach_when_ids_are_unique(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from postlens.functions.sentiment import sentiment_label as label
+    from postlens.operators import scoring
+    from postlens.plans.inputs import archive
+
+    rows = archive(spark, data_dir("sf0.001"))
+    once = rows.groupBy("id").count().filter("count = 1").select("id")
+    unique = rows.join(once, "id", "left_semi")
+    scores = scoring.score_texts(unique, "checksum").filter(F.col("error").isNull())
+    sentiments = scores.select(
+        "id",
+        label("positive", "neutral", "negative").alias("Sentimiento"),
+        polarity("positive", "neutral", "negative").alias("Polaridad"),
+    )
+    kept = unique.join(sentiments.select("id"), "id", "left_semi")
+    composed = scoring.attach_sentiment(kept, sentiments)
+    strict = scoring.sentiment_job_strict(unique, "checksum")
+    def key(df):
+        return sorted((r.id, r.company, r.Sentimiento, round(r.Polaridad, 12)) for r in df.collect())
+
+    assert key(composed) == key(strict)
