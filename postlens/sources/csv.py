@@ -103,7 +103,8 @@ def write_single_csv(df: DataFrame, root: str, name: str, staging: str) -> str:
     """Write one '*'-separated CSV file with header at ``root/<name>_sentiments.csv``.
 
     Upstream work stays parallel: only the final write runs in one task, as one file requires.
-    The part file is moved from a staging folder this call creates.
+    The part file is moved from a staging folder this call creates; an existing target file is
+    never replaced.
     """
     df.repartition(1).write.mode("overwrite").option("sep", SEPARATOR).option("header", "true").option(
         "escape", '"'
@@ -154,7 +155,7 @@ def _move_single_part(spark: SparkSession, folder: str, target: str) -> str:
     dst = jvm.org.apache.hadoop.fs.Path(target)
     fs.mkdirs(dst.getParent())
     if fs.exists(dst):
-        fs.delete(dst, False)
+        raise FileExistsError(f"{target} exists; write each run to a new output folder")
     if not fs.rename(parts[0], dst):
         raise RuntimeError(f"could not move {parts[0]} to {target}")
     return target

@@ -37,6 +37,7 @@ HEADER = "*".join(EXPORT_COLUMNS)
 
 
 def test_legacy_files_parse_and_quarantine(spark):
+    # Records made up for the test, including deliberately truncated and corrupted ones.
     good = '1*ana*100*2024-05-01 23:30:00-02:00*"texto con * y ""comillas""\nen dos líneas"*es*0*1*2*12.0*N/A*[\'a\', \'ñ\']*1.78e+18**3'
     plain = "2*bob*101*2024-05-02 10:00:00+00:00*hola*N/A*0*0*0**Madrid*N/A*99*<Tweet id=\"9\">*0"
     truncated = "3*eve*102*2024-05-02"
