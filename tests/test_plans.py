@@ -63,3 +63,14 @@ def test_jobs_read_a_maintained_archive_table(spark, tmp_path):
     one = company_scan(spark, path, "lumetra")
     assert "PartitionFilters: [isnotnull(company" in plan_of(one)
     assert one.count() == archive(spark, root).filter("company = 'lumetra'").count()
+
+
+def test_command_line_lists_every_job_and_runs_one(spark, tmp_path):
+    from postlens.__main__ import jobs, main
+
+    registry = jobs()
+    assert {"report_sentiment", "stall_detection", "warehouse_load", "stream_cursor"} <= set(registry)
+    assert "load_warehouse" not in registry and "loaded_warehouse" not in registry
+    out = str(tmp_path / "rollup")
+    main(["report_company_rollup", data_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).filter("all_companies").count() == 1
