@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators.dedup import dedup_posts_by_id
 from postlens.operators.ingest import ingest_posts
 from postlens.operators.warehouse import warehouse_tuits
-from postlens.session import configure, spread_small_input
+from postlens.schemas import ARCHIVE
+from postlens.session import configure, cut_lineage, spread_small_input
 from postlens.sources.archive import read_archive
 from postlens.sources.tables import read_table
 
@@ -31,15 +32,37 @@ def archive(spark: SparkSession, root: str) -> DataFrame:
     return ingest_posts(raw_posts(spark, root))
 
 
+# Session setting naming a maintained post table (as written by the post-table merge).
+POSTS_SETTING = "postlens.posts.path"
+
+
 def posts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (company, id): the latest state of each archived post."""
+    """One row per (company, id): the latest state of each archived post.
+
+    Read from the table named by ``postlens.posts.path`` when set, else deduplicated from the
+    archive."""
+    path = spark.conf.get(POSTS_SETTING, None)
+    if path:
+        configure(spark)
+        return spark.read.schema(ARCHIVE).option("basePath", path).parquet(path).select(*ARCHIVE.fieldNames())
     return dedup_posts_by_id(archive(spark, root))
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise an input a job reads more than once (a reliable checkpoint), so its scan,
+    cleaning and shuffles run once instead of once per use."""
+    return cut_lineage(df)
+
+
 def tuits(spark: SparkSession, root: str, companies=None) -> DataFrame:
     """The warehouse post table for every company (or the listed ones)."""
+    return tuits_from(spark, root, archive(spark, root), companies)
+
+
+def tuits_from(spark: SparkSession, root: str, archive_rows: DataFrame, companies=None) -> DataFrame:
+    """The warehouse post table built from the given archive rows."""
     return warehouse_tuits(
-        archive(spark, root),
+        archive_rows,
         read_table(spark, root, "post_locations"),
         read_table(spark, root, "post_topics"),
         read_table(spark, root, "model_scores"),

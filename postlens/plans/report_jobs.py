@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import reports as ops
 from postlens.operators.warehouse import build_users_dim
-from postlens.plans.inputs import archive, posts, tuits
+from postlens.operators.dedup import dedup_posts_by_id
+from postlens.plans.inputs import archive, posts, shared, tuits, tuits_from
 from postlens.plans.warehouse_jobs import LOAD_COMPANY, _jdbc_properties, derby_url, export_to_database
 from postlens.session import fresh_path
 from postlens.sources import jdbc
@@ -56,7 +57,8 @@ def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
 
 def top_authors_by_engagement(spark: SparkSession, root: str) -> DataFrame:
     """The ten authors per company whose posts drew the most engagement."""
-    return ops.top_authors_by_engagement(posts(spark, root), build_users_dim(archive(spark, root)), TOP_K)
+    rows = shared(archive(spark, root))
+    return ops.top_authors_by_engagement(dedup_posts_by_id(rows), build_users_dim(rows), TOP_K)
 
 
 def engagement_top_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +88,8 @@ def new_authors_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Label counts and mean polarity per company and hashtag."""
-    return ops.hashtag_sentiment(tuits(spark, root), posts(spark, root))
+    rows = shared(archive(spark, root))
+    return ops.hashtag_sentiment(tuits_from(spark, root, rows), dedup_posts_by_id(rows))
 
 
 def engagement_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +109,7 @@ def author_company_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_sentiment_flow(spark: SparkSession, root: str) -> DataFrame:
     """How reply sentiment follows the sentiment of the post replied to, per company."""
-    return ops.reply_sentiment_flow(tuits(spark, root))
+    return ops.reply_sentiment_flow(shared(tuits(spark, root)))
 
 
 def location_daily_trend(spark: SparkSession, root: str) -> DataFrame:

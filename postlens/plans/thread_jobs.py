@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import threads as ops
-from postlens.plans.inputs import posts
-from postlens.session import cut_lineage
+from postlens.plans.inputs import posts, shared
 
 
 def reply_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each reply next to its parent post, collected or not."""
-    return ops.reply_pairs(posts(spark, root))
+    return ops.reply_pairs(shared(posts(spark, root)))
 
 
 def reply_threads(spark: SparkSession, root: str) -> DataFrame:
@@ -21,10 +20,10 @@ def reply_threads(spark: SparkSession, root: str) -> DataFrame:
 
 def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Size and shape of each conversation thread with two or more posts."""
-    p = cut_lineage(posts(spark, root))
+    p = shared(posts(spark, root))
     return ops.thread_sizes(ops.reply_threads(p), p)
 
 
 def reply_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Reported against collected replies per post, to judge crawl completeness."""
-    return ops.reply_coverage(posts(spark, root))
+    return ops.reply_coverage(shared(posts(spark, root)))

@@ -74,3 +74,19 @@ def test_command_line_lists_every_job_and_runs_one(spark, tmp_path):
     out = str(tmp_path / "rollup")
     main(["report_company_rollup", data_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).filter("all_companies").count() == 1
+
+
+def test_jobs_read_a_maintained_post_table(spark, tmp_path):
+    from postlens.plans import dedup_jobs, report_jobs
+    from postlens.plans.inputs import POSTS_SETTING, posts
+
+    root = data_dir("sf0.001")
+    path = str(tmp_path / "posts")
+    dedup_jobs.write_post_table(posts(spark, root), path)
+    derived = sorted(map(tuple, report_jobs.top_hashtags(spark, root).collect()))
+    spark.conf.set(POSTS_SETTING, path)
+    try:
+        from_table = sorted(map(tuple, report_jobs.top_hashtags(spark, root).collect()))
+    finally:
+        spark.conf.unset(POSTS_SETTING)
+    assert from_table == derived
