@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import quality as ops
 from postlens.schemas import EXPORT_COLUMNS
 from postlens.plans.inputs import archive, raw_posts
-from postlens.session import fresh_path
+from postlens.session import fresh_path, spread_small_input
 from postlens.sources import csv as csv_io
 from postlens.sources.tables import read_table
 
@@ -54,13 +54,30 @@ def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
     return ops.filter_funnel(raw_posts(spark, root), read_table(spark, root, "model_scores"))
 
 
+# Whole files per Arrow batch while splitting legacy bodies: each row is an entire file, so
+# the batch is capped at a few files to bound Python memory per task.
+FILES_PER_BATCH = 8
+
+
 def import_legacy_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Parse the legacy archive files; malformed records go to a quarantine table."""
-    files = read_table(spark, root, "archive_files")
+    """Parse the legacy archive files; malformed records go to a quarantine table.
+
+    The files are split once and the typed records stored; the rows returned and the quarantine
+    are read from that table.
+    """
+    files = spread_small_input(read_table(spark, root, "archive_files"))
     out = out or fresh_path(spark, "legacy-import")
-    records = csv_io.legacy_records(files)
     staged = f"{out}/records"
-    records.write.mode("overwrite").parquet(staged)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(FILES_PER_BATCH))
+    try:
+        csv_io.legacy_records(files).write.mode("overwrite").parquet(staged)
+    finally:
+        if previous is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, previous)
     parsed = spark.read.parquet(staged)
     parsed.filter("reason IS NOT NULL").select("path", "record_no", "reason").write.mode("overwrite").parquet(
         f"{out}/quarantine"
