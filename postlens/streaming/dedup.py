@@ -1,10 +1,11 @@
 """Pass each post on once, at its earliest fetch, from the raw post stream.
 
-A streaming aggregation keyed by post id keeps, in the state store, the earliest fetch seen for
-the id and the timestamps of the first and the latest micro-batch that contained it. In update
-mode each micro-batch outputs only the ids it touched; those whose first batch is this batch are
-new and are written out, the others were emitted before. Work per batch follows the batch's
-rows, however long the history grows, and it all stays in the JVM.
+A streaming aggregation keyed by post id keeps, in the state store, where the earliest fetch
+seen for the id is stored (file and row index) and the timestamps of the first and the latest
+micro-batch that contained the id. In update mode each micro-batch outputs only the ids it
+touched; those whose first batch is this batch are new, and their rows are read back from this
+batch's own files. Work per batch follows the batch's rows, however long the history grows,
+and the state is a small locator per id rather than a copy of the post.
 
 Rows with a null id carry no key, so they bypass the aggregation (one null group would gather
 them all) and go through a stateless file sink.
@@ -40,21 +41,30 @@ def start_dedup(raw_stream: DataFrame, out: str, checkpoint: str, available_now:
     written to its own batch partition, replaced on replay.
     """
     cols = RAW_POSTS.fieldNames()
-    firsts = (
-        raw_stream.filter(F.col("id").isNotNull())
-        .withColumn("batch_ts", F.current_timestamp())
-        .groupBy("id")
-        .agg(
-            F.min_by(F.struct(*cols), first_fetch_order()).alias("row"),
-            F.min("batch_ts").alias("first_batch"),
-            F.max("batch_ts").alias("last_batch"),
-        )
+    located = raw_stream.filter(F.col("id").isNotNull()).select(
+        "id",
+        first_fetch_order().alias("order"),
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("loc"),
+        F.current_timestamp().alias("batch_ts"),
+    )
+    firsts = located.groupBy("id").agg(
+        F.min_by("loc", "order").alias("loc"),
+        F.min("batch_ts").alias("first_batch"),
+        F.max("batch_ts").alias("last_batch"),
     )
     write = batch_partition_writer(f"{out}/posts")
 
     def emit_new(updated: DataFrame, batch_id: int) -> None:
-        new = updated.filter(F.col("first_batch") == F.col("last_batch")).select("row.*")
-        write(new, batch_id)
+        new = updated.filter(F.col("first_batch") == F.col("last_batch")).select("loc.file", "loc.row")
+        files = [r.file for r in new.select("file").distinct().collect()]  # this batch's files only
+        spark = updated.sparkSession
+        if not files:
+            write(spark.createDataFrame([], RAW_POSTS), batch_id)
+            return
+        stored = spark.read.schema(RAW_POSTS).parquet(*files).select(
+            *cols, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+        )
+        write(stored.join(new, ["file", "row"], "left_semi").select(*cols), batch_id)
 
     keyed = with_trigger(
         firsts.writeStream.outputMode("update").foreachBatch(emit_new).option("checkpointLocation", f"{checkpoint}/keyed"),
