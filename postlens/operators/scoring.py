@@ -36,8 +36,8 @@ def label_scored(scored: DataFrame) -> DataFrame:
 def sentiment_scored_rows(archive: DataFrame, scorer: Scorer | str | None = None) -> DataFrame:
     """Every archive row with non-null id, scored once: archive columns, label, polarity, error.
 
-    Persist this frame when both the labelled rows and the rejects are written, so the model
-    runs once per row.
+    When both the labelled rows and the rejects are needed, write this frame once and derive
+    both from the stored copy, so the model runs once per row.
     """
     labelled = label_scored(_score_archive(archive, scorer))
     return labelled.select(*ARCHIVE_COLUMNS, "Sentimiento", "Polaridad", F.col("_s.error").alias("error"))
