@@ -51,7 +51,8 @@ def sentiment_job_preview(spark: SparkSession, root: str, out: str | None = None
     rows = ops.sentiment_job_preview(archive(spark, root), PREVIEW_COMPANY, PREVIEW_ROWS, session_scorer(spark, scorer))
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     result = spark.read.parquet(f"{out}/rows")
-    csv_io.csv_sink(result.withColumn("hashtags", F.to_json("hashtags")), f"{out}/{PREVIEW_COMPANY}")
+    exported = csv_io.export_frame(result, extra=("Sentimiento", "Polaridad"))
+    csv_io.csv_sink(exported, f"{out}/{PREVIEW_COMPANY}")
     return result
 
 
