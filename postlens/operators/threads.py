@@ -71,23 +71,22 @@ def reply_threads(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = cut_lineage(state)
     rounds = 0
     while rounds < max_rounds:
-        active = state.filter(~F.col("done") & (F.col("dist") <= total))
+        moving = ~F.col("done") & (F.col("dist") <= total)
+        active = state.filter(moving)
         if active.limit(1).count() == 0:
             break
         look = state.select(
             F.col("id").alias("lid"), F.col("ptr").alias("lptr"), F.col("dist").alias("ldist"),
             F.col("done").alias("ldone"),
         )
-        stepped = state.join(look, F.col("ptr") == F.col("lid"), "left")
-        move = ~F.col("done") & (F.col("dist") <= total)
-        state = cut_lineage(
-            stepped.select(
-                "id",
-                F.when(move, F.col("lptr")).otherwise(F.col("ptr")).alias("ptr"),
-                F.when(move, F.col("dist") + F.col("ldist")).otherwise(F.col("dist")).alias("dist"),
-                F.when(move, F.col("ldone")).otherwise(F.col("done")).alias("done"),
-            )
+        moved = active.join(look, F.col("ptr") == F.col("lid"), "left").select(
+            "id",
+            F.col("lptr").alias("ptr"),
+            (F.col("dist") + F.col("ldist")).alias("dist"),
+            F.col("ldone").alias("done"),
         )
+        # Resolved ids (and ids already known to be on a cycle) pass through unchanged.
+        state = cut_lineage(state.filter(~moving).unionByName(moved))
         rounds += 1
     roots = linked.select(F.col("id").alias("ptr"), F.col("parent").isNotNull().alias("root_is_reply"))
     resolved = state.join(roots, "ptr", "left")
