@@ -54,8 +54,20 @@ def shared(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
+# Session setting naming a loaded warehouse folder (as written by the warehouse load).
+WAREHOUSE_SETTING = "postlens.warehouse.path"
+
+
 def tuits(spark: SparkSession, root: str, companies=None) -> DataFrame:
-    """The warehouse post table for every company (or the listed ones)."""
+    """The warehouse post table for every company (or the listed ones): the loaded ``tuits``
+    table under ``postlens.warehouse.path`` when set, else built from the landed tables."""
+    path = spark.conf.get(WAREHOUSE_SETTING, None)
+    if path:
+        configure(spark)
+        loaded = spark.read.parquet(f"{path.rstrip('/')}/tuits")
+        if companies is not None:
+            loaded = loaded.filter(loaded["company"].isin(sorted(set(companies))))
+        return loaded
     return tuits_from(spark, root, archive(spark, root), companies)
 
 

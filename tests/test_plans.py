@@ -90,3 +90,19 @@ def test_jobs_read_a_maintained_post_table(spark, tmp_path):
     finally:
         spark.conf.unset(POSTS_SETTING)
     assert from_table == derived
+
+
+def test_reports_read_a_loaded_warehouse(spark, tmp_path):
+    from postlens.plans import report_jobs, warehouse_jobs
+    from postlens.plans.inputs import WAREHOUSE_SETTING
+
+    root = data_dir("sf0.001")
+    out = str(tmp_path / "warehouse")
+    warehouse_jobs.load_warehouse(spark, root, out)
+    built = sorted(map(str, report_jobs.report_company_rollup(spark, root).collect()))
+    spark.conf.set(WAREHOUSE_SETTING, out)
+    try:
+        loaded = sorted(map(str, report_jobs.report_company_rollup(spark, root).collect()))
+    finally:
+        spark.conf.unset(WAREHOUSE_SETTING)
+    assert loaded == built
