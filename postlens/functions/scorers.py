@@ -121,12 +121,13 @@ class ModelScorer(Scorer):
         def factory():
             from transformers import pipeline
 
-            clf = pipeline("text-classification", model=model, top_k=None, truncation=True)
+            clf = pipeline("text-classification", model=model, top_k=None)
 
             def run(texts: list) -> list:
                 if any(t is None for t in texts):
                     raise ValueError("text input is null")
-                results = clf(list(texts), batch_size=batch_size)
+                # Texts longer than the model's input limit are truncated, not rejected.
+                results = clf(list(texts), batch_size=batch_size, truncation=True)
                 rows = []
                 for scores in results:
                     by_label = {d["label"].lower(): float(d["score"]) for d in scores}
