@@ -106,22 +106,31 @@ class BatchScorer(Scorer):
         return _batch_udf(None, self.factory)(text)
 
 
+def _load_pipeline(model: str):
+    from transformers import pipeline
+
+    return pipeline("text-classification", model=model, top_k=None)
+
+
 class ModelScorer(Scorer):
-    """A text-classification pipeline, loaded once per worker, scoring Arrow batches."""
+    """A text-classification pipeline, loaded once per worker, scoring Arrow batches.
+
+    ``loader(model)`` builds the pipeline (transformers by default); its results are read by
+    label name, so the order in which the pipeline lists the classes does not matter.
+    """
 
     name = "model"
 
-    def __init__(self, model: str = DEFAULT_MODEL, batch_size: int = 32):
+    def __init__(self, model: str = DEFAULT_MODEL, batch_size: int = 32, loader=None):
         self.model = model
         self.batch_size = batch_size
+        self.loader = loader or _load_pipeline
 
     def score(self, text: Column) -> Column:
-        model, batch_size = self.model, self.batch_size
+        model, batch_size, loader = self.model, self.batch_size, self.loader
 
         def factory():
-            from transformers import pipeline
-
-            clf = pipeline("text-classification", model=model, top_k=None)
+            clf = loader(model)
 
             def run(texts: list) -> list:
                 if any(t is None for t in texts):

@@ -244,3 +244,28 @@ def test_blocked_scan_on_real_page_log_matches_single_block(spark):
     assert sorted(map(tuple, crawl.stall_detection(log, block=3).collect())) == sorted(
         map(tuple, crawl.stall_detection(log, block=1 << 20).collect())
     )
+
+
+def test_model_scorer_reads_scores_by_label(spark):
+    from postlens.functions.scorers import ModelScorer
+
+    def fake_pipeline_loader(model):
+        """A made-up stand-in for a text-classification pipeline, for the test only."""
+
+        def classify(texts, batch_size=None, truncation=None):
+            assert truncation is True
+            out = []
+            for t in texts:
+                p = min(len(t), 10) / 10
+                # Classes listed in a different order than positive, neutral, negative.
+                out.append([{"label": "Negative", "score": (1 - p) / 2}, {"label": "POSITIVE", "score": p},
+                            {"label": "neutral", "score": (1 - p) / 2}])
+            return out
+
+        return classify
+
+    df = archive_rows(spark, [dict(id=1, text="abcdefghij"), dict(id=2, text=""), dict(id=3, text=None)])
+    rows = {r.id: r for r in scoring.score_texts(df, ModelScorer("made-up", loader=fake_pipeline_loader)).collect()}
+    assert (rows[1].positive, rows[1].neutral, rows[1].negative) == (1.0, 0.0, 0.0)
+    assert (rows[2].positive, rows[2].neutral, rows[2].negative) == (0.0, 0.5, 0.5)
+    assert rows[3].error.startswith("ValueError") and rows[3].positive is None
