@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postlens.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
+from postlens.operators.warehouse import build_users_dim
 
 
 def _restrict(df: DataFrame, companies: Iterable[str] | None) -> DataFrame:
@@ -165,13 +166,18 @@ def top_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
     return _top_k(counted, k, [F.col("posts").desc(), F.col("tag").asc()]).select("company", "rank", "tag", "posts")
 
 
-def top_authors_by_engagement(posts: DataFrame, users_dim: DataFrame, k: int = 10) -> DataFrame:
-    """The k authors per company whose posts drew the most engagement (ties: smaller user_id)."""
+def top_authors_by_engagement(posts: DataFrame, archive: DataFrame, k: int = 10) -> DataFrame:
+    """The k authors per company whose posts drew the most engagement (ties: smaller user_id).
+
+    Handles come from the users dimension, built only over the archive rows of the chosen
+    authors: the chosen ids (at most k per company) are broadcast to filter the archive first.
+    """
     per_author = posts.filter(F.col("user_id").isNotNull()).groupBy("company", "user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.sum(engagement()).cast("long").alias("engagement")
     )
     top = _top_k(per_author, k, [F.col("engagement").desc(), F.col("user_id").asc()])
-    names = users_dim.select("user_id", "username")
+    chosen = top.select("user_id").distinct()
+    names = build_users_dim(archive.join(F.broadcast(chosen), "user_id", "left_semi")).select("user_id", "username")
     return top.join(names, "user_id", "left").select("company", "rank", "user_id", "username", "posts", "engagement")
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import reports as ops
-from postlens.operators.warehouse import build_users_dim
 from postlens.operators.dedup import dedup_posts_by_id
 from postlens.plans.inputs import archive, posts, shared, tuits, tuits_from
 from postlens.plans.warehouse_jobs import LOAD_COMPANY, _jdbc_properties, derby_url, export_to_database
@@ -58,7 +57,7 @@ def top_hashtags(spark: SparkSession, root: str) -> DataFrame:
 def top_authors_by_engagement(spark: SparkSession, root: str) -> DataFrame:
     """The ten authors per company whose posts drew the most engagement."""
     rows = shared(archive(spark, root))
-    return ops.top_authors_by_engagement(dedup_posts_by_id(rows), build_users_dim(rows), TOP_K)
+    return ops.top_authors_by_engagement(dedup_posts_by_id(rows), rows, TOP_K)
 
 
 def engagement_top_posts(spark: SparkSession, root: str) -> DataFrame:
