@@ -127,13 +127,17 @@ def python_import(bodies):
     return good, bad
 
 
-def test_legacy_import_matches_plain_python(spark):
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_legacy_import_matches_plain_python(spark, folder):
     from collections import Counter
 
     from conftest import data_dir
     from postlens.sources.tables import read_table
 
-    files = read_table(spark, data_dir("sf0.01"), "archive_files")
+    files = read_table(spark, data_dir(folder), "archive_files")
     good, bad = python_import([(r.path, r.body) for r in files.collect()])
     got = Counter(
         (r.path, tuple(tuple(x) if isinstance(x, list) else x for x in (r[c] for c in EXPORT_COLUMNS)))
