@@ -150,3 +150,25 @@ def next_search_queries(companies: DataFrame, archive: DataFrame, default: str =
         build_search_query(F.col("keyword"), F.col("cursor_day")).alias("search_query"),
         previous_day(F.col("cursor_day")).alias("previous_day"),
     )
+
+
+def crawl_yield(page_log: DataFrame, kept_rows: DataFrame, landed_rows: DataFrame) -> DataFrame:
+    """Per crawl: posts the service returned, rows that landed, and rows kept by the filters.
+
+    ``landed_rows`` and ``kept_rows`` are raw posts before and after the language and handle
+    filters; both are counted per crawl (partial aggregates) and joined to the page totals.
+    """
+    returned = distinct_pages(page_log).groupBy("crawl_id").agg(
+        F.sum("returned").cast("long").alias("returned"), F.count(F.lit(1)).alias("pages")
+    )
+    landed = landed_rows.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("landed"))
+    kept = kept_rows.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("kept"))
+    joined = returned.join(landed, "crawl_id", "left").join(kept, "crawl_id", "left")
+    return joined.select(
+        "crawl_id",
+        "pages",
+        "returned",
+        F.coalesce("landed", F.lit(0)).cast("long").alias("landed"),
+        F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
+        (F.coalesce("kept", F.lit(0)) / F.when(F.col("returned") > 0, F.col("returned"))).alias("kept_share"),
+    )

@@ -336,3 +336,13 @@ def location_daily_trend(tuits: DataFrame) -> DataFrame:
     return rows.groupBy("location_name", F.to_date("created_at_datetime").alias("day")).agg(
         F.count(F.lit(1)).alias("posts"), mean_polarity().alias("mean_polarity")
     )
+
+
+def author_sentiment_profile(tuits: DataFrame) -> DataFrame:
+    """Label counts and mean polarity per company and author of warehouse posts.
+
+    A partial aggregation by (company, user_id): the busiest account is combined map-side.
+    """
+    return tuits.filter(F.col("user_id").isNotNull()).groupBy("company", "user_id").agg(
+        F.count(F.lit(1)).alias("posts"), *label_counts(), mean_polarity().alias("mean_polarity")
+    )

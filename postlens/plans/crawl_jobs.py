@@ -32,3 +32,12 @@ def rate_budget_windows(spark: SparkSession, root: str) -> DataFrame:
 def crawl_summary(spark: SparkSession, root: str) -> DataFrame:
     """One line per crawl run: what it searched, how far it got and how often it stalled."""
     return ops.crawl_summary(read_table(spark, root, "page_log"))
+
+
+def crawl_yield(spark: SparkSession, root: str) -> DataFrame:
+    """How many returned posts each crawl landed and kept after the ingest filters."""
+    from postlens.operators.ingest import filter_handles, filter_languages
+    from postlens.plans.inputs import raw_posts
+
+    raw = raw_posts(spark, root)
+    return ops.crawl_yield(read_table(spark, root, "page_log"), filter_handles(filter_languages(raw)), raw)

@@ -619,3 +619,21 @@ LOCATION_DAILY_TREND_SQL = f"""WITH {TUITS_CTE}
 SELECT location_name, CAST(created_at_datetime AS DATE) AS day, count(*) AS posts,
        avg(CASE WHEN NOT isnan(Polaridad) THEN Polaridad END) AS mean_polarity
 FROM tuits WHERE created_at_datetime IS NOT NULL GROUP BY 1, 2"""
+
+AUTHOR_SENTIMENT_SQL = f"""WITH {TUITS_CTE}
+SELECT company, user_id, count(*) AS posts,
+       count(*) FILTER (WHERE Sentimiento = 'Positivo') AS positivo,
+       count(*) FILTER (WHERE Sentimiento = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE Sentimiento = 'Negativo') AS negativo,
+       avg(CASE WHEN NOT isnan(Polaridad) THEN Polaridad END) AS mean_polarity
+FROM tuits WHERE user_id IS NOT NULL GROUP BY 1, 2"""
+
+CRAWL_YIELD_SQL = f"""WITH pages AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY crawl_id, page_no) AS copy FROM page_log)
+  WHERE copy = 1),
+p AS (SELECT crawl_id, CAST(sum(returned) AS BIGINT) AS returned, count(*) AS pages FROM pages GROUP BY 1),
+l AS (SELECT crawl_id, count(*) AS landed FROM raw_posts GROUP BY 1),
+k AS (SELECT r.crawl_id, count(*) AS kept FROM raw_posts r WHERE {_LANG_OK} AND {_HANDLE_OK} GROUP BY 1)
+SELECT p.crawl_id, pages, returned, coalesce(landed, 0) AS landed, coalesce(kept, 0) AS kept,
+       coalesce(kept, 0) / CASE WHEN returned > 0 THEN returned END AS kept_share
+FROM p LEFT JOIN l ON l.crawl_id = p.crawl_id LEFT JOIN k ON k.crawl_id = p.crawl_id"""

@@ -116,6 +116,11 @@ def location_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return ops.location_daily_trend(tuits(spark, root))
 
 
+def author_sentiment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment of each author's warehouse posts per company."""
+    return ops.author_sentiment_profile(tuits(spark, root))
+
+
 def report_from_database(spark: SparkSession, root: str, url: str | None = None,
                          company: str = LOAD_COMPANY, materialize: bool = True) -> DataFrame:
     """Company roll-up computed from the warehouse as read back from the SQL database.
