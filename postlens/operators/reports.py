@@ -346,3 +346,13 @@ def author_sentiment_profile(tuits: DataFrame) -> DataFrame:
     return tuits.filter(F.col("user_id").isNotNull()).groupBy("company", "user_id").agg(
         F.count(F.lit(1)).alias("posts"), *label_counts(), mean_polarity().alias("mean_polarity")
     )
+
+
+def weekly_views(posts: DataFrame) -> DataFrame:
+    """Posts with a view count and their mean views per company and ISO week (Monday, UTC)."""
+    rows = posts.filter(F.col("view_count").isNotNull() & F.col("created_at_datetime").isNotNull())
+    return rows.groupBy("company", F.to_date(F.date_trunc("week", "created_at_datetime")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("view_count").cast("long").alias("views"),
+        F.avg("view_count").alias("mean_views"),
+    )

@@ -637,3 +637,8 @@ k AS (SELECT r.crawl_id, count(*) AS kept FROM raw_posts r WHERE {_LANG_OK} AND
 SELECT p.crawl_id, pages, returned, coalesce(landed, 0) AS landed, coalesce(kept, 0) AS kept,
        coalesce(kept, 0) / CASE WHEN returned > 0 THEN returned END AS kept_share
 FROM p LEFT JOIN l ON l.crawl_id = p.crawl_id LEFT JOIN k ON k.crawl_id = p.crawl_id"""
+
+WEEKLY_VIEWS_SQL = f"""WITH {POSTS_CTE}
+SELECT company, CAST(date_trunc('week', created_at_datetime) AS DATE) AS week_start, count(*) AS posts,
+       CAST(sum(view_count) AS BIGINT) AS views, avg(view_count) AS mean_views
+FROM posts WHERE view_count IS NOT NULL AND created_at_datetime IS NOT NULL GROUP BY 1, 2"""

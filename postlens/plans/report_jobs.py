@@ -121,6 +121,11 @@ def author_sentiment_profile(spark: SparkSession, root: str) -> DataFrame:
     return ops.author_sentiment_profile(tuits(spark, root))
 
 
+def weekly_views(spark: SparkSession, root: str) -> DataFrame:
+    """Reach per company and week: posts with a view count and their mean views."""
+    return ops.weekly_views(posts(spark, root))
+
+
 def report_from_database(spark: SparkSession, root: str, url: str | None = None,
                          company: str = LOAD_COMPANY, materialize: bool = True) -> DataFrame:
     """Company roll-up computed from the warehouse as read back from the SQL database.
