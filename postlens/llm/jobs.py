@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import bpe, host_quality, jaccard_join, language_id, nearest_vectors, packing, private_data, repeated_passages, token_counts
+from postlens.llm import (
+    bpe,
+    host_quality,
+    jaccard_join,
+    language_id,
+    main_text,
+    nearest_vectors,
+    packing,
+    private_data,
+    repeated_passages,
+    token_counts,
+)
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 LOWER_CASE = "word_bpe_49k.json"
@@ -99,3 +110,10 @@ def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 nearest vectors of every fiftieth one."""
     return nearest_vectors.nearest_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), every=50, k=5)
+
+
+def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page and its length."""
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    found = main_text.extract_main_text(pages, main_text.train_text_model(pages))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
