@@ -15,24 +15,24 @@ def component_labels(links: DataFrame) -> DataFrame:
     anew, so the graph shrinks by a constant factor on average, whatever its shape. Nodes with very
     many links are combined before their shuffle, and joined as skewed keys.
     """
-    edges = cut_lineage(links.where("a <> b").select("a", "b").distinct())
-    labels, step = None, 0
-    while not edges.isEmpty():
+    edges, moves = cut_lineage(links.where("a <> b").select("a", "b").distinct()), []
+    while not moves or not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = F.struct(F.xxhash64("b", F.lit(step)), "b")
-        own = F.struct(F.xxhash64("a", F.lit(step)), "a")
-        first = both.groupBy(F.col("a").alias("node")).agg(F.min(order).alias("near"), F.min(own).alias("own"))
-        near = F.col("near").cast("struct<h: long, id: long>")
-        mine = F.col("own").cast("struct<h: long, id: long>")
-        moves = cut_lineage(first.select("node", F.least(near, mine)["id"].alias("label")))
-        if labels is None:
-            labels = moves
-        else:
-            step_moves = moves.select(F.col("node").alias("label"), F.col("label").alias("next"))
-            labels = cut_lineage(labels.join(step_moves, "label", "left").select("node", F.coalesce("next", "label").alias("label")))
-        left = moves.select(F.col("node").alias("a"), F.col("label").alias("new_a"))
-        right = moves.select(F.col("node").alias("b"), F.col("label").alias("new_b"))
+
+        def drawn(node: str) -> F.Column:
+            return F.struct(F.xxhash64(node, F.lit(len(moves))).alias("draw"), F.col(node).alias("node"))
+
+        first = (both.groupBy("a").agg(F.min(drawn("b")).alias("near"))
+                 .select(F.col("a").alias("node"), F.least("near", drawn("a"))["node"].alias("near")))
+        # Two moves at once: to the first neighbour, and from there to its own.
+        second = first.select(F.col("node").alias("near"), F.col("near").alias("label"))
+        moves.append(cut_lineage(first.join(second, "near").select("node", "label")))
+        left = moves[-1].select(F.col("node").alias("a"), F.col("label").alias("new_a"))
+        right = moves[-1].select(F.col("node").alias("b"), F.col("label").alias("new_b"))
         edges = cut_lineage(edges.join(left, "a").join(right, "b").where("new_a <> new_b")
                             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
-        step += 1
-    return labels if labels is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    labels = moves[0]
+    for later in moves[1:]:
+        later = later.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = labels.join(later, "label", "left").select("node", F.coalesce("next", "label").alias("label"))
+    return labels

@@ -18,7 +18,7 @@ from postlens.session import cut_lineage
 SHINGLE_WORDS = 5
 # Rounds in which the members of a region measure their distance to a pivot, before what is then
 # still undecided is compared pair by pair.
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 MAX_BITS = 1 << 30
 BIT_PARTS = 64
 _SCATTER = np.uint64(0x9FB21C651E98DF25)
@@ -160,7 +160,10 @@ def _sets_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, set_id, n): the regions in which each set can meet a similar one.
+    """(shingle, place, set_id, n, alone): the regions in which each set can meet a similar one.
+
+    ``place`` is that of the shingle in the set's order, from 1; ``alone`` is the share of a set's
+    shingles that no other set has.
 
     Here shingles are ordered by how few sets have them, so passages that many documents share come
     last and make no regions of their own, unless a document consists of little else.
@@ -172,8 +175,9 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     # Shingles that no other set has come first of all.
     window = (F.col("n") - _needed(F.col("n"), percent) + 1 - (F.col("n") - F.size("shared"))).cast("int")
     return cut_lineage(of_set.where(window > 0).select(
-        F.explode(F.slice("shared", F.lit(1), window)).alias("first"), "set_id", "n")
-        .select(F.col("first.shingle").alias("shingle"), "set_id", "n"))
+        F.posexplode(F.slice("shared", F.lit(1), window)).alias("after", "first"), "set_id", "n", F.size("shared").alias("n_shared"))
+        .select(F.col("first.shingle").alias("shingle"), (F.col("n") - F.col("n_shared") + F.col("after") + 1).alias("place"),
+                "set_id", "n", (1 - F.col("n_shared") / F.col("n")).alias("alone")))
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -185,50 +189,68 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .withColumn("union", F.size("sa") + F.size("sb") - F.col("common")).drop("sa", "sb"))
 
 
-def _links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) links that connect all sets which any chain of similar pairs connects."""
-    similar = 100 * F.col("common") >= percent * F.col("union")
-    slack = 1 - percent / 100 + 1e-9
-    links = regions.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    measured = None
-    members = regions.withColumn("label", F.col("set_id"))
+def _measured_cells(regions: DataFrame, sets: DataFrame, similar: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Distances of sets to the pivots of their cells, and the regions that these leave undecided."""
+    members, measured = regions, None
     for turn in range(PIVOT_ROUNDS):
-        # Regions whose members already hang together need no more work.
-        open_ones = (members.groupBy("shingle").agg(
-            F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id")).alias("pivot"),
-            F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-            .select("shingle", F.col("pivot.set_id").alias("pivot"), F.col("pivot.draw").alias("draw")))
-        members = cut_lineage(members.drop("pivot", "draw").join(open_ones, "shingle"))
+        # The pivot is the member with the fewest shingles of its own: of copies that were each changed
+        # a little, it is the one nearest to all. Each round takes another.
+        used = (measured if turn else regions.select(F.col("set_id").alias("b")).limit(0)).select(F.col("b").alias("set_id")).distinct()
+        drawn = F.struct(F.coalesce("used", F.lit(0)).alias("used"), "alone", F.xxhash64("set_id").alias("draw"), F.col("set_id").alias("pivot"))
+        pivots = (members.join(used.withColumn("used", F.lit(1)), "set_id", "left").groupBy("shingle")
+                  .agg(F.min(drawn).alias("drawn"), F.count("*").alias("size")).where("size > 1").drop("size"))
         # Each set belongs to the cell of one pivot and measures its distance to it.
-        cells = (members.groupBy(F.col("set_id").alias("a")).agg(F.min(F.struct("draw", "pivot")).alias("home"))
+        cells = (members.join(pivots, "shingle").groupBy(F.col("set_id").alias("a")).agg(F.min("drawn").alias("home"))
                  .select("a", F.col("home.pivot").alias("b")).where("a <> b"))
         found = cut_lineage(_distances(cells, sets))
         measured = found if measured is None else measured.unionAll(found)
-        links = links.unionAll(found.where(similar).select("a", "b"))
-        members = _relabel(members, component_labels(links))
-    # What is left are sets of different components in one region. The most common component of a
-    # region is not paired with itself, nor are the others.
-    labels = members.groupBy("shingle", "label").agg(F.count("*").alias("size"))
-    largest = (labels.groupBy("shingle").agg(F.max(F.struct("size", "label")).alias("top"), F.count("*").alias("n_labels"))
+        # A region whose members all hang on one pivot needs no more work.
+        near = found.where(similar)
+        further = near.select(F.col("a").alias("b"), F.col("b").alias("c"))
+        hung = near.join(further, "b", "left").select(F.col("a").alias("set_id"), F.coalesce("c", "b").alias("hangs_on"))
+        hangs_on = F.coalesce("hangs_on", "set_id")
+        undecided = (members.join(hung, "set_id", "left").groupBy("shingle")
+                     .agg(F.min(hangs_on).alias("low"), F.max(hangs_on).alias("high")).where("low <> high").select("shingle"))
+        members = cut_lineage(members.join(undecided, "shingle"))
+        if members.isEmpty():
+            break
+    return measured, members
+
+
+def _labels(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, label) of all sets in regions: equal for those that a chain of similar pairs connects."""
+    similar = 100 * F.col("common") >= percent * F.col("union")
+    measured, members = _measured_cells(regions, sets, similar)
+    labels = component_labels(measured.where(similar).select("a", "b")).withColumnRenamed("node", "set_id")
+    labels = cut_lineage(regions.select("set_id").distinct().join(labels, "set_id", "left")
+                         .select("set_id", F.coalesce("label", "set_id").alias("label")))
+    # What is left are sets of different components in one region. Those of the region's largest
+    # component are only compared with the others.
+    members = cut_lineage(members.join(labels, "set_id"))
+    largest = (members.groupBy("shingle", "label").agg(F.count("*").alias("size")).groupBy("shingle")
+               .agg(F.max(F.struct("size", "label")).alias("top"), F.count("*").alias("n_labels"))
                .where("n_labels > 1").select("shingle", F.col("top.label").alias("top")))
-    undecided = cut_lineage(members.join(largest, "shingle").select("shingle", "set_id", "n", "label", "top"))
-    others = undecided.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb"))
-    pairs = (undecided.where("label <> top").join(others, "shingle")
-             .where((F.col("label") != F.col("lb")) & (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb")))
+    others = members.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("place").alias("place_b"), F.col("label").alias("lb"))
+    # A similar pair has so much in common that its first common shingle comes early in both.
+    least_common = F.ceil(percent * (F.col("n") + F.col("nb")) / (100 + percent))
+    early = (F.col("place") <= F.col("n") - least_common + 1) & (F.col("place_b") <= F.col("nb") - least_common + 1)
+    pairs = (members.join(largest, "shingle").where("label <> top").join(others, "shingle")
+             .where((F.col("label") != F.col("lb")) & early)
              .select(F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")).distinct())
-    # Triangle inequality: distances to a common pivot that differ by more rule a pair out.
-    away = measured.select("a", F.col("b").alias("pivot"), (1 - F.col("common") / F.col("union")).alias("away"))
-    own = measured.select(F.col("b").alias("a"), F.col("b").alias("pivot"), F.lit(0.0).alias("away"))
-    away = away.unionAll(own).distinct()
-    apart = (pairs.join(away, "a").join(away.select(F.col("a").alias("b"), "pivot", F.col("away").alias("away_b")), ["b", "pivot"])
-             .where(F.abs(F.col("away") - F.col("away_b")) > slack).select("a", "b").distinct())
-    near = _distances(pairs.join(apart, ["a", "b"], "left_anti"), sets).where(similar)
-    return links.unionAll(near.select("a", "b"))
-
-
-def _relabel(members: DataFrame, labels: DataFrame) -> DataFrame:
-    labels = labels.select(F.col("node").alias("set_id"), F.col("label").alias("new_label"))
-    return members.join(labels, "set_id", "left").withColumn("label", F.coalesce("new_label", "set_id")).drop("new_label")
+    # Triangle inequality: two sets whose distances to a common pivot differ by more than the bound
+    # cannot be similar, nor can a pivot and a set whose distance is known to exceed it.
+    own = measured.select(F.col("b").alias("set_id"), F.struct(F.col("b").alias("pivot"), F.lit(0.0).alias("away")).alias("mark"))
+    marks = (measured.select(F.col("a").alias("set_id"), F.struct(F.col("b").alias("pivot"), (1 - F.col("common") / F.col("union")).alias("away")).alias("mark"))
+             .unionAll(own).groupBy("set_id").agg(F.collect_set("mark").alias("marks")))
+    marked = (pairs.join(marks.select(F.col("set_id").alias("a"), F.col("marks").alias("ma")), "a", "left")
+              .join(marks.select(F.col("set_id").alias("b"), F.col("marks").alias("mb")), "b", "left"))
+    bound = 1 - percent / 100 + 1e-9
+    apart = F.exists("ma", lambda x: F.exists("mb", lambda y: (x.pivot == y.pivot) & (F.abs(x.away - y.away) > bound)))
+    near = _distances(marked.where(~F.coalesce(apart, F.lit(False))).select("a", "b"), sets).where(similar).select("a", "b")
+    # These links join whole components.
+    joined = near.join(labels.toDF("a", "la"), "a").join(labels.toDF("b", "lb"), "b").select(F.col("la").alias("a"), F.col("lb").alias("b"))
+    merged = component_labels(joined).toDF("label", "merged")
+    return labels.join(merged, "label", "left").select("set_id", F.coalesce("merged", "label").alias("label"))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -253,8 +275,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     fewest = F.floor(_needed(F.col("n"), percent) / 20) + 1
     wanted = cut_lineage(points.join(shared, "set_id").where(F.col("shared") >= fewest).select("row_key"))
     sets = _sets_of(rows, wanted)
-    labels = component_labels(_links(_regions(sets, percent), sets, percent))
-    grouped = (described.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
+    labels = _labels(_regions(sets, percent), sets, percent)
+    grouped = (described.join(labels, "set_id", "left")
                .withColumn("group", F.coalesce("label", "set_id")))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first_id"))
     return grouped.join(smallest, "group", "left").select(
