@@ -19,6 +19,8 @@ MAX_SYMBOLS_PER_100_WORDS = 50
 MAX_DUPLICATE_LINES_PERCENT = 50
 # A host goes when over half of its documents are expected to break the rules.
 MAX_HOST_FAILURE_RATE = 0.5
+# What is usual for all hosts weighs at least as much as this many documents of one.
+MIN_PRIOR_DOCUMENTS = 10
 # Characters that mark tables, markup and mojibake rather than prose.
 SYMBOLS = "#*$%&|<>"
 
@@ -98,7 +100,7 @@ def host_verdicts(failures: DataFrame) -> DataFrame:
     mean, size, noise = (total.failed or 0) / docs, docs / max(total.hosts, 1), total.hosts / docs
     # Variance between hosts: what is left of the observed one after binomial noise.
     between = ((total.square or 0) / docs - mean**2 - mean * (1 - mean) * noise) / (1 - noise) if noise < 1 else 0
-    strength = min(max(mean * (1 - mean) / between - 1, 1), size) if between > 0 else size
+    strength = max(MIN_PRIOR_DOCUMENTS, min(mean * (1 - mean) / between - 1, size) if between > 0 else size)
     rate = (F.col("n_failed") + mean * strength) / (F.col("n_docs") + strength)
     return hosts.select("host", "n_docs", "n_failed", rate.alias("failure_rate"), (rate <= MAX_HOST_FAILURE_RATE).alias("host_kept"))
 

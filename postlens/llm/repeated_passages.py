@@ -127,11 +127,12 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
 
     found = rows.mapInArrow(suspects, "row_key long, start int, hash long, hash2 long")
     repeated = found.groupBy("hash", "hash2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    starts = found.join(repeated, ["hash", "hash2"]).groupBy("row_key").agg(F.collect_set("start").alias("starts"))
+    starts = (found.join(repeated, ["hash", "hash2"]).groupBy(F.col("row_key").alias("passage_row"))
+              .agg(F.collect_set("start").alias("passage_starts")))
     names = [x for x in docs.columns if x not in ("passage_words", "passage_words_removed")]
     joined = (docs.select(*names, key.alias("passage_row_key"))
-              .join(starts.hint("shuffle_hash"), F.col("passage_row_key") == F.col("row_key"), "left")
-              .drop("passage_row_key", "row_key").withColumnRenamed("starts", "passage_starts"))
+              .join(starts.hint("shuffle_hash"), F.col("passage_row_key") == F.col("passage_row"), "left")
+              .drop("passage_row_key", "passage_row"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
