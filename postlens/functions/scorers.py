@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,12 +85,7 @@ class ChecksumScorer(Scorer):
 
 
 def _checksum_batch(texts: list) -> list:
-    out = []
-    for t in texts:
-        if t is None:
-            raise ValueError("text input is null")
-        out.append(_checksum_scores(t))
-    return out
+    return [_checksum_scores(t) for t in texts]
 
 
 class BatchScorer(Scorer):
@@ -112,6 +108,17 @@ def _load_pipeline(model: str):
     return pipeline("text-classification", model=model, top_k=None)
 
 
+_models: dict[tuple[str, bytes], object] = {}
+
+
+def _loaded(model: str, loader) -> object:
+    """The pipeline of this worker process, loaded when its first task asks for it."""
+    key = model, cloudpickle.dumps(loader)
+    if key not in _models:
+        _models[key] = loader(model)
+    return _models[key]
+
+
 class ModelScorer(Scorer):
     """A text-classification pipeline, loaded once per worker, scoring Arrow batches.
 
@@ -130,11 +137,9 @@ class ModelScorer(Scorer):
         model, batch_size, loader = self.model, self.batch_size, self.loader
 
         def factory():
-            clf = loader(model)
+            clf = _loaded(model, loader)
 
             def run(texts: list) -> list:
-                if any(t is None for t in texts):
-                    raise ValueError("text input is null")
                 # Texts longer than the model's input limit are truncated, not rejected.
                 results = clf(list(texts), batch_size=batch_size, truncation=True)
                 rows = []
@@ -148,11 +153,25 @@ class ModelScorer(Scorer):
         return BatchScorer(factory).score(text)
 
 
+def _score_by_halves(run, texts: list[str]) -> list[tuple]:
+    """Scores and errors of texts; a batch that is rejected is halved until the culprits stand alone."""
+    if not texts:
+        return []
+    try:
+        return [(*scores, None) for scores in run(texts)]
+    except ValueError as exc:
+        if len(texts) == 1:
+            return [(None, None, None, f"ValueError: {exc}")]
+        half = len(texts) // 2
+        return _score_by_halves(run, texts[:half]) + _score_by_halves(run, texts[half:])
+
+
 def _batch_udf(batch_fn, factory=None):
     """Iterator pandas UDF around a list-of-texts scorer.
 
-    The scorer is built once per Python worker. A batch that raises ValueError is retried text
-    by text, so only the rejected texts get an error; any other exception fails the task.
+    The scorer is built once per Python worker. Null texts never reach it. A batch that
+    raises ValueError is halved, so only the rejected texts get an error; any other exception fails
+    the task.
     """
 
     @F.pandas_udf(SCORE_STRUCT)
@@ -160,16 +179,10 @@ def _batch_udf(batch_fn, factory=None):
         run = factory() if factory is not None else batch_fn
         for texts in batches:
             values = [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in texts]
-            try:
-                rows = [(p, u, n, None) for p, u, n in run(values)]
-            except ValueError:
-                rows = []
-                for v in values:
-                    try:
-                        p, u, n = run([v])[0]
-                        rows.append((p, u, n, None))
-                    except ValueError as exc:
-                        rows.append((None, None, None, f"ValueError: {exc}" or "ValueError"))
+            rows = [(None, None, None, NULL_TEXT_ERROR)] * len(values)
+            present = [i for i, v in enumerate(values) if v is not None]
+            for i, row in zip(present, _score_by_halves(run, [values[i] for i in present])):
+                rows[i] = row
             yield pd.DataFrame(rows, columns=["positive", "neutral", "negative", "error"])
 
     # Non-deterministic, so the optimizer never copies the call into several expressions: the

@@ -38,7 +38,8 @@ def pick_survivors(rows: DataFrame, keys=POST_KEY, columns=None) -> DataFrame:
     """
     columns = list(columns or rows.columns)
     best = F.max_by(F.struct(*[F.col(c) for c in columns]), survivor_order()).alias("best")
-    return rows.groupBy(*keys).agg(best).select("best.*").select(*columns)
+    # The grouping columns themselves are returned, so that later joins on them need no new shuffle.
+    return rows.groupBy(*keys).agg(best).select(*[F.col(c) if c in keys else F.col("best")[c].alias(c) for c in columns])
 
 
 def dedup_posts_by_id(archive: DataFrame) -> DataFrame:

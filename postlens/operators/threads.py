@@ -40,7 +40,7 @@ def reply_pairs(posts: DataFrame) -> DataFrame:
     )
 
 
-def reply_threads(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reply_threads(posts: DataFrame) -> DataFrame:
     """Thread root, depth and root_is_reply for every collected post id (companies merged).
 
     Pointer jumping: every id keeps a pointer down its reply chain and the distance covered;
@@ -69,8 +69,7 @@ def reply_threads(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
         (F.col("x.nxt").isNull() | F.col("y.nxt2").isNull()).alias("done"),
     )
     state = cut_lineage(state)
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         moving = ~F.col("done") & (F.col("dist") <= total)
         active = state.filter(moving)
         if active.limit(1).count() == 0:
@@ -87,7 +86,6 @@ def reply_threads(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         # Resolved ids (and ids already known to be on a cycle) pass through unchanged.
         state = cut_lineage(state.filter(~moving).unionByName(moved))
-        rounds += 1
     roots = linked.select(F.col("id").alias("ptr"), F.col("parent").isNotNull().alias("root_is_reply"))
     resolved = state.join(roots, "ptr", "left")
     ok = F.col("done")

@@ -30,8 +30,8 @@ def _id_range() -> F.Column:
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace the (company, id range) partitions present in ``df``, one file per partition."""
-    df.repartition("company", "id_range").write.mode("overwrite").option(
+    """Replace the (company, id range) partitions present in ``df``; large ones are split over tasks."""
+    df.hint("rebalance", "company", "id_range").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("company", "id_range").parquet(path)
 

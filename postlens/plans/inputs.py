@@ -8,14 +8,14 @@ from postlens.operators.dedup import dedup_posts_by_id
 from postlens.operators.ingest import ingest_posts
 from postlens.operators.warehouse import warehouse_tuits
 from postlens.schemas import ARCHIVE
-from postlens.session import configure, cut_lineage, spread_small_input
+from postlens.session import configure, cut_lineage
 from postlens.sources.archive import read_archive
 from postlens.sources.tables import read_table
 
 
 def raw_posts(spark: SparkSession, root: str) -> DataFrame:
     """Landed raw posts, spread over all task slots when the table scans as few splits."""
-    return spread_small_input(read_table(spark, root, "raw_posts"))
+    return read_table(spark, root, "raw_posts")
 
 
 # Session setting naming a maintained archive table (as written by ingest_raw_posts).

@@ -15,7 +15,7 @@ from postlens.streaming.sources import landed_stream
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return landed_stream(spark, root, "raw_posts", pattern="raw_posts.parquet")
+    return landed_stream(spark, f"{root}/raw_posts.parquet", "raw_posts")
 
 
 def _wait(queries) -> None:
@@ -54,7 +54,7 @@ def stream_cursor(spark: SparkSession, root: str) -> DataFrame:
 def stream_stall_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stall alerts raised while page logs stream in."""
     out = fresh_path(spark, "stream-stalls")
-    pages = landed_stream(spark, root, "page_log", pattern="page_log.parquet")
+    pages = landed_stream(spark, f"{root}/page_log.parquet", "page_log")
     _wait(stalls.start_stall_alerts(pages, f"{out}/alerts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/alerts").select("crawl_id", "page_no", "carried_id", "run_position")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -86,34 +85,10 @@ def work_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
-    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the checkpoint folder (reliable, survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-# Largest input (by the planner's size estimate) that is worth a round-robin shuffle to use
-# idle task slots; bigger inputs already scan as many splits or cost more to move than to read.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a small scan over all task slots when it has fewer partitions than slots.
-
-    A small table stored as one or two row groups scans as one or two tasks, leaving the other
-    cores idle during per-row text work. Only inputs the planner estimates at under 1 GiB are
-    spread; anything larger is returned unchanged, so this never adds a shuffle to a big scan.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > SPREAD_MAX_BYTES:
-        return df
-    return df.repartition(slots)

@@ -56,10 +56,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+# White space at the edges of a value is part of it.
+WRITE_OPTIONS = {"sep": SEPARATOR, "header": "true", "escape": '"',
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def csv_sink(df: DataFrame, path: str, **options) -> None:
     """Overwrite a folder of '*'-separated CSV part files with headers."""
-    opts = {"sep": SEPARATOR, "header": "true", "escape": '"'}
-    opts.update(options)
+    opts = {**WRITE_OPTIONS, **options}
     df.write.mode("overwrite").options(**opts).csv(path)
 
 
@@ -99,19 +103,6 @@ def read_archive_csv(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.options(**lossless_options(for_read=True)).schema(schema).option("basePath", root).csv(root)
 
 
-def write_single_csv(df: DataFrame, root: str, name: str, staging: str) -> str:
-    """Write one '*'-separated CSV file with header at ``root/<name>_sentiments.csv``.
-
-    Upstream work stays parallel: only the final write runs in one task, as one file requires.
-    The part file is moved from a staging folder this call creates; an existing target file is
-    never replaced.
-    """
-    df.repartition(1).write.mode("overwrite").option("sep", SEPARATOR).option("header", "true").option(
-        "escape", '"'
-    ).csv(staging)
-    return _move_single_part(df.sparkSession, staging, f"{root.rstrip('/')}/{name}_sentiments.csv")
-
-
 def write_csv_per_company(df: DataFrame, root: str, staging: str) -> list[str]:
     """One CSV file per company, named ``<company>_sentiments.csv`` under ``root``.
 
@@ -121,9 +112,7 @@ def write_csv_per_company(df: DataFrame, root: str, staging: str) -> list[str]:
     (
         df.repartition("company")
         .write.mode("overwrite")
-        .option("sep", SEPARATOR)
-        .option("header", "true")
-        .option("escape", '"')
+        .options(**WRITE_OPTIONS)
         .partitionBy("company")
         .csv(staging)
     )
@@ -169,6 +158,8 @@ RECORD_SCHEMA = "path string, record_no int, fields array<string>"
 
 def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Split each file body into records of fields (quotes doubled inside quoted fields)."""
+    # An unclosed quote can make the rest of a file one field; its record is then set aside as broken.
+    pycsv.field_size_limit(2**31 - 1)
     for pdf in batches:
         paths, numbers, fields = [], [], []
         for path, body in zip(pdf["path"], pdf["body"]):

@@ -13,6 +13,8 @@ them all) and go through a stateless file sink.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,16 +57,19 @@ def start_dedup(raw_stream: DataFrame, out: str, checkpoint: str, available_now:
     write = batch_partition_writer(f"{out}/posts")
 
     def emit_new(updated: DataFrame, batch_id: int) -> None:
-        new = updated.filter(F.col("first_batch") == F.col("last_batch")).select("loc.file", "loc.row")
+        # Kept for both actions below, as each one would otherwise run the stateful step again.
+        new = updated.filter(F.col("first_batch") == F.col("last_batch")).select("loc.file", "loc.row").persist()
         files = [r.file for r in new.select("file").distinct().collect()]  # this batch's files only
         spark = updated.sparkSession
-        if not files:
+        if files:
+            # File metadata holds encoded paths; readers take plain ones.
+            stored = spark.read.schema(RAW_POSTS).parquet(*map(unquote, files)).select(
+                *cols, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+            )
+            write(stored.join(new, ["file", "row"], "left_semi").select(*cols), batch_id)
+        else:
             write(spark.createDataFrame([], RAW_POSTS), batch_id)
-            return
-        stored = spark.read.schema(RAW_POSTS).parquet(*files).select(
-            *cols, F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-        )
-        write(stored.join(new, ["file", "row"], "left_semi").select(*cols), batch_id)
+        new.unpersist()
 
     keyed = with_trigger(
         firsts.writeStream.outputMode("update").foreachBatch(emit_new).option("checkpointLocation", f"{checkpoint}/keyed"),

@@ -9,17 +9,22 @@ from postlens.schemas import TABLE_SCHEMAS
 from postlens.session import configure
 
 
+# Files per micro-batch, so that the first run over a long-filled folder proceeds in bounded steps.
+MAX_FILES_PER_BATCH = 1000
+
+
 def landed_stream(
-    spark: SparkSession, folder: str, table: str, pattern: str | None = None, max_files: int | None = None
+    spark: SparkSession, folder: str, table: str, pattern: str | None = None, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files of one table landing in ``folder`` (optionally glob-filtered)."""
+    """Stream the Parquet files of one table landing in ``folder`` (optionally glob-filtered).
+
+    ``folder`` may also name a single file.
+    """
     configure(spark)
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", str(max_files)).parquet(folder)
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
@@ -46,10 +51,3 @@ def batch_partition_writer(path: str, partition_cols=("batch_id",)):
         )
 
     return write
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system the session uses."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
