@@ -34,7 +34,7 @@ PIECE = regex.compile(
 CHUNK = re.compile(rf"[{WHITE}]*+[^{WHITE}]++|[{WHITE}]++")
 
 SHORT_WORD = 64
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 400_000
 UNMERGED = 1 << 60
 
 
