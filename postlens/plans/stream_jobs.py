@@ -14,8 +14,13 @@ from postlens.streaming import counts, dedup, ingest, scoring, stalls
 from postlens.streaming.sources import landed_stream
 
 
+def _landed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Stream a table stored as one file or as a folder of files; only a pattern may name both."""
+    return landed_stream(spark, f"{root}/{table}.parque[t]", table)
+
+
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return landed_stream(spark, f"{root}/raw_posts.parquet", "raw_posts")
+    return _landed(spark, root, "raw_posts")
 
 
 def _wait(queries) -> None:
@@ -54,7 +59,7 @@ def stream_cursor(spark: SparkSession, root: str) -> DataFrame:
 def stream_stall_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stall alerts raised while page logs stream in."""
     out = fresh_path(spark, "stream-stalls")
-    pages = landed_stream(spark, f"{root}/page_log.parquet", "page_log")
+    pages = _landed(spark, root, "page_log")
     _wait(stalls.start_stall_alerts(pages, f"{out}/alerts", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/alerts").select("crawl_id", "page_no", "carried_id", "run_position")
 

@@ -18,7 +18,7 @@ def landed_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one table landing in ``folder`` (optionally glob-filtered).
 
-    ``folder`` may also name a single file.
+    ``folder`` may also be a pattern, which can match a single file.
     """
     configure(spark)
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
