@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ ANCHOR_WORDS = 8
 BYTES_PER_CELL = 12
 MAX_CELLS = 1 << 30
 SKETCH_PARTS = 256
+# Suspected windows are compared in parts of about the windows of this many bytes of text.
+PART_BYTES = 8 << 20
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -46,6 +49,43 @@ def _cells(anchors: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     return anchors & mask, (mix(anchors ^ _SECOND) & mask) + np.uint64(cells)
 
 
+def _pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts pairs, and whether each pair in that order equals the one before."""
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    same = np.zeros(len(order), bool)
+    same[1:] = (first[1:] == first[:-1]) & (second[1:] == second[:-1])
+    return order, same
+
+
+def _dealt(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """The bytes of ``columns`` cut up by part."""
+    order = np.argsort(part, kind="stable")
+    found, begins = np.unique(part[order], return_index=True)
+    for number, a, b in zip(found.tolist(), begins, [*begins[1:], len(order)]):
+        yield number, *(x[order[a:b]].tobytes() for x in columns)
+
+
+def _repeated_starts(table: pa.Table) -> pa.Table:
+    """Compare the windows of one part exactly: (passage_row, starts) of those found twice or more."""
+    first, second, rows, starts = (
+        np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        for name, kind in (("first", "u8"), ("second", "u4"), ("rows", "i8"), ("starts", "i4")))
+    # Places that need no comparison have no hashes, and come in records of their own.
+    asked = np.repeat([x > 0 for x in pc.binary_length(table["first"]).to_pylist()], [x // 4 for x in pc.binary_length(table["starts"]).to_pylist()])
+    order, same = _pairs(first, second)
+    window = np.cumsum(~same) - 1
+    here = starts[asked][order]
+    hit = (np.bincount(window, 1 + (here < 0)) > 1)[window] & (here >= 0) if len(order) else np.zeros(0, bool)
+    rows = np.concatenate([rows[asked][order][hit], rows[~asked]])
+    starts = np.concatenate([here[hit], starts[~asked]])
+    order, same = _pairs(rows, starts)
+    rows, starts = rows[order][~same], starts[order][~same]
+    found, begins = np.unique(rows, return_index=True)
+    return pa.table({"passage_row": pa.array(found, pa.int64()),
+                     "starts": pa.ListArray.from_arrays(pa.array([*begins, len(rows)], pa.int32()), pa.array(starts, pa.int32()))})
+
+
 def repeated_anchor_bits(docs: DataFrame, size: int, cells: int) -> np.ndarray:
     """Count-min sketch of the anchors of all windows, reduced to one bit per cell: counted twice or more.
 
@@ -100,13 +140,15 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     Repeated rows repeat each other's windows. Rows are told apart by a 64-bit hash of id and text.
 
     A sketch of all windows tells which ones may be repeated; it errs only towards more. Those are
-    grouped exactly, by 128-bit hashes.
+    compared exactly, by 96-bit hashes. A slice of texts sends each of its windows once: what it
+    holds twice it already knows to be repeated, so frequent passages do not pile up in one task.
     """
     spark = docs.sparkSession
     key = F.xxhash64(F.col("doc_id").cast("string"), "text")
     rows = docs.select(key.alias("row_key"), F.col("text").cast("string").alias("text"))
     length = rows.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
     cells = min(MAX_CELLS, max(1 << 20, 1 << (length // BYTES_PER_CELL).bit_length()))
+    parts = max(SKETCH_PARTS, length // PART_BYTES)
     repeated_anchors = spark.sparkContext.broadcast(repeated_anchor_bits(rows, size, cells))
 
     def suspects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,15 +162,27 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
                 continue
             at = windows.at[maybe]
             owner = np.searchsorted(windows.words.bounds, at, "right") - 1
-            first, second = window_hashes(windows.hashes, size)[at], window_hashes(mix(windows.hashes ^ _SECOND), size)[at]
+            row = batch.column("row_key").to_numpy()[owner]
+            start = (at - windows.words.bounds[owner]).astype("i4")
+            first = window_hashes(windows.hashes, size)[at]
+            second = (window_hashes(mix(windows.hashes ^ _SECOND), size)[at] >> np.uint64(32)).astype("u4")
+            order, same = _pairs(first, second)
+            settled = np.zeros(len(at), bool)
+            settled[order[same]] = settled[order[np.flatnonzero(same) - 1]] = True
+            # One of each kind is sent; without a place when it only tells others.
+            sent = order[~same]
+            records = list(_dealt(first[sent] % np.uint64(parts), first[sent], second[sent], row[sent], np.where(settled, np.int32(-1), start)[sent]))
+            row, start = row[settled], start[settled]
+            order, same = _pairs(row, start)
+            row, start = row[order][~same], start[order][~same]
+            records += [(part, b"", b"", *places) for part, *places in _dealt(mix(row.view(np.uint64)) % np.uint64(parts), row, start)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row_key").take(pa.array(owner)), pa.array((at - windows.words.bounds[owner]).astype(np.int32)),
-                 pa.array(first.view(np.int64)), pa.array(second.view(np.int64))], names=["row_key", "start", "hash", "hash2"])
+                [pa.array(x, t) for x, t in zip(zip(*records), (pa.int32(), *[pa.binary()] * 4))],
+                names=["part", "first", "second", "rows", "starts"])
 
-    found = rows.mapInArrow(suspects, "row_key long, start int, hash long, hash2 long")
-    repeated = found.groupBy("hash", "hash2").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    starts = (found.join(repeated, ["hash", "hash2"]).groupBy(F.col("row_key").alias("passage_row"))
-              .agg(F.collect_set("start").alias("passage_starts")))
+    found = rows.mapInArrow(suspects, "part int, first binary, second binary, rows binary, starts binary")
+    starts = (found.groupBy("part").applyInArrow(_repeated_starts, "passage_row long, starts array<int>")
+              .groupBy("passage_row").agg(F.flatten(F.collect_list("starts")).alias("passage_starts")))
     names = [x for x in docs.columns if x not in ("passage_words", "passage_words_removed")]
     joined = (docs.select(*names, key.alias("passage_row_key"))
               .join(starts.hint("shuffle_hash"), F.col("passage_row_key") == F.col("passage_row"), "left")
