@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -33,10 +34,12 @@ class PrefixCounter:
         vocabulary = self.codec.vocabulary
         special = set(vocabulary.special.values())
         self.token = {b: i for i, b in enumerate(vocabulary.bytes_of) if b and i not in special}
-        # The longest token that ends with each byte bounds the search for a prefix's last token.
-        self.longest = [0] * 256
+        # Lengths of the tokens that may end a text, by its last three bytes or, if no token ends so, fewer.
+        by_end = defaultdict(set)
         for token in self.token:
-            self.longest[token[-1]] = max(self.longest[token[-1]], len(token))
+            by_end[token[-3:]].add(len(token))
+        self.lengths = {end: sorted(own.union(*(by_end.get(end[i:], ()) for i in range(1, len(end)))), reverse=True)
+                        for end, own in by_end.items()}
         self.may_follow: dict[int, bool] = {}
         # The piece counted last: its bytes, and count and last token of each of its prefixes.
         self.latest: tuple[bytes, list[int], list[int]] = b"", [0], [-1]
@@ -58,7 +61,7 @@ class PrefixCounter:
 
     def _piece_counts(self, piece: str) -> bytes:
         """Tokens of the first 1, 2, ... characters of a piece that the split pattern keeps whole."""
-        data, token, longest, follows = piece.encode(), self.token.get, self.longest, self._follows
+        data, token, lengths, follows = piece.encode(), self.token.get, self.lengths, self._follows
         before, counts, last = self.latest
         shared = 0
         for a, b in zip(before, data):
@@ -68,7 +71,11 @@ class PrefixCounter:
         # What the piece before this one began with needs no new work.
         del counts[shared + 1:], last[shared + 1:]
         for end in range(shared + 1, len(data) + 1):
-            for start in range(max(0, end - longest[data[end - 1]]), end):
+            tail = data[max(0, end - 3):end]
+            for length in lengths.get(tail) or lengths.get(tail[-2:]) or lengths[tail[-1:]]:
+                start = end - length
+                if start < 0:
+                    continue
                 found = token(data[start:end])
                 if found is not None and follows(last[start], found):
                     counts.append(counts[start] + 1)
@@ -80,12 +87,13 @@ class PrefixCounter:
         # A character ends where the next byte does not continue it.
         return array("I", [counts[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]).tobytes()
 
-    def prepare(self, texts: list[str | None]) -> None:
-        """Count the new pieces of many texts in sorted order, so that neighbours share beginnings."""
-        chunks = set().union(*(CHUNK.findall(x) for x in texts if x))
-        new = [x for x in chunks if len(x) <= SHORT_WORD and x not in self.chunks and x not in self.chunks.older]
+    def prepare(self, texts: list[str | None]) -> list[list[str]]:
+        """Cut texts into chunks, and count new pieces in sorted order, so that neighbours share beginnings."""
+        cut = [CHUNK.findall(x or "") for x in texts]
+        new = [x for x in set().union(*cut) if len(x) <= SHORT_WORD and x not in self.chunks and x not in self.chunks.older]
         for piece in sorted({piece for x in new for piece in PIECE.findall(x)}):
             self.pieces[piece]
+        return cut
 
     def _chunk_counts(self, chunk: str) -> bytes:
         pieces = PIECE.findall(chunk)
@@ -128,6 +136,25 @@ class PrefixCounter:
         totals = np.cumsum(inside[ends - 1])
         return inside + np.repeat(totals - inside[ends - 1], np.diff(ends, prepend=0))
 
+    def fit(self, text: str | None, chunks: list[str], budget: int) -> tuple[int, int]:
+        """Tokens of ``text``, cut into ``chunks``, and characters of its longest prefix within ``budget``."""
+        if not chunks:
+            return 0, 0
+        if self.codec.special.search(text):
+            counts = self.counts(text)
+            fitting = np.flatnonzero(counts <= budget)
+            return int(counts[-1]), int(fitting[-1]) + 1 if len(fitting) else 0
+        parts = list(map(self.chunks.__getitem__, chunks))
+        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 4)
+        totals = np.cumsum(np.frombuffer(b"".join(parts), np.int32)[ends - 1], dtype=np.int64)
+        # Only the chunk that crosses the budget needs a look at its prefixes.
+        at = int(np.searchsorted(totals, budget, "right"))
+        fits, done = (int(ends[at - 1]), int(totals[at - 1])) if at else (0, 0)
+        if at < len(parts):
+            inside = np.flatnonzero(np.frombuffer(parts[at], np.int32) <= budget - done)
+            fits += int(inside[-1]) + 1 if len(inside) else 0
+        return int(totals[-1]), fits
+
 
 @lru_cache(maxsize=2)
 def prefix_counter(path: str) -> PrefixCounter:
@@ -166,13 +193,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, budget: int) -> DataFram
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = prefix_counter(vocabulary_path)
         for batch in text_slices(batches):
-            rows, texts = [], batch.column("text").to_pylist()
-            counter.prepare(texts)
-            for text in texts:
-                counts = counter.counts(text)
-                fitting = np.flatnonzero(counts <= budget)
-                rows.append((len((text or "").encode()), int(counts[-1]) if len(counts) else 0,
-                             int(fitting[-1]) + 1 if len(fitting) else 0))
+            texts = batch.column("text").to_pylist()
+            rows = [(len((text or "").encode()), *counter.fit(text, chunks, budget)) for text, chunks in zip(texts, counter.prepare(texts))]
             sizes, tokens, fits = (pa.array(x, pa.int64()) for x in zip(*rows))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, tokens, fits],
                                              names=["doc_id", "n_bytes", "n_tokens", "fitting_chars"])
