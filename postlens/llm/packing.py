@@ -17,6 +17,14 @@ from postlens.llm.bpe import SHORT_WORD, Remembered, pack
 from postlens.session import cut_lineage
 
 
+def _plain(word: str) -> tuple[str, str]:
+    """A word as the tokenizer sees it, and the full stop or comma after it."""
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+    if not stem.isalpha():
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, mark
+
+
 class WordIds:
     """Ids of a tokenizer that drops white space and never joins text across it.
 
@@ -31,6 +39,7 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words = Remembered(lambda word: self._encode([word])[0])
+        self.marks = dict(zip(("", ".", ","), self._encode(["", ".", ","])))
 
     def _encode(self, words: list[str]) -> list[bytes]:
         return [pack(x.ids) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -38,9 +47,14 @@ class WordIds:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Packed ids of each text."""
         cut = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        new = [x for x in set().union(*cut) if len(x) <= SHORT_WORD and x not in self.words and x not in self.words.older]
-        for word, ids in zip(new, self._encode(new)):
-            self.words.keep(word, ids)
+        known = self.words
+        new = [x for x in set().union(*cut) if len(x) <= SHORT_WORD and x not in known and x not in known.older]
+        # Upper case and a full stop or comma after a word do not change its ids, so each word is encoded once.
+        parts = [(x, *_plain(x)) for x in new]
+        plain = list({word for _, word, _ in parts})
+        ids = dict(zip(plain, self._encode(plain)))
+        for x, word, mark in parts:
+            known.keep(x, ids[word] + self.marks[mark])
         for words in cut:
             yield b"".join(map(self.words.__getitem__, words))
 
