@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 HASH_BLOCK = 1 << 20
+# Finished sketches reach Spark's driver in this many steps, each of which is a job.
+DRIVER_READS = 8
 
 # Words are separated by these bytes, which never occur inside a multi-byte UTF-8 character.
 SPACE = np.zeros(256, bool)

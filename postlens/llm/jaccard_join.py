@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import FOLDED_BYTE_VALUES, Words, text_slices, window_hashes
+from postlens.llm.batches import DRIVER_READS, FOLDED_BYTE_VALUES, Words, text_slices, window_hashes
 from postlens.llm.components import component_labels
 from postlens.session import cut_lineage
 
@@ -134,7 +134,7 @@ def _key_bits(keys: DataFrame, bits: int) -> np.ndarray:
     places = keys.select(F.pmod("row_key", F.lit(bits)).alias("place"))
     placed = places.repartition(F.floor(F.col("place") / part_bits)).mapInArrow(mark, "part long, bits binary")
     out = np.zeros(bits // 8, np.uint8)
-    for row in placed.toLocalIterator():
+    for row in placed.repartition(DRIVER_READS).toLocalIterator():
         out[row.part * part_bits // 8:(row.part + 1) * part_bits // 8] = np.frombuffer(row.bits, np.uint8)
     return out
 

@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.batches import Words, covered, mix, text_slices, window_hashes, windows_inside
+from postlens.llm.batches import DRIVER_READS, Words, covered, mix, text_slices, window_hashes, windows_inside
 
 # A window stands or falls with the smallest hash among its runs of this many words.
 ANCHOR_WORDS = 8
@@ -125,7 +125,7 @@ def repeated_anchor_bits(docs: DataFrame, size: int, cells: int) -> np.ndarray:
     sketches = docs.select("text").mapInArrow(count, "part int, places binary, many binary")
     merged = sketches.repartition("part").mapInArrow(merge, "part int, bits binary")
     bits = np.zeros(2 * cells // 8, np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.repartition(DRIVER_READS).toLocalIterator():
         bits[row.part * part_cells // 8:(row.part + 1) * part_cells // 8] = np.frombuffer(row.bits, np.uint8)
     return bits
 
