@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -21,6 +22,12 @@ BLOCK_CHARS = 2000
 LEVEL = 12
 # A prediction is doubtful when the best language saves less than this share over the second best.
 MIN_MARGIN = 0.01
+# On dictionaries of equal size, a language must save this share and these bytes over the leading
+# one: small dictionaries differ by chance, most of all on short texts.
+MIN_EQUAL_MARGIN = 0.015
+MIN_EQUAL_BYTES = 5
+# Cut dictionaries that a task keeps ready.
+CUT_DICTIONARIES = 64
 
 UNKNOWN = "und"
 
@@ -28,50 +35,65 @@ UNKNOWN = "und"
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """One raw-content dictionary per language from (text, lang) rows.
 
-    Languages are compared on equal terms: each gives up to ``SAMPLE_DOCUMENTS`` texts, chosen by a
-    hash of the text, and all dictionaries are cut to the size of the smallest, at most
-    ``DICTIONARY_BYTES``. Rows without text, letters or language teach nothing.
+    Each language gives the beginnings of up to ``SAMPLE_DOCUMENTS`` texts, chosen by their hash,
+    and keeps at most ``DICTIONARY_BYTES`` of them. Equal beginnings count once. Rows without text,
+    letters or language teach nothing.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text"))
+    rows = rows.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).withColumn("draw", F.xxhash64("text"))
     # Ranking moves hashes only; there is one limit per language.
     pick = Window.partitionBy("lang").orderBy("draw")
-    limits = (rows.select("lang", "draw").withColumn("place", F.row_number().over(pick)).where(F.col("place") <= SAMPLE_DOCUMENTS)
-              .groupBy("lang").agg(F.max("draw").alias("last_draw")))
+    limits = (rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(pick))
+              .where(F.col("place") <= SAMPLE_DOCUMENTS).groupBy("lang").agg(F.max("draw").alias("last_draw")))
     chosen = (rows.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("last_draw"))
-              .select("lang", "draw", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().orderBy("lang", "draw"))
+              .select("lang", "draw", "text").distinct().orderBy("lang", "draw"))
     texts: dict[str, list[bytes]] = defaultdict(list)
     for row in chosen.toLocalIterator():
         texts[row.lang].append(row.text.lower().encode())
-    samples = {lang: b"\n".join(x) for lang, x in texts.items()}
-    size = min([DICTIONARY_BYTES, *map(len, samples.values())])
-    return {lang: x[-size:] for lang, x in sorted(samples.items())}
+    return {lang: b"\n".join(x)[-DICTIONARY_BYTES:] for lang, x in sorted(texts.items())}
+
+
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    content.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(dict_data=content, write_content_size=False, write_dict_id=False)
+
+
+def _size(compressor: zstandard.ZstdCompressor, blocks: list[bytes]) -> int:
+    return sum(len(compressor.compress(block)) for block in blocks)
 
 
 class Compressors:
-    """Measures how small each language's dictionary makes a text."""
+    """Measures how small each language's dictionary makes a text.
+
+    A language with little sample text has a smaller dictionary, which saves less. It also wins when
+    it clearly beats the leading language with that one's dictionary cut to the same size.
+    """
 
     def __init__(self, dictionaries: dict[str, bytes]):
-        self.languages = sorted(dictionaries)
-        self.compressors = []
-        for lang in self.languages:
-            content = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=LEVEL)
-            self.compressors.append(zstandard.ZstdCompressor(
-                dict_data=content, write_content_size=False, write_dict_id=False))
+        self.dictionaries = dict(sorted(dictionaries.items()))
+        self.compressors = {lang: _compressor(x) for lang, x in self.dictionaries.items()}
+        self.cut = lru_cache(CUT_DICTIONARIES)(lambda lang, size: _compressor(self.dictionaries[lang][-size:]))
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, score, accepted). The whole text counts, in blocks that do not learn from each other."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
+        if not text or not self.compressors or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         text = text.lower()
         blocks = [text[i:i + BLOCK_CHARS].encode() for i in range(0, len(text), BLOCK_CHARS)]
-        sizes = sorted((sum(len(x.compress(block)) for block in blocks), lang)
-                       for x, lang in zip(self.compressors, self.languages))
-        best, second = sizes[0][0], sizes[1][0] if len(sizes) > 1 else 2 * sizes[0][0]
-        margin = 1 - best / second
-        return sizes[0][1], min(1.0, 0.5 + margin * 5), margin >= MIN_MARGIN
+        sizes = sorted((_size(x, blocks), lang) for lang, x in self.compressors.items())
+        best, leader = sizes[0]
+        winner, margin = leader, 1 - best / (sizes[1][0] if len(sizes) > 1 else 2 * best)
+        least = 0.0
+        for size, lang in sizes[1:]:
+            learned = len(self.dictionaries[lang])
+            if learned < len(self.dictionaries[leader]):
+                equal = _size(self.cut(leader, learned), blocks)
+                saved = 1 - size / equal
+                if equal - size >= MIN_EQUAL_BYTES and saved >= MIN_EQUAL_MARGIN and saved > least:
+                    winner, margin, least = lang, saved, saved
+        return winner, min(1.0, 0.5 + margin * 5), margin >= MIN_MARGIN
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:

@@ -150,6 +150,23 @@ def test_languages_are_told_apart(spark):
     assert {x.lang_pred for x in language_id.identify_languages(odd, dictionaries).collect()} == {"und"}
 
 
+def test_languages_with_little_text_or_many_copies_leave_the_others_whole(spark):
+    # Made-up languages: "cc" has one short text, "bb" texts with more copies than are sampled.
+    draw = random.Random(4)
+    words = {lang: ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(300)]
+             for lang, letters in (("aa", "aeiklmnst"), ("bb", "aeghorstu"))}
+    text = {lang: [" ".join(draw.choices(x, k=60)) for _ in range(120)] for lang, x in words.items()}
+    rows = [(x, lang) for lang, own in text.items() for x in own[:80]] + [("kurz und gut, so so", "cc")]
+    dictionaries = language_id.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    copied = language_id.learn_dictionaries(spark.createDataFrame(rows + [(x, "bb") for x in text["bb"][:20] for _ in range(250)], "text string, lang string"))
+    assert copied == dictionaries and len(dictionaries["aa"]) == len(dictionaries["bb"]) == language_id.DICTIONARY_BYTES
+    compressors = language_id.Compressors(dictionaries)
+    assert all(compressors.predict(x)[0] == lang for lang, own in text.items() for x in own[80:])
+    # A language with a tenth of the text still wins its own texts.
+    compressors = language_id.Compressors(dictionaries | {"bb": dictionaries["bb"][-1600:]})
+    assert sum(compressors.predict(x)[0] == lang for lang, own in text.items() for x in own[80:]) >= 76
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 8)).round(1)
