@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from postlens.llm import bpe, host_quality, jaccard_join, language_id, main_text, nearest_vectors, packing, private_data, repeated_passages, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -193,6 +194,21 @@ def test_main_text_of_pages(spark):
     assert got[2].text == got[3].text == ""
 
 
+def test_pipeline_tells_rows_with_equal_or_missing_ids_apart(spark):
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(500)]
+    good = [" ".join(draw.sample(words, 60)) for _ in range(4)]
+    rows = [(1, good[0], "h"), (1, good[0], "h"), (2, good[0], "h"), (3, good[1], "h"), (3, "short", "h"),
+            (None, good[2], "h"), (None, good[3], "h"), (None, "brief", "h"), (9, good[3], "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, "")
+    assert Counter(map(tuple, kept.collect())) == Counter(x for x in rows if len(x[1]) > 5)
+    single = corpus_pipeline.drop_near_duplicates(spark, kept, "")
+    want = Counter([rows[0], rows[3], rows[5], rows[8]])
+    assert Counter(map(tuple, single.collect())) == want
+    assert Counter(map(tuple, corpus_pipeline.cut_repeated_passages(spark, single, "").collect())) == want
+
+
 def test_empty_tables(spark):
     path, _ = tokenizer("word_bpe_49k.json")
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
