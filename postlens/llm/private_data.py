@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -32,20 +33,24 @@ _INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff"
 
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
                "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = "|".join(DIGIT_WORDS)
-_AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
-_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
-# What is rewritten before detection. Plain "at" and "dot" only count together, as in an address.
-_REWRITES = re.compile(
-    rf"(?P<at>{_AT})|(?P<dot>{_DOT})"
-    r"|(?P<address>(?<![\w.%+-])[\w.%+-]+\s+at\s+[\w-]+(?:\s+dot\s+[\w-]+)+(?!\w))"
-    rf"|(?P<digits>(?<!\w)(?:plus\s+)?(?:(?:{_DIGIT}|[0-9]+)[\s,-]+){{6,}}(?:{_DIGIT}|[0-9]+)(?!\w))"
-    rf"|(?P<invisible>[{_INVISIBLE}]+)", re.IGNORECASE)
-_MAY_BE_DISGUISED = re.compile(
-    rf"[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s|[{_INVISIBLE}]|[！-～]|[{''.join(LOOKALIKES)}]"
-    rf"|(?:{_DIGIT})[\s,-]+(?:{_DIGIT})[\s,-]+(?:{_DIGIT})", re.IGNORECASE)
-_ADDRESS_WORDS = re.compile(r"\s+(at|dot)\s+", re.IGNORECASE)
-_DIGIT_TOKENS = re.compile(rf"(plus\s+)|({_DIGIT})|([0-9])|[\s,-]+", re.IGNORECASE)
+_AT = r"(?<!\s)\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*+"
+_DOT = r"(?<!\s)\s*+[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*+"
+_DOT_WORD = r"(?<=\w)\s++dot\s++(?=\w)"
+# Letters around a spelled digit make it part of another word.
+_DIGIT = rf"(?<![^\W\d])(?ai:{'|'.join(DIGIT_WORDS)})(?![^\W\d]|@)"
+# What is rewritten before detection, each by itself. A plain "at" is one of an address only when the
+# name after it has a disguised dot: "available at example.com" is no address.
+_MARKS = re.compile(
+    rf"(?P<at>{_AT}|(?<=[\w.%+-])\s++at\s++(?=[\w-]++(?:\.[\w-]++)*+(?:{_DOT}|{_DOT_WORD})[\w-]))"
+    rf"|(?P<dot>{_DOT}|{_DOT_WORD})|(?P<invisible>[{_INVISIBLE}]+)", re.IGNORECASE)
+# Texts without any of these have no marks to rewrite, unless they hold a dot as a word or invisible characters.
+_BRACKETED = re.compile(r"[\[({<]\s*+(?:at|dot|@|\.)\s*+[\])}>]", re.IGNORECASE)
+_UNUSUAL = re.compile(rf"[！-～{''.join(LOOKALIKES)}]")
+_NUMBERS = re.compile(rf"(?:(?<!\w)(?ai:plus)\s++)?(?:{_DIGIT}|[0-9]++)(?:[\s,-]*+(?:{_DIGIT}|[0-9]++))*+")
+_NUMBER_PARTS = re.compile(rf"(?P<plus>(?ai:plus)\s++)|(?P<digit>{_DIGIT})|(?P<gap>[\s,-]++)|[0-9]++")
+# A spelled digit counts only beside another digit.
+_BETWEEN = " \t\r\n,.()-"
+_DIGIT_AFTER = re.compile(rf"[\s,.()-]*+(?:[0-9]|{'|'.join(DIGIT_WORDS)})")
 
 Span = tuple[str, int, int]
 
@@ -86,68 +91,91 @@ def find_plain(text: str) -> list[Span]:
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def undisguise(text: str) -> tuple[str, list[int]]:
-    """Normalised text and, for each of its characters and its end, the position in ``text``."""
-    text = text.translate(_SAME_LENGTH)
-    out: list[str] = []
-    at: list[int] = []
-
-    def copy(start: int, end: int) -> None:
-        out.append(text[start:end])
-        at.extend(range(start, end))
-
-    def write(character: str, start: int) -> None:
-        out.append(character)
-        at.append(start)
-
-    done = 0
-    for match in _REWRITES.finditer(text):
-        copy(done, match.start())
-        start, done = match.span()
-        if match["at"]:
-            write("@", start)
-        elif match["dot"]:
-            write(".", start)
-        elif match["address"]:
-            inner = start
-            for word in _ADDRESS_WORDS.finditer(text, start, done):
-                copy(inner, word.start())
-                write("@" if word[1].lower() == "at" else ".", word.start())
-                inner = word.end()
-            copy(inner, done)
-        elif match["digits"]:
-            for token in _DIGIT_TOKENS.finditer(text, start, done):
-                if token[1]:
-                    write("+", token.start())
-                elif token[2]:
-                    write(DIGIT_WORDS[token[2].lower()], token.start())
-                elif token[3]:
-                    write(token[3], token.start())
-    copy(done, len(text))
-    return "".join(out), [*at, len(text)]
+class Rewritten:
+    """A text after edits (start, end, new character or none), with the way back to places before them."""
+
+    def __init__(self, text: str, edits: Iterable[tuple[int, int, str]]):
+        parts: list[str] = []
+        # Of each piece: its place here, its begin before, and its end before if it is a new character.
+        self.at, self.starts, self.ends = [0], [0], [0]
+        done = at = 0
+        for start, end, new in edits:
+            parts += [text[done:start], new]
+            at += start - done
+            if new:
+                self._add(at, start, end)
+                at += 1
+            self._add(at, end, 0)
+            done = end
+        self.text = "".join([*parts, text[done:]])
+
+    def _add(self, at: int, start: int, end: int) -> None:
+        self.at.append(at)
+        self.starts.append(start)
+        self.ends.append(end)
+
+    def source(self, start: int, end: int) -> tuple[int, int]:
+        """The span before the edits."""
+        first, last = bisect_right(self.at, start) - 1, bisect_right(self.at, end - 1) - 1
+        return self.starts[first] + start - self.at[first], self.ends[last] or self.starts[last] + end - self.at[last]
+
+
+def _marks(text: str, lower: str) -> Iterator[tuple[int, int, str]]:
+    """Edits that write "at" and "dot" as characters and drop invisible ones."""
+    if "dot" in lower or _BRACKETED.search(text) or not text.isascii() and any(x in text for x in _INVISIBLE):
+        for match in _MARKS.finditer(text):
+            yield *match.span(), "@" if match["at"] else "." if match["dot"] else ""
+
+
+def _has_spelled_numbers(lower: str) -> bool:
+    for word in ("plus", *DIGIT_WORDS):
+        at = lower.find(word)
+        while at >= 0:
+            before = at - 1
+            while before >= 0 and (lower[before] in _BETWEEN or lower[before].isspace()):
+                before -= 1
+            if before >= 0 and "0" <= lower[before] <= "9" or _DIGIT_AFTER.match(lower, at + len(word)):
+                return True
+            at = lower.find(word, at + 1)
+    return False
+
+
+def _numbers(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits that write spelled digits as such; those in a row are joined, other gaps beside them become one space."""
+    if not _has_spelled_numbers(text.lower()):
+        return
+    for match in _NUMBERS.finditer(text):
+        parts = list(_NUMBER_PARTS.finditer(text, *match.span()))
+        if not any(x["digit"] or x["plus"] for x in parts):
+            continue
+        for i, part in enumerate(parts):
+            if part["digit"]:
+                yield *part.span(), DIGIT_WORDS[part["digit"].lower()]
+            elif part["plus"]:
+                yield *part.span(), "+"
+            elif part["gap"]:
+                yield *part.span(), "" if parts[i - 1]["digit"] and parts[i + 1]["digit"] else " "
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
-    """All spans as (kind, start, end, disguised), positions in code points of ``text``."""
+    """All spans as (kind, start, end, disguised), positions in code points of ``text``.
+
+    A disguised span is listed when it reaches beyond the plain ones of its kind, which stay.
+    """
     text = text or ""
     plain = find_plain(text)
     spans = [(*x, False) for x in plain]
-    if _MAY_BE_DISGUISED.search(text):
-        normal, at = undisguise(text)
-        for kind, start, end in find_plain(normal):
-            start, end = at[start], _end_in_source(text, at, end)
-            if not any(k == kind and a < end and start < b for k, a, b in plain):
+    usual = text if text.isascii() or not _UNUSUAL.search(text) else text.translate(_SAME_LENGTH)
+    marks = Rewritten(usual, _marks(usual, usual.lower()))
+    digits = Rewritten(marks.text, _numbers(marks.text))
+    if digits.text != text:
+        for kind, start, end in find_plain(digits.text):
+            start, end = marks.source(*digits.source(start, end))
+            if not any(k == kind and a <= start and end <= b for k, a, b in plain):
                 spans.append((kind, start, end, True))
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def _end_in_source(text: str, at: list[int], end: int) -> int:
-    """Where the last character before ``end`` ends in the source: after its whole word if spelled out."""
-    last = at[end - 1]
-    word = re.compile(_DIGIT, re.IGNORECASE).match(text, last)
-    return word.end() if word and at[end] >= word.end() else last + 1
-
-
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())]))
 

@@ -139,6 +139,21 @@ def test_private_data_with_disguises():
     assert private_data.redact("x a@b.cd y") == "x [email] y" and private_data.redact(None) is None
 
 
+@pytest.mark.parametrize("kind, hidden", [
+    # Made-up addresses and numbers.
+    ("email", "bob@example dot com"), ("email", "bob [at] example dot com"), ("email", "bob at example [dot] com"),
+    ("email", "jоhn.smith@example.com"), ("phone", "+44 7700 900 one two three"), ("phone", "+1 nine 8 eight 5 five 5 two 4 eight 5"),
+    ("phone", "plus 44, 7700, nine zero zero, one two three"), ("ip", "one nine two dot 168 dot 0 dot one")])
+def test_each_disguise_counts_by_itself(kind, hidden):
+    text = f"Write: {hidden}; thanks"
+    assert (kind, 7, 7 + len(hidden), True) in private_data.find_spans(text)
+    assert private_data.redact(text) == f"Write: [{kind}]; thanks"
+
+
+def test_plain_words_are_no_disguise():
+    assert private_data.find_spans("One of two is available at example.com, the dot product at 5 or one more.") == []
+
+
 def test_languages_are_told_apart(spark):
     draw = random.Random(2)
     words = {"aa": "the of and thing with water house", "bb": "der und nicht wasser haus mit ein"}
