@@ -13,6 +13,8 @@ BLOCKS = frozenset(
     "html body main article section div header footer nav aside form fieldset p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
     "table thead tbody tfoot tr td th caption blockquote pre figure figcaption details summary address hr dialog menu".split())
 HIDDEN = frozenset("head title script style noscript template svg math iframe object select option textarea button input".split())
+# What can stand in a head; anything else ends one that is still open.
+IN_HEAD = frozenset("title base link meta script style noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An opening element closes an open one of these kinds, when no other container lies between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -66,6 +68,8 @@ class Page(HTMLParser):
         self._sum_up()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head(tag == "body")
         if tag in VOID:
             if tag == "hr":
                 self._end_run()
@@ -99,12 +103,23 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.hidden:
             return
         self.pending.append(data)
         if self.links:
             self.nodes[self.open[-1][1]].link_chars += len(data)
 
+    def _end_head(self, with_contents: bool = False) -> None:
+        """Close a head that has no end tag; one with an open element inside only ``with_contents``."""
+        if self.open[-1][0] == "head":
+            self._close_from(len(self.open) - 1)
+        elif with_contents and self.hidden:
+            at = next((i for i, (tag, _) in enumerate(self.open) if tag == "head"), None)
+            if at is not None:
+                self._close_from(at)
+
     def _close_open(self, tags: set[str]) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] in tags:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from postlens.llm import bpe, host_quality, jaccard_join, language_id, main_text, nearest_vectors, packing, private_data, repeated_passages, token_counts
+from postlens.llm import bpe, host_quality, jaccard_join, language_id, main_text, nearest_vectors, packing, page_nodes, private_data, repeated_passages, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t ", "a", "!?", "<|endoftext|> x'll  y\n\n z", "é" * 300, "word " * 3000, "日本語 text\x1cend"]
@@ -209,6 +209,13 @@ def test_main_text_of_pages(spark):
     assert got[2].text == got[3].text == ""
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><body><p>Shown</p>", "<head><title>t</title><p>Shown", "<head><title>t</title>Shown",
+    "<head><noscript><img src=x></noscript><style>p {}</style></head><body>Shown"])
+def test_pages_may_leave_out_the_end_of_the_head(html):
+    assert [text for _, text in page_nodes.Page(html).runs] == ["Shown"]
+
+
 def test_pipeline_tells_rows_with_equal_or_missing_ids_apart(spark):
     draw = random.Random(8)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(500)]
