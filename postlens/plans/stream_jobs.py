@@ -61,7 +61,7 @@ def stream_stall_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_path(spark, "stream-stalls")
     pages = _landed(spark, root, "page_log")
     _wait(stalls.start_stall_alerts(pages, f"{out}/alerts", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/alerts").select("crawl_id", "page_no", "carried_id", "run_position")
+    return stalls.read_alerts(spark, f"{out}/alerts", f"{out}/_checkpoint")
 
 
 def stream_score_posts(spark: SparkSession, root: str, scorer=None) -> DataFrame:

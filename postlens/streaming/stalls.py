@@ -3,7 +3,8 @@
 Log rows may arrive twice or out of page order. Each crawl keeps, in the state store, the next
 page number it expects, the carried last id, the position in the current run and the pages that
 arrived early. Pages are consumed strictly in page order, so an alert is emitted only once the
-pages before it are known, and then exactly once.
+pages before it are known, and then exactly once. Pages behind one that never came keep waiting;
+``read_alerts`` adds what they raise when the input so far is taken as complete.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -22,9 +24,11 @@ ALERT_SCHEMA = "crawl_id long, page_no int, carried_id long, run_position int"
 STATE_SCHEMA = "next_page int, carried long, run_position int, pending_pages array<int>, pending_ids array<long>"
 
 
-def advance(state: tuple, pages: list[tuple[int, int | None]], repeats: int = STALL_REPEATS):
+def advance(state: tuple, pages: list[tuple[int, int | None]], repeats: int = STALL_REPEATS,
+            complete: bool = False):
     """Consume newly arrived pages; return the new state and the firing (page, id, position).
 
+    With ``complete``, no more pages will come, so missing ones are skipped.
     ``state`` is (next_page, carried, run_position, {page: last_kept_id}) for pages not yet
     consumed. Pages below next_page, or already pending, are copies and are ignored.
     """
@@ -34,7 +38,9 @@ def advance(state: tuple, pages: list[tuple[int, int | None]], repeats: int = ST
         if page >= next_page and page not in pending:
             pending[page] = last_id
     fired = []
-    while next_page in pending:
+    while next_page in pending or complete and pending:
+        if next_page not in pending:
+            next_page = min(pending)
         last_id = pending.pop(next_page)
         new_carried = last_id if last_id is not None else carried
         if new_carried is not None and new_carried == carried and run_position > 0:
@@ -64,20 +70,47 @@ def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
     keys = sorted(pending)
     state.update((nxt, carried, pos, keys, [pending[k] for k in keys]))
     if fired:
-        yield pd.DataFrame(
-            {
-                "crawl_id": [crawl_id] * len(fired),
-                "page_no": [f[0] for f in fired],
-                "carried_id": [f[1] for f in fired],
-                "run_position": [f[2] for f in fired],
-            }
-        )
+        yield _alerts(crawl_id, fired)
+
+
+def _alerts(crawl_id: int, fired: list[tuple[int, int, int]]) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "crawl_id": [crawl_id] * len(fired),
+            "page_no": [f[0] for f in fired],
+            "carried_id": [f[1] for f in fired],
+            "run_position": [f[2] for f in fired],
+        }
+    )
+
+
+def _waiting_alerts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for crawl_id, nxt, carried, pos, pages, ids in pdf.itertuples(index=False):
+            pending = {int(page): None if pd.isna(i) else int(i) for page, i in zip(pages, ids)}
+            _, fired = advance((int(nxt), None if pd.isna(carried) else int(carried), int(pos), pending), [], complete=True)
+            if fired:
+                yield _alerts(int(crawl_id), fired)
 
 
 def start_stall_alerts(page_stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append stall alerts to a Parquet sink; state per crawl_id lives in the checkpoint."""
-    alerts = page_stream.select("crawl_id", "page_no", "last_kept_id").groupBy("crawl_id").applyInPandasWithState(
+    # Ids go as text: a missing one would turn the others into rounded numbers.
+    alerts = page_stream.select("crawl_id", "page_no", F.col("last_kept_id").cast("string").alias("last_kept_id")).groupBy("crawl_id").applyInPandasWithState(
         _update, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start(out)
+
+
+def read_alerts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """All alerts of the pages that came so far: those written, and those of pages that wait behind a missing one.
+
+    The stream's state stays as it is, so a page that comes late after all is still put in its place.
+    """
+    state = F.col("value.groupState")
+    waiting = spark.read.format("statestore").load(checkpoint).where(F.size(state.pending_pages) > 0)
+    rows = waiting.select(
+        F.col("key.crawl_id").alias("crawl_id"), state.next_page.alias("next_page"), state.carried.cast("string").alias("carried"),
+        state.run_position.alias("run_position"), state.pending_pages.alias("pages"), state.pending_ids.cast("array<string>").alias("ids"))
+    return spark.read.schema(ALERT_SCHEMA).parquet(out).unionByName(rows.mapInPandas(_waiting_alerts, ALERT_SCHEMA))

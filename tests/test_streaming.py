@@ -74,6 +74,19 @@ def test_stall_alerts_with_late_and_repeated_pages(spark, tmp_path):
     assert (4, 4) in got and (7, 7) in got
 
 
+def test_stall_alerts_behind_pages_that_never_come(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    big = (1 << 60) + 1
+    pages = [(c, p, None, 0, "q", 1, None if p == 9 else big) for c, missing in ((1, {3}), (2, {1, 2, 8}), (3, set()))
+             for p in range(1, 16) if p not in missing]
+    land(spark.createDataFrame(pages, PAGE_LOG), landing, "a")
+    stalls.start_stall_alerts(landed_stream(spark, landing + "/*", "page_log"), f"{out}/alerts", f"{out}/cp").awaitTermination()
+    want = stall_detection(spark.createDataFrame(pages, PAGE_LOG)).select("crawl_id", "page_no", "carried_id", "run_position")
+    got = stalls.read_alerts(spark, f"{out}/alerts", f"{out}/cp")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert {x.crawl_id for x in got.collect()} == {1, 2, 3}
+
+
 def test_running_counts_survive_restart(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     first = [raw_row(1, 1), raw_row(1, 2), raw_row(2, 1, created="Sun Jul 14 04:42:39 +0000 2024")]
