@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from postlens.llm import (
     bpe,
+    decontamination,
+    fill_in_middle,
     host_quality,
+    importance_sampling,
     jaccard_join,
     language_id,
     main_text,
@@ -117,3 +120,26 @@ def extract_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
     found = main_text.extract_main_text(pages, main_text.train_text_model(pages))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_benchmark_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark texts, and a checksum of the items they belong to."""
+    found = decontamination.find_benchmark_texts(_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def fill_in_middle_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, cut between lines, with checksums of the example and of what it gives back."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, sf_dir), "lines", percent=100, suffix_first_percent=50, seed=7)
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256"))
+
+
+def sample_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the twentieth of the documents drawn by it."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    drawn = importance_sampling.sample_like_target(_documents(spark, sf_dir), benchmark, percent=5, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
