@@ -33,19 +33,19 @@ def label_scored(scored: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_scored_rows(archive: DataFrame, scorer: Scorer | str | None = None) -> DataFrame:
-    """Every archive row with non-null id, scored once: archive columns, label, polarity, error.
+def sentiment_scored_rows(archive: DataFrame, scorer: Scorer | str | None = None, columns=ARCHIVE_COLUMNS) -> DataFrame:
+    """Every row with non-null id, scored once: its ``columns``, label, polarity, error.
 
     When both the labelled rows and the rejects are needed, write this frame once and derive
     both from the stored copy, so the model runs once per row.
     """
     labelled = label_scored(_score_archive(archive, scorer))
-    return labelled.select(*ARCHIVE_COLUMNS, "Sentimiento", "Polaridad", F.col("_s.error").alias("error"))
+    return labelled.select(*columns, "Sentimiento", "Polaridad", F.col("_s.error").alias("error"))
 
 
 def strict_rows(scored_rows: DataFrame) -> DataFrame:
-    """Rows whose text scored: archive columns plus Sentimiento and Polaridad."""
-    return scored_rows.filter(F.col("error").isNull()).select(*ARCHIVE_COLUMNS, "Sentimiento", "Polaridad")
+    """Rows whose text scored: their columns plus Sentimiento and Polaridad."""
+    return scored_rows.filter(F.col("error").isNull()).drop("error")
 
 
 def reject_rows(scored_rows: DataFrame) -> DataFrame:

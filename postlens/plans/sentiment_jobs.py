@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postlens.functions.scorers import Scorer, make_scorer
 from postlens.operators import scoring as ops
 from postlens.plans.inputs import archive
-from postlens.session import fresh_path
+from postlens.session import configure, fresh_path
 from postlens.sources import csv as csv_io
 from postlens.sources.tables import read_table
 
@@ -45,6 +45,31 @@ def sentiment_job_strict(spark: SparkSession, root: str, out: str | None = None,
     return labelled
 
 
+def sentiment_job_csv(spark: SparkSession, folder: str, out: str | None = None, scorer=None) -> DataFrame:
+    """Score the CSV files under ``folder/archive/<company>/`` and write one sentiments file per company.
+
+    Returns every well-formed record with an id whose text scored, with label and polarity; a post that stands in
+    several files gives as many rows. ``out`` also receives ``quarantine`` (path and reason of malformed
+    records) and ``rejects`` (id and error of records that could not be scored). Texts are scored as they stand in the
+    files. The model runs once per record; everything after it reads the stored result.
+    """
+    configure(spark)
+    out = out or fresh_path(spark, "csv-sentiments")
+    cut_records = csv_io.stored_records(spark, folder)
+    cut_records.write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.schema(cut_records.schema).parquet(f"{out}/records")
+    records.filter(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
+    good = records.filter(F.col("reason").isNull()).drop("reason")
+    scored = ops.sentiment_scored_rows(good, session_scorer(spark, scorer), good.columns)
+    scored.write.mode("overwrite").parquet(f"{out}/scored_all")
+    stored = spark.read.schema(scored.schema).parquet(f"{out}/scored_all")
+    ops.reject_rows(stored).write.mode("overwrite").parquet(f"{out}/rejects")
+    labelled = ops.strict_rows(stored)
+    exported = csv_io.export_frame(labelled, extra=("path", "Sentimiento", "Polaridad"))
+    csv_io.write_csv_per_company(exported, f"{out}/csv", f"{out}/csv-staging", timestampFormat=csv_io.LEGACY_TIME_FORMAT)
+    return labelled
+
+
 def sentiment_job_preview(spark: SparkSession, root: str, out: str | None = None, scorer=None) -> DataFrame:
     """Score a 100-row preview of one company and overwrite its CSV folder."""
     out = out or fresh_path(spark, "preview")

@@ -7,7 +7,7 @@ import io
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,16 +44,15 @@ def lossless_options(for_read: bool = False) -> dict[str, str]:
     return options
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
-    """Read '*'-separated CSV with a header; an explicit schema unless none is given."""
-    opts = {"sep": SEPARATOR, "header": "true", "multiLine": "true", "escape": '"'}
-    opts.update(options)
-    reader = spark.read.options(**opts)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """Read '*'-separated CSV files with a header, in a folder and all below it.
+
+    Records may span lines, so one task reads a whole file, as a stream. Records end with a line feed;
+    a carriage return is part of the value it stands in.
+    """
+    opts = {"sep": SEPARATOR, "header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "recursiveFileLookup": "true"}
+    return spark.read.schema(schema).options(**{**opts, **options}).csv(path)
 
 
 # White space at the edges of a value is part of it.
@@ -103,7 +102,7 @@ def read_archive_csv(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.options(**lossless_options(for_read=True)).schema(schema).option("basePath", root).csv(root)
 
 
-def write_csv_per_company(df: DataFrame, root: str, staging: str) -> list[str]:
+def write_csv_per_company(df: DataFrame, root: str, staging: str, **options) -> list[str]:
     """One CSV file per company, named ``<company>_sentiments.csv`` under ``root``.
 
     Rows are hash-partitioned by company so each company's file is written by one task while
@@ -112,7 +111,7 @@ def write_csv_per_company(df: DataFrame, root: str, staging: str) -> list[str]:
     (
         df.repartition("company")
         .write.mode("overwrite")
-        .options(**WRITE_OPTIONS)
+        .options(**{**WRITE_OPTIONS, **options})
         .partitionBy("company")
         .csv(staging)
     )
@@ -191,15 +190,36 @@ def _marker_to_null(c):
 
 
 def legacy_records(archive_files: DataFrame) -> DataFrame:
-    """Parse every legacy file into typed candidate rows plus a quarantine reason (or null).
+    """Parse every legacy file body into typed candidate rows plus a quarantine reason (or null).
 
     Python only splits records (one file per call, as a multi-line CSV file is not splittable);
     typing and validation are Spark expressions.
     """
     recs = archive_files.select("path", "body").mapInPandas(_split_records, RECORD_SCHEMA)
-    f = [F.get(F.col("fields"), i) for i in range(len(EXPORT_COLUMNS))]
-    raw = {name: f[i] for i, name in enumerate(EXPORT_COLUMNS)}
+    raw = {name: F.get(F.col("fields"), i) for i, name in enumerate(EXPORT_COLUMNS)}
+    return _typed_records(recs, raw, F.size("fields") != len(EXPORT_COLUMNS), "record_no")
+
 
+def stored_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the legacy CSV files that lie under ``folder/archive/<company>/``, as ``legacy_records`` does.
+
+    The files are split into records where they are read, by Spark's own CSV parser.
+    """
+    broken = "broken_record"
+    schema = T.StructType([T.StructField(x, T.StringType()) for x in (*EXPORT_COLUMNS, broken)])
+    # Columns are not pruned, since a record with missing fields shows only when all are parsed.
+    lines = csv_scan(spark, f"{folder.rstrip('/')}/archive", schema, columnNameOfCorruptRecord=broken, columnPruning="false")
+    # File paths come percent-encoded; a plus sign in them is itself.
+    location = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    recs = lines.select("*", F.regexp_extract(location, r"(?:^|.*/)(archive/[^/]+/.+)$", 1).alias("path"))
+    raw = {name: F.col(name) for name in EXPORT_COLUMNS}
+    # Files written on Windows end their records with a carriage return too.
+    raw[EXPORT_COLUMNS[-1]] = F.regexp_replace(EXPORT_COLUMNS[-1], "\r$", "")
+    return _typed_records(recs, raw, F.col(broken).isNotNull())
+
+
+def _typed_records(recs: DataFrame, raw: dict[str, Column], wrong_count: Column, *extra: str) -> DataFrame:
+    """Archive columns typed from the text fields ``raw``, company, path, ``extra`` columns and reason."""
     def long_of(name):
         v = _blank_to_null(raw[name])
         return v, F.when(v.rlike(INTEGER_TEXT), v.try_cast("long"))
@@ -228,15 +248,12 @@ def legacy_records(archive_files: DataFrame) -> DataFrame:
     out["location"] = _marker_to_null(raw["location"])
     for name in ("username", "text", "quote"):
         out[name] = _blank_to_null(raw[name])
-    field_count = F.size("fields")
-    reason = F.when(field_count != len(EXPORT_COLUMNS), F.lit("field_count")).otherwise(
-        F.coalesce(*bad)
-    )
+    reason = F.when(wrong_count, F.lit("field_count")).otherwise(F.coalesce(*bad))
     return recs.select(
         *[out[c].alias(c) for c in EXPORT_COLUMNS],
         F.regexp_extract("path", r"^archive/([^/]+)/", 1).alias("company"),
         "path",
-        "record_no",
+        *extra,
         reason.alias("reason"),
     )
 
