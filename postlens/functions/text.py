@@ -90,6 +90,14 @@ def parent_literal(c) -> Column:
     return F.when(c.isNull(), F.lit(NOT_AVAILABLE)).otherwise(c.cast("string"))
 
 
+def quoted_id(c) -> Column:
+    """Id of the quoted post in a reference like ``<Tweet id="5">``.
+
+    Null for any other text, and for numbers beyond a signed 64-bit integer.
+    """
+    return F.regexp_extract(_col(c), r'\A<Tweet id="([0-9]+)">\z', 1).try_cast("long")
+
+
 def normalize_name(c) -> Column:
     """Trim, collapse inner white space, lower-case and NFC-normalise a name; empty gives null."""
     collapsed = F.trim(F.regexp_replace(_col(c), WHITE_SPACE + "+", " "))

@@ -642,3 +642,10 @@ WEEKLY_VIEWS_SQL = f"""WITH {POSTS_CTE}
 SELECT company, CAST(date_trunc('week', created_at_datetime) AS DATE) AS week_start, count(*) AS posts,
        CAST(sum(view_count) AS BIGINT) AS views, avg(view_count) AS mean_views
 FROM posts WHERE view_count IS NOT NULL AND created_at_datetime IS NOT NULL GROUP BY 1, 2"""
+
+_QUOTED_ID = """TRY_CAST(nullif(regexp_extract(quote, '^<Tweet id="([0-9]+)">$', 1), '') AS BIGINT)"""
+
+QUOTED_POSTS_SQL = f"""WITH {ARCHIVE_CTE}
+SELECT company, quoted_id, count(DISTINCT id) AS quotes, quoted_id IN (SELECT id FROM archive WHERE id IS NOT NULL) AS collected
+FROM (SELECT company, id, {_QUOTED_ID} AS quoted_id FROM archive)
+WHERE id IS NOT NULL AND quoted_id IS NOT NULL GROUP BY company, quoted_id"""

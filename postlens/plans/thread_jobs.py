@@ -1,11 +1,12 @@
-"""Reply-graph jobs: reply pairs, thread roots, thread sizes and reply coverage."""
+"""Jobs on the network of posts: replies, threads, quotes, and the influence of authors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.operators import network
 from postlens.operators import threads as ops
-from postlens.plans.inputs import posts, shared
+from postlens.plans.inputs import archive, posts, shared
 
 
 def reply_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -27,3 +28,13 @@ def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
 def reply_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Reported against collected replies per post, to judge crawl completeness."""
     return ops.reply_coverage(shared(posts(spark, root)))
+
+
+def quote_network(spark: SparkSession, root: str) -> DataFrame:
+    """Which posts each company's posts quote, how often, and whether the quoted post was collected."""
+    return network.quote_network(shared(archive(spark, root).select("company", "id", "quote")))
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Authors by their influence in the network of replies and quotes."""
+    return network.author_influence(shared(archive(spark, root).select("id", "user_id", "in_reply_to", "quote")))
