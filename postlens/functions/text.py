@@ -18,6 +18,7 @@ CREATED_AT_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 
 # Unicode white space: the controls U+0009-U+000D, U+001C-U+001F, U+0085 and every \p{Z}.
 WHITE_SPACE = r"[\x09-\x0D\x1C-\x1F\x85\p{Z}]"
+WEB_ADDRESS = "(?i)https?://" + WHITE_SPACE.replace("[", "[^", 1) + "*"
 BLANK_TEXT = "^" + WHITE_SPACE + "*$"
 
 NOT_AVAILABLE = "N/A"
@@ -90,6 +91,12 @@ def parent_literal(c) -> Column:
     return F.when(c.isNull(), F.lit(NOT_AVAILABLE)).otherwise(c.cast("string"))
 
 
+def words(c) -> Column:
+    """The runs of letters and numbers in a text, in lower case and order; web addresses have none."""
+    runs = F.regexp_extract_all(F.regexp_replace(_col(c), WEB_ADDRESS, ""), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.transform(runs, F.lower)
+
+
 def quoted_id(c) -> Column:
     """Id of the quoted post in a reference like ``<Tweet id="5">``.
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.scorers import Scorer, make_scorer
-from postlens.functions.sentiment import polarity, sentiment_label, unpack_scores
+from postlens.functions.sentiment import NEGATIVE, polarity, sentiment_label, unpack_scores
+from postlens.functions.text import words
 from postlens.schemas import ARCHIVE_COLUMNS
+from postlens.session import cut_lineage
 
 
 def score_texts(archive: DataFrame, scorer: Scorer | str | None = None) -> DataFrame:
@@ -193,8 +195,44 @@ def merge_sentiments_right(processed: DataFrame, sentiments: DataFrame) -> DataF
     )
 
 
-def recent_first(df: DataFrame, n: int | None = None, ts: str = "created_at_datetime") -> DataFrame:
-    """Newest rows first, ties broken by the larger id; optionally only the first n."""
-    ordered = df.orderBy(F.col(ts).desc_nulls_last(), F.col("id").desc_nulls_last())
-    return ordered.limit(n) if n is not None else ordered
+def pending_posts(archive: DataFrame, model_scores: DataFrame) -> DataFrame:
+    """(company, id, text) of archived posts that no model run has scored; posts whose runs all failed are among them.
 
+    The text is that of the latest fetch, or the greatest of several fetched at once.
+    """
+    scored = model_scores.filter(F.col("scores").isNotNull()).select("company", "id")
+    rows = archive.filter(F.col("company").isNotNull() & F.col("id").isNotNull()).select("company", "id", "fetched_at", "text")
+    # Both steps work on the same keys, so the rows left over are not shuffled again.
+    left = rows.join(scored, ["company", "id"], "left_anti")
+    return left.groupBy("company", "id").agg(F.max_by("text", F.struct("fetched_at", "text")).alias("text"))
+
+
+def model_runs(posts: DataFrame, scorer: Scorer | str | None = None) -> DataFrame:
+    """Score (company, id, text) rows into the form in which model runs are stored, failed ones included."""
+    scorer = make_scorer(scorer)
+    failed = F.col("_s.error").isNotNull()
+    scores = F.array(*(F.struct(F.lit(x).alias("label"), F.col(f"_s.{x}").alias("score")) for x in ("positive", "neutral", "negative")))
+    return posts.withColumn("_s", scorer.score(F.col("text"))).select(
+        "id", "company", F.lit(scorer.name).alias("model"), F.current_timestamp().alias("scored_at"),
+        F.when(~failed, F.array(scores)).alias("scores"), F.col("_s.error").alias("error"))
+
+
+def negative_post_terms(archive: DataFrame, sentiments: DataFrame) -> DataFrame:
+    """Per company and word: negative and other posts that hold it, and the odds ratio between them.
+
+    ``sentiments`` has one row per company and id; posts without one are left out. A word counts once per post,
+    however often the post was fetched.
+    """
+    said = archive.filter(F.col("id").isNotNull()).select("company", "id", F.array_distinct(words("text")).alias("words")).distinct()
+    said = said.groupBy("company", "id").agg(F.array_distinct(F.flatten(F.collect_set("words"))).alias("words"))
+    negative = F.coalesce(F.col("label") == NEGATIVE, F.lit(False))
+    posts = said.join(sentiments.select("company", "id", negative.alias("negative")), ["company", "id"])
+    counts = [F.count_if("negative"), F.count_if(~F.col("negative"))]
+    # Totals come from the posts, not their words, since a post may have none.
+    posts = cut_lineage(posts)
+    totals = posts.groupBy("company").agg(counts[0].alias("n"), counts[1].alias("m"))
+    terms = posts.select("company", "negative", F.explode("words").alias("word")).groupBy("company", "word").agg(
+        counts[0].alias("negative_posts"), counts[1].alias("other_posts"))
+    a, b = F.col("negative_posts"), F.col("other_posts")
+    odds = ((a + 0.5) / (F.col("n") - a + 0.5)) / ((b + 0.5) / (F.col("m") - b + 0.5))
+    return terms.join(totals, "company").select("company", "word", "negative_posts", "other_posts", odds.alias("odds_ratio"))

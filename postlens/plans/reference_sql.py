@@ -649,3 +649,30 @@ QUOTED_POSTS_SQL = f"""WITH {ARCHIVE_CTE}
 SELECT company, quoted_id, count(DISTINCT id) AS quotes, quoted_id IN (SELECT id FROM archive WHERE id IS NOT NULL) AS collected
 FROM (SELECT company, id, {_QUOTED_ID} AS quoted_id FROM archive)
 WHERE id IS NOT NULL AND quoted_id IS NOT NULL GROUP BY company, quoted_id"""
+
+# Posts of an archive that no run has scored, with the text of their latest fetch.
+PENDING_SCORES_SQL = f"""WITH {_CHECKSUM_CTE},
+latest AS (
+  SELECT company, id, unnest(arg_max({{'p': p, 'u': u, 'n': n, 'text': text}}, (fetched_at, text IS NOT NULL, text)))
+  FROM scored GROUP BY company, id)
+SELECT company, id, p AS positive, u AS neutral, n AS negative, (p - n) + u AS polarity, {_LABEL} AS label
+FROM latest l WHERE text IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM model_scores s WHERE s.company = l.company AND s.id = l.id AND s.scores IS NOT NULL)"""
+
+_WORDS = rf"""list_transform(regexp_extract_all(
+    regexp_replace(text, '(?i)https?://{_WS.replace("[", "[^", 1)}*', '', 'g'), '[\p{{L}}\p{{N}}]+'), lambda x: lower(x))"""
+
+NEGATIVE_TERMS_SQL = f"""WITH {TUITS_CTE},
+labelled_posts AS (
+  SELECT DISTINCT company, id, coalesce(Sentimiento = 'Negativo', false) AS negative
+  FROM current SEMI JOIN archive USING (company, id)),
+totals AS (
+  SELECT company, count(*) FILTER (WHERE negative) AS n, count(*) FILTER (WHERE NOT negative) AS m
+  FROM labelled_posts GROUP BY company),
+terms AS (
+  SELECT company, word, count(*) FILTER (WHERE negative) AS a, count(*) FILTER (WHERE NOT negative) AS b
+  FROM (SELECT DISTINCT company, id, unnest({_WORDS}) AS word FROM archive) JOIN labelled_posts USING (company, id)
+  GROUP BY company, word)
+SELECT company, word, a AS negative_posts, b AS other_posts,
+       ((a + 0.5::DOUBLE) / (n - a + 0.5::DOUBLE)) / ((b + 0.5::DOUBLE) / (m - b + 0.5::DOUBLE)) AS odds_ratio
+FROM terms JOIN totals USING (company)"""

@@ -3,13 +3,16 @@ reconcile stored model runs."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.scorers import Scorer, make_scorer
 from postlens.operators import scoring as ops
 from postlens.plans.inputs import archive
-from postlens.session import configure, fresh_path
+from postlens.schemas import MODEL_SCORES
+from postlens.session import configure, fresh_path, path_exists
 from postlens.sources import csv as csv_io
 from postlens.sources.tables import read_table
 
@@ -124,3 +127,33 @@ def merge_sentiments_right(spark: SparkSession, root: str, company: str = MERGE_
     return ops.merge_sentiments_right(processed, sentiments)
 
 
+def score_pending_posts(spark: SparkSession, root: str, store: str | None = None, scorer=None) -> DataFrame:
+    """Score the archived posts that neither the landed scores nor those in ``store`` cover, and add them to ``store``.
+
+    Each call writes its runs, failed ones included, as a new ``batch`` of ``store/scores`` in the form of the landed
+    table, and (company, id, error) of failed ones to ``store/rejects``; nothing stored is rewritten. Failed posts are
+    tried again by the next call. Returns the scores, polarity and label of the posts scored by this one.
+    """
+    store = store or fresh_path(spark, "model-scores")
+    known = read_table(spark, root, "model_scores")
+    if path_exists(spark, f"{store}/scores"):
+        known = known.unionByName(read_scores(spark, store))
+    runs = ops.model_runs(ops.pending_posts(archive(spark, root), known), session_scorer(spark, scorer))
+    batch = f"batch={uuid.uuid4().hex}"
+    runs.write.parquet(f"{store}/scores/{batch}")
+    written = spark.read.schema(MODEL_SCORES).parquet(f"{store}/scores/{batch}")
+    rejects = written.filter(F.col("scores").isNull()).select("company", "id", "error")
+    rejects.write.parquet(f"{store}/rejects/{batch}")
+    labelled = ops.label_model_scores(written.filter(F.col("scores").isNotNull()))
+    return labelled.select("company", "id", "positive", "neutral", "negative", "polarity", "label")
+
+
+def read_scores(spark: SparkSession, store: str) -> DataFrame:
+    """All model runs that ``score_pending_posts`` added to ``store``."""
+    return spark.read.schema(MODEL_SCORES).option("basePath", f"{store}/scores").parquet(f"{store}/scores").select(*MODEL_SCORES.fieldNames())
+
+
+def negative_post_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Words that set each company's negative posts apart from its other posts."""
+    sentiments = ops.latest_sentiment_per_post(read_table(spark, root, "model_scores"))
+    return ops.negative_post_terms(archive(spark, root), sentiments)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from postlens.functions.text import hashtags_literal, or_not_available, parent_literal
 from postlens.schemas import ARCHIVE, EXPORT_COLUMNS
+from postlens.session import path_exists
 
 SEPARATOR = "*"
 # Marker for null on lossless round trips; exports for legacy readers leave it empty.
@@ -273,9 +274,7 @@ def legacy_quarantine(archive_files: DataFrame) -> DataFrame:
 def load_archive_or_empty(spark: SparkSession, root: str) -> DataFrame:
     """The exported archive folders, or an empty table with the same columns when the folder
     does not exist yet (a first run). A folder of header-only files also reads as empty."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, root):
         schema = T.StructType(EXPORT_READ_SCHEMA.fields + [T.StructField("company", T.StringType())])
         return spark.createDataFrame([], schema)
     return read_archive_csv(spark, root)
