@@ -106,19 +106,13 @@ def ingest_posts(
     return flat.filter(F.col("created_at_datetime").isNotNull()).select(*ARCHIVE_COLUMNS)
 
 
-def ingest_quarantine(
-    raw: DataFrame,
-    blocked: Iterable[str] = BLOCKED_LANGUAGES,
-    term: str = BLOCKED_HANDLE_TERM,
-    allowed: Iterable[str] = ALLOWED_HANDLES,
-) -> DataFrame:
-    """Rows that pass the filters but whose creation time is missing or unparseable."""
-    kept = raw.filter(_passes_filters(blocked, term, allowed))
+def ingest_quarantine(raw: DataFrame) -> DataFrame:
+    """Every row whose creation time is missing or unparseable, whatever its language and author."""
     parsed = parse_created_at(F.col("created_at"))
     reason = F.when(F.col("created_at").isNull(), F.lit("null_created_at")).otherwise(
         F.lit("bad_created_at")
     )
-    return kept.filter(parsed.isNull()).select(
+    return raw.filter(parsed.isNull()).select(
         "crawl_id", "page_no", "id", "company", "created_at", reason.alias("reason")
     )
 

@@ -7,11 +7,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.functions.text import normalize_name
 from postlens.operators.dedup import dedup_posts_by_id
 from postlens.operators.scoring import latest_sentiment_per_post
 from postlens.schemas import ARCHIVE_COLUMNS
+from postlens.session import path_exists
 
 WAREHOUSE_TABLES = ("tuits", "users", "ubicaciones", "temas_conversacion", "sentimientos")
 
@@ -162,24 +164,40 @@ def warehouse_dimensions(tuits: DataFrame, users_dim: DataFrame) -> dict[str, Da
     }
 
 
-def write_warehouse(tables: dict[str, DataFrame], root: str) -> None:
-    """Write each table under ``root/<name>``, partitioned by company.
+def write_warehouse(tables: dict[str, DataFrame], root: str, companies: Iterable[str] | None = None) -> None:
+    """Write each table under ``root/<name>``, partitioned by company, in place of the last load of ``companies``.
 
-    With dynamic partition overwrite only the companies present are replaced, so loading one
-    company leaves the others' previous loads in place.
+    Other companies keep theirs; without a list, the whole table is replaced. A company without rows ends up
+    with none, even if its last load had some.
     """
     for name, df in tables.items():
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("company")
-            .parquet(f"{root.rstrip('/')}/{name}")
-        )
+        spark, path = df.sparkSession, f"{root.rstrip('/')}/{name}"
+        if companies is None:
+            df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("company").parquet(path)
+            continue
+        before = _company_files(df, root, name, companies)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("company").parquet(path)
+        # Dynamic overwriting leaves alone what has no new rows, so a load that became empty is still there.
+        stale = {company for company, _ in before & _company_files(df, root, name, companies)} if before else ()
+        for company in stale:
+            folder = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(company)
+            df.drop("company").limit(0).write.mode("overwrite").parquet(f"{path}/company={folder}")
+
+
+def _company_files(df: DataFrame, root: str, name: str, companies: Iterable[str]) -> set[tuple[str, str]]:
+    """(company, file) of all files with rows of the companies in a written table."""
+    if not path_exists(df.sparkSession, f"{root.rstrip('/')}/{name}"):
+        return set()
+    rows = read_warehouse(df.sparkSession, root, name).filter(F.col("company").isin(list(companies)))
+    return {tuple(x) for x in rows.select("company", "_metadata.file_path").distinct().collect()}
 
 
 def read_warehouse(spark, root: str, name: str) -> DataFrame:
-    """One warehouse table as written under ``root``, all company partitions."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    """One warehouse table as written under ``root``, all company partitions. Company names stay text."""
+    path = f"{root.rstrip('/')}/{name}"
+    found = spark.read.parquet(path).schema
+    named = T.StructType([T.StructField(x.name, T.StringType()) if x.name == "company" else x for x in found])
+    return spark.read.schema(named).parquet(path)
 
 
 def join_users(tuits: DataFrame, users: DataFrame) -> DataFrame:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import reports as ops
 from postlens.operators.dedup import dedup_posts_by_id
 from postlens.plans.inputs import archive, posts, shared, tuits, tuits_from
-from postlens.plans.warehouse_jobs import LOAD_COMPANY, _jdbc_properties, derby_url, export_to_database
+from postlens.plans.warehouse_jobs import _jdbc_properties, derby_url, export_to_database
 from postlens.session import fresh_path
 from postlens.sources import jdbc
 
 TOP_K = 10
 
 
-def report_daily_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Posts, authors and engagement per company and day."""
-    return ops.report_daily_activity(posts(spark, root))
+def report_daily_activity(spark: SparkSession, root: str, companies: Iterable[str] | None = None) -> DataFrame:
+    """Posts, authors and engagement per company and day, of the listed companies or all."""
+    return ops.report_daily_activity(posts(spark, root), companies)
 
 
 def report_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -29,9 +31,9 @@ def report_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return ops.report_sentiment(tuits(spark, root))
 
 
-def report_locations(spark: SparkSession, root: str) -> DataFrame:
-    """Posts, authors and label counts per location across companies."""
-    return ops.report_locations(tuits(spark, root))
+def report_locations(spark: SparkSession, root: str, companies: Iterable[str] | None = None) -> DataFrame:
+    """Posts, authors and label counts per location across the listed companies or all."""
+    return ops.report_locations(tuits(spark, root, companies), companies)
 
 
 def report_company_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +129,8 @@ def weekly_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_from_database(spark: SparkSession, root: str, url: str | None = None,
-                         company: str = LOAD_COMPANY, materialize: bool = True) -> DataFrame:
-    """Company roll-up computed from the warehouse as read back from the SQL database.
+                         company: str | None = None, materialize: bool = True) -> DataFrame:
+    """Company roll-up of the given company, or all, from the warehouse as read back from the SQL database.
 
     ``materialize=True`` imports a copy (persisted) instead of querying the database live.
     """

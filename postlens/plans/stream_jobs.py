@@ -57,11 +57,12 @@ def stream_cursor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_stall_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Stall alerts raised while page logs stream in."""
+    """Stall alerts raised while page logs stream in, closed after the last one."""
     out = fresh_path(spark, "stream-stalls")
     pages = _landed(spark, root, "page_log")
     _wait(stalls.start_stall_alerts(pages, f"{out}/alerts", f"{out}/_checkpoint"))
-    return stalls.read_alerts(spark, f"{out}/alerts", f"{out}/_checkpoint")
+    stalls.close_stall_alerts(spark, f"{out}/alerts", f"{out}/_checkpoint")
+    return stalls.read_alerts(spark, f"{out}/alerts")
 
 
 def stream_score_posts(spark: SparkSession, root: str, scorer=None) -> DataFrame:

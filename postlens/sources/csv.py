@@ -92,15 +92,29 @@ EXPORT_READ_SCHEMA = T.StructType(
 )
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.select(*(change(F.col(x.name)).alias(x.name) if x.dataType == T.StringType() and x.name != "company" else x.name for x in df.schema))
+
+
+def _marker_escaped(c: Column) -> Column:
+    """Text that reads like the null marker, or like one escaped before, gets one more backslash."""
+    return F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c)
+
+
+def _marker_restored(c: Column) -> Column:
+    return F.when(c.rlike(r"^\\+N\z"), F.substr(c, F.lit(2))).otherwise(c)
+
+
 def write_archive_csv(archive: DataFrame, root: str) -> None:
     """Overwrite one CSV folder per company (``root/company=<name>``), header of 15 columns."""
-    export_frame(archive).write.mode("overwrite").options(**lossless_options()).partitionBy("company").csv(root)
+    _text_columns(export_frame(archive), _marker_escaped).write.mode("overwrite").options(**lossless_options()).partitionBy("company").csv(root)
 
 
 def read_archive_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read the per-company export folders back with the writer's options."""
     schema = T.StructType(EXPORT_READ_SCHEMA.fields + [T.StructField("company", T.StringType())])
-    return spark.read.options(**lossless_options(for_read=True)).schema(schema).option("basePath", root).csv(root)
+    rows = spark.read.options(**lossless_options(for_read=True)).schema(schema).option("basePath", root).csv(root)
+    return _text_columns(rows, _marker_restored)
 
 
 def write_csv_per_company(df: DataFrame, root: str, staging: str, **options) -> list[str]:

@@ -3,8 +3,8 @@
 Log rows may arrive twice or out of page order. Each crawl keeps, in the state store, the next
 page number it expects, the carried last id, the position in the current run and the pages that
 arrived early. Pages are consumed strictly in page order, so an alert is emitted only once the
-pages before it are known, and then exactly once. Pages behind one that never came keep waiting;
-``read_alerts`` adds what they raise when the input so far is taken as complete.
+pages before it are known, and then exactly once. Pages behind one that never came keep waiting until
+the stream is closed, which writes what they raise.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from postlens.operators.crawl import STALL_REPEATS
+from postlens.session import path_exists
 from postlens.streaming.sources import with_trigger
 
 ALERT_SCHEMA = "crawl_id long, page_no int, carried_id long, run_position int"
@@ -103,14 +104,28 @@ def start_stall_alerts(page_stream: DataFrame, out: str, checkpoint: str, availa
     return with_trigger(writer, available_now).start(out)
 
 
-def read_alerts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """All alerts of the pages that came so far: those written, and those of pages that wait behind a missing one.
+def _closing_path(out: str) -> str:
+    # A folder of its own: the stream's folder lists only files that the stream wrote.
+    return f"{out.rstrip('/')}-closing"
 
-    The stream's state stays as it is, so a page that comes late after all is still put in its place.
+
+def close_stall_alerts(spark: SparkSession, out: str, checkpoint: str) -> None:
+    """Close a stopped stream for good: write the alerts of pages that still wait behind a missing one.
+
+    Only call this when no more pages will come; a stream that merely restarts goes on from its checkpoint. Closing
+    twice writes the same alerts in the same place.
     """
     state = F.col("value.groupState")
     waiting = spark.read.format("statestore").load(checkpoint).where(F.size(state.pending_pages) > 0)
     rows = waiting.select(
         F.col("key.crawl_id").alias("crawl_id"), state.next_page.alias("next_page"), state.carried.cast("string").alias("carried"),
         state.run_position.alias("run_position"), state.pending_pages.alias("pages"), state.pending_ids.cast("array<string>").alias("ids"))
-    return spark.read.schema(ALERT_SCHEMA).parquet(out).unionByName(rows.mapInPandas(_waiting_alerts, ALERT_SCHEMA))
+    rows.mapInPandas(_waiting_alerts, ALERT_SCHEMA).write.mode("overwrite").parquet(_closing_path(out))
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """All alerts written so far, each once."""
+    alerts = spark.read.schema(ALERT_SCHEMA).parquet(out)
+    if path_exists(spark, _closing_path(out)):
+        alerts = alerts.unionByName(spark.read.schema(ALERT_SCHEMA).parquet(_closing_path(out)))
+    return alerts

@@ -18,6 +18,7 @@ def test_export_round_trip_is_lossless(spark, tmp_path):
         dict(id=1, created_at_datetime=t, location="a * b", text="  edge spaces  ", hashtags=["a", "ñ"]),
         dict(id=2, created_at_datetime=t, location='say "hi" * now', text="line\r\nbreak", in_reply_to=1780000000000000001),
         dict(id=3, created_at_datetime=t, location="two\nlines", text="", lang=""),
+        dict(id=5, created_at_datetime=t, location="\\N", username="\\\\N", text="\\n", quote="x\\N"),
         dict(id=4, created_at_datetime=t, location=None, text=None, company="tecnova", quote='<Tweet id="5">'),
     ]
     df = archive_rows(spark, rows)

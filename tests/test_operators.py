@@ -36,10 +36,11 @@ def test_language_and_handle_filters(spark):
 
 def test_ingest_keeps_repeats_and_null_ids(spark):
     rows = [(1, "es", "a", "Mon Jul 15 04:42:39 +0000 2024", "x"), (1, "es", "a", "Mon Jul 15 04:42:39 +0000 2024", "x"),
-            (None, "es", "a", "Mon Jul 15 04:42:39 +0000 2024", None), (2, "es", "a", "garbage", "y")]
+            (None, "es", "a", "Mon Jul 15 04:42:39 +0000 2024", None), (2, "es", "a", "garbage", "y"),
+            (3, "hi", "nexora_fan", None, "z")]
     df = raw_rows(spark, rows)
     assert ingest.ingest_posts(df).count() == 3
-    assert [r.reason for r in ingest.ingest_quarantine(df).collect()] == ["bad_created_at"]
+    assert sorted((r.id, r.reason) for r in ingest.ingest_quarantine(df).collect()) == [(2, "bad_created_at"), (3, "null_created_at")]
 
 
 def test_stall_counter_fires_on_fourth_and_seventh(spark):

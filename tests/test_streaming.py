@@ -82,7 +82,11 @@ def test_stall_alerts_behind_pages_that_never_come(spark, tmp_path):
     land(spark.createDataFrame(pages, PAGE_LOG), landing, "a")
     stalls.start_stall_alerts(landed_stream(spark, landing + "/*", "page_log"), f"{out}/alerts", f"{out}/cp").awaitTermination()
     want = stall_detection(spark.createDataFrame(pages, PAGE_LOG)).select("crawl_id", "page_no", "carried_id", "run_position")
-    got = stalls.read_alerts(spark, f"{out}/alerts", f"{out}/cp")
+    early = stalls.read_alerts(spark, f"{out}/alerts").collect()
+    assert {x.crawl_id for x in early} == {3} and early  # pages behind a gap wait
+    for _ in range(2):
+        stalls.close_stall_alerts(spark, f"{out}/alerts", f"{out}/cp")
+    got = stalls.read_alerts(spark, f"{out}/alerts")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert {x.crawl_id for x in got.collect()} == {1, 2, 3}
 

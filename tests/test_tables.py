@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from postlens.operators import warehouse
 from postlens.operators.ingest import ingest_posts
 from postlens.plans import dedup_jobs, warehouse_jobs
 from postlens.plans.inputs import raw_posts
@@ -33,6 +34,20 @@ def test_loading_one_company_keeps_the_others(spark, tmp_path):
     assert after == before
 
 
+def test_a_load_that_became_empty_replaces_the_old_one(spark, tmp_path):
+    out, schema = str(tmp_path), "company string, topic string"
+    old = spark.createDataFrame([("007", "a"), ("x/y", "b"), ("z", "c")], schema)
+    warehouse.write_warehouse({"temas": old}, out)
+    warehouse.write_warehouse({"temas": spark.createDataFrame([("007", "new")], schema)}, out, ["007", "x/y", "unknown"])
+
+    def stored():
+        return sorted((x.company, x.topic) for x in warehouse.read_warehouse(spark, out, "temas").collect())
+
+    assert stored() == [("007", "new"), ("z", "c")]
+    warehouse.write_warehouse({"temas": old.filter("topic = 'b'")}, out)
+    assert stored() == [("x/y", "b")]
+
+
 def test_merging_the_same_batch_twice_changes_nothing(spark, tmp_path):
     raw = raw_posts(spark, data_dir("sf0.001"))
     boundary = F.to_timestamp(F.lit("2024-07-01"))
