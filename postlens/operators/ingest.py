@@ -158,3 +158,16 @@ def latest_posts(posts: DataFrame, n: int = 20) -> DataFrame:
         .filter(F.col("rank") <= n)
         .select("company", "rank", "id", "created_at_datetime", "username", "text")
     )
+
+
+def recover_undated_posts(raw: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Archive rows of posts without a readable creation time, dated by ``bounds`` (id, created_from, created_to).
+
+    The language and handle filters apply as in ``ingest_posts``. The time given is the earlier bound, or the only one; rows
+    without bounds are left out.
+    """
+    passing = _passes_filters(BLOCKED_LANGUAGES, BLOCKED_HANDLE_TERM, ALLOWED_HANDLES)
+    undated = flatten_posts(raw.filter(passing)).filter(F.col("created_at_datetime").isNull()).withColumn("text", clean_text("text"))
+    known = bounds.withColumn("created", F.coalesce("created_from", "created_to")).filter(F.col("created").isNotNull())
+    return undated.drop("created_at_datetime").join(known, "id").withColumnRenamed("created", "created_at_datetime").select(
+        *ARCHIVE_COLUMNS, "created_from", "created_to")

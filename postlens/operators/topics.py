@@ -7,11 +7,15 @@ weights add up highest.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import is_blank, words
 from postlens.operators.warehouse import with_normalized
+from postlens.session import cut_lineage
 
 # One tagged post in this many is kept out of learning, to measure accuracy.
 HELD_OUT_SHARE = 10
@@ -19,6 +23,10 @@ HELD_OUT_SHARE = 10
 PRIOR_POSTS = 2.0
 # Deviance (twice the log-likelihood ratio) that chance exceeds about once in 400 words.
 CHANCE_DEVIANCE = 9.0
+# Subjects looked for when posts have no topics, and how they are grouped.
+SUBJECTS = 12
+WORD_BUCKETS = 1 << 14
+GROUPING_ROUNDS = 20
 
 
 def post_words(archive: DataFrame) -> DataFrame:
@@ -112,3 +120,28 @@ def topic_accuracy(model: DataFrame, tagged: DataFrame) -> DataFrame:
 def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tagged posts to learn from and to measure accuracy with."""
     return tagged.filter(~held_out()), tagged.filter(held_out())
+
+
+def discover_subjects(posts: DataFrame, subjects: int = SUBJECTS, seed: int = 7) -> DataFrame:
+    """A model as ``learn_topics`` makes it, whose topics are groups of posts with like words, numbered from 0.
+
+    Posts, (id, said, words) rows, are grouped by the angle between their words, rare ones counting more. The model then
+    says what marks each group. Without posts that have words it is empty.
+    """
+    spoken = posts.filter(F.size("words") > 0)
+    if spoken.isEmpty():
+        return learn_topics(spoken.withColumn("topic", F.lit("0")))
+    steps = [HashingTF(inputCol="words", outputCol="held", numFeatures=WORD_BUCKETS, binary=True), IDF(inputCol="held", outputCol="rare"),
+             Normalizer(inputCol="rare", outputCol="features")]
+    prepared = cut_lineage(Pipeline(stages=steps).fit(spoken).transform(spoken).select("id", "words", "features"))
+    groups = KMeans(k=subjects, seed=seed, distanceMeasure="cosine", maxIter=GROUPING_ROUNDS, initSteps=5, predictionCol="group").fit(prepared)
+    return learn_topics(groups.transform(prepared).select("id", "words", F.col("group").cast("string").alias("topic")))
+
+
+def typical_words(model: DataFrame, count: int = 20) -> DataFrame:
+    """(topic, rank, word, weight): the words that mark each topic most."""
+    listed = model.filter(F.col("topics").isNotNull()).select(F.col("topics").alias("names"))
+    weights = model.filter(F.col("word").isNotNull()).select("word", F.posexplode("weights").alias("place", "weight")).filter(F.col("weight") > 0)
+    rank = F.row_number().over(Window.partitionBy("place").orderBy(F.col("weight").desc(), "word"))
+    top = weights.withColumn("rank", rank).filter(F.col("rank") <= count)
+    return top.join(F.broadcast(listed)).select(F.get("names", F.col("place")).alias("topic"), "rank", "word", "weight")

@@ -676,3 +676,80 @@ terms AS (
 SELECT company, word, a AS negative_posts, b AS other_posts,
        ((a + 0.5::DOUBLE) / (n - a + 0.5::DOUBLE)) / ((b + 0.5::DOUBLE) / (m - b + 0.5::DOUBLE)) AS odds_ratio
 FROM terms JOIN totals USING (company)"""
+
+_ENGAGEMENT = "favorite_count + retweet_count + reply_count + quote_count"
+
+COMPLAINT_RESPONSES_SQL = f"""WITH {TUITS_CTE},
+own (company, user_id) AS (VALUES ('lumetra', 88412911), ('corvanta', 88412912), ('brisel', 88412913), ('tecnova', 88412914)),
+complaints AS (
+  SELECT p.* FROM posts p JOIN current c USING (company, id)
+  WHERE c.Sentimiento = 'Negativo' AND NOT EXISTS (SELECT 1 FROM own o WHERE o.company = p.company AND o.user_id = p.user_id)),
+found AS (
+  SELECT c.company, c.id, count(DISTINCT r.id) AS replies, count(DISTINCT r.id) FILTER (WHERE o.user_id IS NOT NULL) AS answers,
+         min(r.created_at_datetime) FILTER (WHERE o.user_id IS NOT NULL) AS first_answer_at
+  FROM complaints c LEFT JOIN posts r ON r.in_reply_to = c.id LEFT JOIN own o ON o.company = c.company AND o.user_id = r.user_id
+  GROUP BY c.company, c.id)
+SELECT company, id, created_at_datetime, {_ENGAGEMENT} AS engagement, replies, answers, first_answer_at,
+       date_diff('second', created_at_datetime, first_answer_at) AS response_seconds
+FROM complaints JOIN found USING (company, id)"""
+
+# Every day of a company counts, also those without negative posts.
+NEGATIVE_SURGES_SQL = f"""WITH {TUITS_CTE},
+negative AS (
+  SELECT company, id, CAST(created_at_datetime AS DATE) AS day, {_ENGAGEMENT} AS engagement
+  FROM posts JOIN current USING (company, id) WHERE current.Sentimiento = 'Negativo'),
+days AS (
+  SELECT company, min(created_at_datetime)::DATE AS first_day,
+         CAST(unnest(generate_series(min(created_at_datetime)::DATE, max(created_at_datetime)::DATE, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM posts GROUP BY company),
+daily AS (
+  SELECT company, first_day, day, (SELECT count(*) FROM negative n WHERE n.company = d.company AND n.day = d.day) AS n FROM days d),
+usual AS (
+  SELECT *, avg(n) OVER w AS m, stddev_pop(n) OVER w AS s
+  FROM daily WINDOW w AS (PARTITION BY company ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+surging AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY company ORDER BY day) AS INTEGER) AS run
+  FROM usual WHERE n > m + 3 * s + 1e-9 AND day - first_day >= 28),
+members AS (SELECT company, run, id, engagement FROM negative JOIN surging USING (company, day)),
+tagged AS (
+  SELECT company, run, topic, count(*) AS k FROM members
+  JOIN (SELECT DISTINCT id, {_normalized('topic')} AS topic FROM post_topics) USING (id) WHERE topic IS NOT NULL GROUP BY company, run, topic)
+SELECT company, min(day) AS start_day, max(day) AS end_day, sum(n)::BIGINT AS negative_posts, sum(m) AS expected,
+       (SELECT arg_max(id, (engagement, -id)) FROM members x WHERE x.company = s.company AND x.run = s.run) AS top_post,
+       (SELECT arg_min(topic, (-k, topic)) FROM tagged x WHERE x.company = s.company AND x.run = s.run) AS top_topic
+FROM surging s GROUP BY company, run"""
+
+LEARNED_LOCATIONS_SQL = f"""WITH {ARCHIVE_CTE},
+profiles AS (SELECT id, min({_normalized('location')}) AS profile FROM archive WHERE id IS NOT NULL GROUP BY id),
+names AS (SELECT DISTINCT id, {_normalized('location_name')} AS name FROM post_locations),
+placed AS (SELECT id, profile, name FROM profiles JOIN names USING (id) WHERE name IS NOT NULL),
+best AS (
+  SELECT profile, arg_min({{'name': name, 'k': k}}, (-k, name)) AS b
+  FROM (SELECT profile, name, count(*) AS k FROM placed GROUP BY profile, name) GROUP BY profile),
+sizes AS (SELECT profile, count(DISTINCT id) AS k FROM placed GROUP BY profile)
+SELECT id, profile, b.name AS location_name, coalesce(b.k, 0) AS support, b.k / sizes.k AS share
+FROM profiles LEFT JOIN best USING (profile) LEFT JOIN sizes USING (profile)
+WHERE id NOT IN (SELECT id FROM placed)"""
+
+RECOVERED_POSTS_SQL = f"""WITH parsed AS (
+  SELECT {_flat_columns(_CLEAN)}, {_LANG_OK} AND {_HANDLE_OK} AS passes FROM raw_posts r WHERE r.id IS NOT NULL),
+dated AS (SELECT id, min(created_at_datetime) AS t FROM parsed GROUP BY id HAVING t IS NOT NULL),
+bounds AS (
+  SELECT p.*, coalesce(own.t, earlier.t) AS created_from, coalesce(own.t, later.t) AS created_to
+  FROM (SELECT * FROM parsed WHERE passes AND created_at_datetime IS NULL) p
+  LEFT JOIN dated own ON own.id = p.id
+  ASOF LEFT JOIN dated earlier ON p.id > earlier.id
+  ASOF LEFT JOIN dated later ON p.id < later.id)
+SELECT * EXCLUDE (passes) REPLACE (coalesce(created_from, created_to) AS created_at_datetime)
+FROM bounds WHERE created_from IS NOT NULL OR created_to IS NOT NULL"""
+
+
+def _daily(fetched: str) -> str:
+    return f"SELECT * FROM ({DAILY_ACTIVITY_SQL.replace('FROM raw_posts r', f'FROM (SELECT * FROM raw_posts WHERE {fetched}) r')})"
+
+
+REFRESHED_DAYS_SQL = f"""WITH before AS ({_daily("timezone('UTC', fetched_at) < TIMESTAMP '2024-07-01'")}), after AS ({_daily("true")})
+SELECT coalesce(a.company, b.company) AS company, coalesce(a.day, b.day) AS day,
+       CASE WHEN a.company IS NULL THEN 'removed' WHEN b.company IS NULL THEN 'added' ELSE 'changed' END AS change,
+       a.posts, a.authors, a.favorites, a.retweets, a.replies, a.quotes, a.views
+FROM before b FULL JOIN after a ON a.company = b.company AND a.day = b.day WHERE a IS DISTINCT FROM b"""

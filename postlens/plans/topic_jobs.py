@@ -1,4 +1,4 @@
-"""Topic jobs: give untagged posts a conversation topic."""
+"""Topic jobs: give untagged posts a conversation topic, or find subjects without any tags."""
 
 from __future__ import annotations
 
@@ -28,3 +28,17 @@ def predict_missing_topics(spark: SparkSession, root: str, out: str | None = Non
         model_path = f"{out}/model"
         ops.save_topics(ops.learn_topics(tagged), model_path)
     return ops.assign_topics(ops.load_topics(spark, model_path), untagged)
+
+
+def discover_topics(spark: SparkSession, root: str, out: str | None = None, subjects: int = ops.SUBJECTS) -> DataFrame:
+    """The subject of every archived post, found from the words of all posts without any tags.
+
+    Saves the learned subjects (``out/model``) and the words most typical of each (``out/words``).
+    """
+    out = out or fresh_path(spark, "subjects")
+    posts = shared(ops.post_words(archive(spark, root).drop("hashtags").withColumn("hashtags", F.array().cast("array<string>"))))
+    ops.save_topics(ops.discover_subjects(posts, subjects), f"{out}/model")
+    model = ops.load_topics(spark, f"{out}/model")
+    ops.typical_words(model).write.mode("overwrite").parquet(f"{out}/words")
+    given = ops.assign_topics(model, posts.withColumn("said", F.size("words") > 0))
+    return given.select("id", F.col("topic").cast("int").alias("subject"), F.col("confidence").alias("weight"))

@@ -1,6 +1,7 @@
 """Topics learned from words, on made-up posts."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,25 @@ def test_words_are_runs_of_letters_and_numbers(spark):
     text = "Año½ #Ñu_x HTTPS://t.example/a-b fin, abchttp://x y.z ١٢ I'm"
     row = spark.range(1).select(words(F.lit(text)).alias("w"), words(F.lit(None).cast("string")).alias("none")).first()
     assert row.w == ["año½", "ñu", "x", "fin", "abc", "y", "z", "١٢", "i", "m"] and row.none is None
+
+
+def test_groups_of_posts_are_found_without_tags(spark):
+    draw = random.Random(5)
+    rows = []
+    for group in range(12):
+        own = [f"g{group}w{i}" for i in range(20)]
+        rows += [(len(rows) + i, True, list(dict.fromkeys(draw.choices(own, k=draw.randint(15, 30))))) for i in range(draw.choice([200, 390]))]
+    posts = spark.createDataFrame([*rows, (-1, False, [])], "id long, said boolean, words array<string>")
+    model = topics.discover_subjects(posts, 12)
+    got = {x.id: x.topic for x in topics.assign_topics(model, posts).collect()}
+    assert got.pop(-1) is None and set(got.values()) <= {str(i) for i in range(12)}
+    # Each group belongs to the subject that most of its posts have; a subject stands for one group.
+    pairs = Counter((words[0].split("w")[0], got[id]) for id, _, words in rows)
+    right, groups, subjects = 0, set(), set()
+    for (group, subject), count in pairs.most_common():
+        if group not in groups and subject not in subjects:
+            right, groups, subjects = right + count, groups | {group}, subjects | {subject}
+    assert right >= 0.75 * len(rows)
+    typical = topics.typical_words(model, 5).collect()
+    assert max(x["rank"] for x in typical) == 5 and all(x.weight > 0 for x in typical)
+    assert topics.assign_topics(topics.discover_subjects(posts.filter("id < 0"), 12), posts.filter("id < 0")).first().topic is None
