@@ -185,7 +185,8 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("common", common)
+    # Very many sets may share one pivot, so rows meet it before they carry shingles of their own.
+    return (pairs.join(right, "b").join(left, "a").withColumn("common", common)
             .withColumn("union", F.size("sa") + F.size("sb") - F.col("common")).drop("sa", "sb"))
 
 

@@ -8,7 +8,9 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,19 +18,34 @@ from postlens.llm.batches import text_slices
 from postlens.llm.bpe import SHORT_WORD, Remembered, pack
 from postlens.session import cut_lineage
 
+# Text encoded at once: each distinct word in it is looked up once.
+SLICE_BYTES = 12 << 20
+
 
 def _plain(word: str) -> tuple[str, str]:
-    """A word as the tokenizer sees it, and the full stop or comma after it."""
+    """A word without the full stop or comma after it, and that mark, where the tokenizer separates them.
+
+    It always does after a letter that stays one in lower case; others may bring marks of their own.
+    """
     stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-    if not stem.isalpha():
-        return word, ""
-    return stem.lower() if stem.isascii() else stem, mark
+    return (stem, mark) if stem.isalpha() and stem[-1].lower().isalpha() else (word, "")
+
+
+def _blocks(text: str) -> list[str]:
+    """A long text cut after blanks."""
+    begin, out = 0, []
+    while begin < len(text):
+        end = text.find(" ", begin + SLICE_BYTES) + 1 or len(text)
+        out.append(text[begin:end])
+        begin = end
+    return out
 
 
 class WordIds:
-    """Ids of a tokenizer that drops white space and never joins text across it.
+    """Ids of a tokenizer that lower-cases texts, drops white space and never joins text across it.
 
-    Texts are cut at blanks and line ends, and the tokenizer only sees words it has not met lately.
+    Texts are cut at blanks and line ends. Each distinct word of a slice is looked up once, and the tokenizer only sees words
+    it has not met lately.
     """
 
     def __init__(self, path: str):
@@ -44,19 +61,36 @@ class WordIds:
     def _encode(self, words: list[str]) -> list[bytes]:
         return [pack(x.ids) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Packed ids of each text."""
-        cut = [(x or "").replace("\n", " ").split(" ") for x in texts]
+    def _learn(self, words: list[str]) -> None:
         known = self.words
-        new = [x for x in set().union(*cut) if len(x) <= SHORT_WORD and x not in known and x not in known.older]
-        # Upper case and a full stop or comma after a word do not change its ids, so each word is encoded once.
-        parts = [(x, *_plain(x)) for x in new]
+        parts = [(x, *_plain(x)) for x in words if len(x) <= SHORT_WORD and x not in known and x not in known.older]
+        # A full stop or comma after a word does not change its ids, so each word is encoded once.
         plain = list({word for _, word, _ in parts})
         ids = dict(zip(plain, self._encode(plain)))
         for x, word, mark in parts:
             known.keep(x, ids[word] + self.marks[mark])
-        for words in cut:
-            yield b"".join(map(self.words.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where those of each text begin and end."""
+        lower = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
+        if len(lower) == 1 and len(lower[0].as_buffer()) > 2 * SLICE_BYTES:
+            ids = np.concatenate([self.encode(pa.array([x]))[0] for x in _blocks(lower[0].as_py())])
+            return ids, np.array([0, len(ids)])
+        cut = pc.split_pattern(lower, " ")
+        coded = cut.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn(words)
+        known = list(map(self.words.__getitem__, words))
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        pool, at = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
+        word = coded.indices.to_numpy()
+        ends = np.zeros(len(word) + 1, np.int64)
+        np.cumsum(sizes[word], out=ends[1:])
+        # Each word's ids are copied from the pool to its place.
+        ids = pool[np.repeat(at[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        bounds = np.zeros(len(texts) + 1, np.int64)
+        np.cumsum(pc.list_value_length(cut).to_numpy(), out=bounds[1:])
+        return ids, ends[bounds]
 
 
 @lru_cache(maxsize=2)
@@ -73,13 +107,17 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_ids(tokenizer_path), pack([end_id])
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
-                ids = memoryview(ids + end)
-                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                    part = ids[4 * start:4 * (start + capacity)]
-                    rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part)))
+            ids, borders = encoder.encode(batch.column("text"))
+            packed = memoryview(ids.astype("<u4", copy=False)).cast("B")
+            for doc_id, first, last in zip(batch.column("doc_id").to_pylist(), borders.tolist(), borders[1:].tolist()):
+                for piece, start in enumerate(range(0, last - first + 1, capacity)):
+                    length = min(capacity, last - first + 1 - start)
+                    checksum = zlib.crc32(packed[4 * (first + start):4 * min(first + start + length, last)])
+                    if start + length > last - first:
+                        checksum = zlib.crc32(end, checksum)
+                    rows.append((doc_id, piece, start, length, checksum))
             columns = zip(*rows)
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)],

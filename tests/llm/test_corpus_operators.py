@@ -4,9 +4,11 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -76,18 +78,34 @@ def test_token_budget(docs, texts):
         assert (row.n_tokens, row.over_limit) == (tokens, tokens > 50)
 
 
-def test_packing_is_gapless_and_complete(docs, texts):
+def test_packing_is_gapless_and_complete(spark, docs, texts):
     path, library = tokenizer("word_bpe_49k.json")
+    draw = random.Random(7)
+    # Letters that change their form or bring marks of their own in lower case, with marks behind them.
+    odd = ["BİTTİ.", "BİTTİ, ΑΣ. ΑΣ,", *("".join(draw.choices("abZ.,. \n\t'éİßΣσ\u0307\u0301ñ日\x1c\u2003", k=30)) for _ in range(300))]
+    texts = [*texts, *odd]
+    docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(len(texts) - len(odd) + i, x) for i, x in enumerate(odd)], "doc_id long, text string"))
     rows = packing.pack_documents(docs, path, capacity=512).collect()
-    total = sum(len(library.encode(x or "", add_special_tokens=False).ids) + 1 for x in texts)
-    assert sum(x.length for x in rows) == total
+    want = []
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        want += [(i, piece, start, len(ids[start:start + 512]), zlib.crc32(ids[start:start + 512].tobytes())) for piece, start in enumerate(range(0, len(ids), 512))]
+    assert sorted(x[:5] for x in map(tuple, rows)) == want
     places = {}
     for row in rows:
         places.setdefault(row.sequence_id, []).append((row.offset, row.length))
     for parts in places.values():
         assert all(a + n == b for (a, n), (b, _) in zip(sorted(parts), sorted(parts)[1:]))
         assert min(parts)[0] == 0 and sum(n for _, n in parts) <= 512
-    assert len(places) <= 1.1 * math.ceil(total / 512)
+    assert len(places) <= 1.1 * math.ceil(sum(x.length for x in rows) / 512)
+
+
+def test_long_texts_are_encoded_in_blocks(monkeypatch):
+    path, library = tokenizer("word_bpe_49k.json")
+    monkeypatch.setattr(packing, "SLICE_BYTES", 40)
+    text = "One, two. " * 30 + "x" * 200 + " end."
+    ids, borders = packing.WordIds(path).encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and borders.tolist() == [0, len(ids)]
 
 
 def test_groups_of_near_duplicates(docs, texts):
