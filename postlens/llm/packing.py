@@ -73,9 +73,12 @@ class WordIds:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text begin and end."""
         lower = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
-        if len(lower) == 1 and len(lower[0].as_buffer()) > 2 * SLICE_BYTES:
-            ids = np.concatenate([self.encode(pa.array([x]))[0] for x in _blocks(lower[0].as_py())])
-            return ids, np.array([0, len(ids)])
+        if len(lower) != 1 or len(lower[0].as_buffer()) <= SLICE_BYTES:
+            return self._encode_slice(lower)
+        ids = np.concatenate([self._encode_slice(pa.array([x]))[0] for x in _blocks(lower[0].as_py())])
+        return ids, np.array([0, len(ids)])
+
+    def _encode_slice(self, lower: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cut = pc.split_pattern(lower, " ")
         coded = cut.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -88,7 +91,7 @@ class WordIds:
         np.cumsum(sizes[word], out=ends[1:])
         # Each word's ids are copied from the pool to its place.
         ids = pool[np.repeat(at[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
-        bounds = np.zeros(len(texts) + 1, np.int64)
+        bounds = np.zeros(len(lower) + 1, np.int64)
         np.cumsum(pc.list_value_length(cut).to_numpy(), out=bounds[1:])
         return ids, ends[bounds]
 
