@@ -19,7 +19,7 @@ from postlens.llm.bpe import SHORT_WORD, Remembered, pack
 from postlens.session import cut_lineage
 
 # Text encoded at once: each distinct word in it is looked up once.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 
 def _plain(word: str) -> tuple[str, str]:
