@@ -14,21 +14,26 @@ import argparse
 import inspect
 
 from postlens.plans import (
+    care_jobs,
     crawl_jobs,
     dedup_jobs,
     export_jobs,
+    history_jobs,
     ingest_jobs,
     quality_jobs,
+    refresh_jobs,
+    repair_jobs,
     report_jobs,
     sentiment_jobs,
     stream_jobs,
     thread_jobs,
+    topic_jobs,
     warehouse_jobs,
 )
 
 MODULES = (
     ingest_jobs, export_jobs, dedup_jobs, crawl_jobs, quality_jobs, sentiment_jobs,
-    warehouse_jobs, report_jobs, thread_jobs, stream_jobs,
+    warehouse_jobs, report_jobs, thread_jobs, stream_jobs, history_jobs, topic_jobs, care_jobs, repair_jobs, refresh_jobs,
 )
 
 
@@ -43,7 +48,7 @@ def jobs() -> dict:
             names = [p.name for p in params]
             optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
             returns_frame = fn.__annotations__.get("return") in ("DataFrame", "pyspark.sql.DataFrame")
-            if names[:2] == ["spark", "root"] and optional_rest and returns_frame:
+            if names[:2] in (["spark", "root"], ["spark", "folder"]) and optional_rest and returns_frame:
                 found[name] = fn
     return found
 
@@ -52,7 +57,7 @@ def main(argv=None) -> None:
     registry = jobs()
     parser = argparse.ArgumentParser(prog="postlens", description="Run one postlens job.")
     parser.add_argument("job", choices=sorted(registry))
-    parser.add_argument("tables", help="folder holding <table>.parquet files")
+    parser.add_argument("tables", help="folder holding <table>.parquet files, or archive/<company>/*.csv for sentiment_job_csv")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")

@@ -69,7 +69,7 @@ def test_command_line_lists_every_job_and_runs_one(spark, tmp_path):
     from postlens.__main__ import jobs, main
 
     registry = jobs()
-    assert {"report_sentiment", "stall_detection", "warehouse_load", "stream_cursor"} <= set(registry)
+    assert {"report_sentiment", "stall_detection", "warehouse_load", "stream_cursor", "sentiment_job_csv", "erase_accounts"} <= set(registry)
     assert "load_warehouse" not in registry and "loaded_warehouse" not in registry
     out = str(tmp_path / "rollup")
     main(["report_company_rollup", data_dir("sf0.001"), "--out", out])
