@@ -36,30 +36,34 @@ def _duplicate_lines(text: str | None) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
+def text_measures(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The ``MEASURES`` of each text."""
+    words = Words(texts)
+    # Continuation bytes (10xxxxxx) do not begin a code point.
+    letters = ~words.blank & ((words.data & 0xC0) != 0x80)
+    windows = window_hashes(words.hashes(), REPEAT_WINDOW)
+    inside = np.flatnonzero(windows_inside(words.bounds, REPEAT_WINDOW, len(windows)))
+    owner = np.searchsorted(words.bounds, inside, "right") - 1
+    order = np.lexsort((windows[inside], owner))
+    at, of = windows[inside][order], owner[order]
+    same = (at[1:] == at[:-1]) & (of[1:] == of[:-1])
+    repeated = np.zeros(len(windows), bool)
+    repeated[inside[order[1:][same]]] = True
+    repeated[inside[order[:-1][same]]] = True
+    lines = np.array([_duplicate_lines(x) for x in texts.to_pylist()], np.int64).reshape(-1, 2)
+    return (
+        np.diff(words.bounds),
+        words.per_text(letters, words.offsets),
+        words.per_text(_SYMBOL[words.data], words.offsets),
+        lines[:, 0],
+        lines[:, 1],
+        words.per_text(covered(repeated, REPEAT_WINDOW, len(words.starts)), words.bounds),
+    )
+
+
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        texts = batch.column("text")
-        words = Words(texts)
-        # Continuation bytes (10xxxxxx) do not begin a code point.
-        letters = ~words.blank & ((words.data & 0xC0) != 0x80)
-        windows = window_hashes(words.hashes(), REPEAT_WINDOW)
-        inside = np.flatnonzero(windows_inside(words.bounds, REPEAT_WINDOW, len(windows)))
-        owner = np.searchsorted(words.bounds, inside, "right") - 1
-        order = np.lexsort((windows[inside], owner))
-        at, of = windows[inside][order], owner[order]
-        same = (at[1:] == at[:-1]) & (of[1:] == of[:-1])
-        repeated = np.zeros(len(windows), bool)
-        repeated[inside[order[1:][same]]] = True
-        repeated[inside[order[:-1][same]]] = True
-        lines = np.array([_duplicate_lines(x) for x in texts.to_pylist()], np.int64).reshape(-1, 2)
-        measures = (
-            np.diff(words.bounds),
-            words.per_text(letters, words.offsets),
-            words.per_text(_SYMBOL[words.data], words.offsets),
-            lines[:, 0],
-            lines[:, 1],
-            words.per_text(covered(repeated, REPEAT_WINDOW, len(words.starts)), words.bounds),
-        )
+        measures = text_measures(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("host"), *(pa.array(x, pa.int64()) for x in measures)],
             names=["doc_id", "host", *MEASURES])
@@ -76,9 +80,14 @@ def measure_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     return rows.mapInArrow(_measure, "doc_id long, host string, " + ", ".join(f"{x} long" for x in MEASURES))
 
 
+def base_rule_failed(n_words: F.Column | np.ndarray, n_repeat_words: F.Column | np.ndarray) -> F.Column | np.ndarray:
+    """Whether texts are too short or too repetitive, for columns and arrays alike."""
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
+
+
 def with_rule_failures(measured: DataFrame) -> DataFrame:
     """Add ``base_failed`` (too short or repetitive) and ``rule_failed`` (any rule broken)."""
-    base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    base = base_rule_failed(F.col("n_words"), F.col("n_repeat_words"))
     symbols = 100 * F.col("n_symbols") > MAX_SYMBOLS_PER_100_WORDS * F.col("n_words")
     lines = 100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINES_PERCENT * F.col("n_lines")
     return measured.withColumn("base_failed", base).withColumn("rule_failed", base | symbols | lines)
@@ -105,6 +114,10 @@ def host_verdicts(failures: DataFrame) -> DataFrame:
     return hosts.select("host", "n_docs", "n_failed", rate.alias("failure_rate"), (rate <= MAX_HOST_FAILURE_RATE).alias("host_kept"))
 
 
+def _rule_failures(docs: DataFrame, host: str) -> DataFrame:
+    return cut_lineage(with_rule_failures(measure_documents(docs, host)))
+
+
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measure documents, judge their hosts, and join the verdicts back.
 
@@ -112,7 +125,24 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     the host's ``failure_rate`` and ``kept``, which is false when the document fails the base rules
     or its host is rejected. An empty table gives no rows.
     """
-    failures = cut_lineage(with_rule_failures(measure_documents(docs, host)))
+    failures = _rule_failures(docs, host)
     verdicts = host_verdicts(failures).withColumnRenamed("host", "judged_host")
     joined = failures.join(verdicts, F.col("host").eqNullSafe(F.col("judged_host")), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & F.col("host_kept")).drop("judged_host", "n_docs", "n_failed", "host_kept")
+
+
+def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns.
+
+    Texts are measured a second time instead of being shuffled: only the table of rejected hosts
+    meets the documents.
+    """
+    def pass_base_rules(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            measures = dict(zip(MEASURES, text_measures(batch.column("text"))))
+            yield batch.filter(pa.array(~base_rule_failed(measures["n_words"], measures["n_repeat_words"])))
+
+    verdicts = host_verdicts(_rule_failures(docs, host))
+    rejected = verdicts.where(~F.col("host_kept")).select(F.col("host").alias("rejected_host"))
+    kept = docs.mapInArrow(pass_base_rules, docs.schema)
+    return kept.join(rejected, kept[host].cast("string").eqNullSafe(rejected["rejected_host"]), "left_anti")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import text_slices
 
-# Bounds of the learning sample: documents per language, characters of each, and bytes of them all.
+# Bounds of the learning sample: documents per language, characters of the passage that each one
+# gives from anywhere in its text, and bytes of them all.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARS = 500
 DICTIONARY_BYTES = 16 << 10
@@ -35,13 +36,16 @@ UNKNOWN = "und"
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """One raw-content dictionary per language from (text, lang) rows.
 
-    Each language gives the beginnings of up to ``SAMPLE_DOCUMENTS`` texts, chosen by their hash,
-    and keeps at most ``DICTIONARY_BYTES`` of them. Equal beginnings count once. Rows without text,
-    letters or language teach nothing.
+    Each language gives passages of up to ``SAMPLE_DOCUMENTS`` texts, chosen by their hash, and keeps
+    at most ``DICTIONARY_BYTES`` of them. A passage of ``SAMPLE_CHARS`` begins at a place drawn from the
+    whole text, the same one in every run. Equal passages count once. Rows without text or language,
+    and passages without letters, teach nothing.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).withColumn("draw", F.xxhash64("text"))
+    begins = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    place = F.pmod(F.xxhash64("text"), begins).cast("int") + 1
+    rows = rows.where(F.col("lang").isNotNull()).select("lang", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text"))
+    rows = rows.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
     # Ranking moves hashes only; there is one limit per language.
     pick = Window.partitionBy("lang").orderBy("draw")
     limits = (rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(pick))

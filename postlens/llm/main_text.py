@@ -17,8 +17,11 @@ from postlens.llm.batches import text_slices
 from postlens.llm.page_layouts import draw_page
 from postlens.llm.page_nodes import Page
 
-# Bounds of the training set: real pages that lend their text, and pages drawn with it.
+# Bounds of the training set: real pages that lend blocks of text, how many each lends and the
+# characters of a block, and pages drawn with them.
 SAMPLE_PAGES = 200
+PAGE_BLOCKS = 40
+BLOCK_CHARS = 2000
 DRAWN_PAGES = 600
 TREES = 12
 DEPTH = 5
@@ -67,16 +70,31 @@ class TextModel(NamedTuple):
         return 2 * total
 
 
+def _sample_blocks(pages: DataFrame) -> list[str]:
+    """Blocks of text from all over the pages with the smallest hashes, found on the executors."""
+    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "html"):
+            lent = []
+            for draw, html in zip(*(x.to_pylist() for x in batch.columns)):
+                found = [text for _, text in Page(html).runs if len(text) > 20]
+                chosen = sorted(Random(draw).sample(range(len(found)), min(len(found), PAGE_BLOCKS)))
+                lent.append([found[i][:BLOCK_CHARS] for i in chosen])
+            yield pa.RecordBatch.from_arrays([batch.column("draw"), pa.array(lent, pa.list_(pa.string()))], names=["draw", "blocks"])
+
+    drawn = pages.where(F.length("html") > 0).select(F.xxhash64("html").alias("draw"), F.col("html").cast("string").alias("html"))
+    # Only hashes are sorted; pages follow by the largest one chosen.
+    last = drawn.select("draw").distinct().orderBy("draw").limit(SAMPLE_PAGES).agg(F.max("draw").alias("draw")).first().draw
+    chosen = drawn.where(F.col("draw") <= F.lit(last)).dropDuplicates(["draw"])
+    return [text for row in chosen.mapInArrow(blocks, "draw long, blocks array<string>").orderBy("draw").collect() for text in row.blocks]
+
+
 def train_text_model(pages: DataFrame) -> TextModel:
     """Train on drawn layouts filled with text blocks of up to ``SAMPLE_PAGES`` of the given pages.
 
     The pages themselves need no labels. Without any usable text, the layouts hold plain filler.
     """
     spark = pages.sparkSession
-    sample = (pages.where(F.length("html") > 0).select(F.xxhash64("html").alias("draw"), F.substring("html", 1, 20_000).alias("html"))
-              .orderBy("draw", "html").limit(SAMPLE_PAGES).collect())
-    blocks = [text for row in sample for _, text in Page(row.html).runs if len(text) > 20]
-    blocks = blocks or ["Some words that stand for a sentence, as there is no text.", "Another one."]
+    blocks = _sample_blocks(pages) or ["Some words that stand for a sentence, as there is no text.", "Another one."]
     random, rows = Random(0), []
     for _ in range(DRAWN_PAGES):
         page = Page(draw_page(random, blocks))

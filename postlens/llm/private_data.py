@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
@@ -22,13 +23,36 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Letters of other scripts that look like Latin ones.
-LOOKALIKES = {
-    "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ѕ": "s", "ј": "j",
-    "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
-    "ο": "o", "α": "a", "ν": "v", "ι": "i", "κ": "k", "ρ": "p", "υ": "u",
-}
-# Full-width forms follow the order of ASCII.
-_SAME_LENGTH = {ord(a): b for a, b in LOOKALIKES.items()} | {0xFF01 + i: chr(0x21 + i) for i in range(94)}
+LOOKALIKES = dict(zip(
+    "авеорсухіѕјһԁԛԝӏАВЕКМНОРСТХІЅЈ" "οανικρυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ" "օսո",
+    "abeopcyxisjhdqwlABEKMHOPCTXISJ" "oavikpuABEZHIKMNOPTYX" "oun"))
+
+
+class _Usual(dict):
+    """ASCII forms of single characters for ``str.translate``, looked up when first met.
+
+    Beside look-alikes these are the digits of all scripts, and letters and signs that differ from
+    ASCII ones only in font or width.
+    """
+
+    def __missing__(self, code: int) -> int | str:
+        char = chr(code)
+        kind, _, plain = unicodedata.decomposition(char).partition(" ")
+        if code < 128:
+            usual = code
+        elif char in LOOKALIKES:
+            usual = LOOKALIKES[char]
+        elif unicodedata.decimal(char, None) is not None:
+            usual = str(unicodedata.decimal(char))
+        elif kind in ("<font>", "<wide>") and " " not in plain and int(plain, 16) < 128:
+            usual = int(plain, 16)
+        else:
+            usual = code
+        self[code] = usual
+        return usual
+
+
+_USUAL = _Usual()
 _INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff"
 
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
@@ -36,16 +60,23 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 _AT = r"(?<!\s)\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*+"
 _DOT = r"(?<!\s)\s*+[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*+"
 _DOT_WORD = r"(?<=\w)\s++dot\s++(?=\w)"
+# Ends of spoken host names. In running prose, other words after "dot" are just words.
+SPOKEN_ENDINGS = ("com", "org", "net", "edu", "gov", "mil", "int", "info", "biz", "name", "dev", "app", "io", "ai", "co", "tv", "eu", "uk",
+                  "us", "ca", "au", "nz", "ie", "de", "at", "ch", "fr", "be", "nl", "lu", "es", "pt", "it", "gr", "pl", "cz", "sk", "hu", "ro",
+                  "bg", "dk", "se", "no", "fi", "ee", "lv", "lt", "ru", "ua", "tr", "il", "in", "cn", "jp", "kr", "tw", "hk", "sg", "br", "mx",
+                  "ar", "cl", "pe", "za", "ng", "ke", "eg", "example", "test")
+_ENDING = rf"(?:{'|'.join(SPOKEN_ENDINGS)})(?![^\W_])"
 # Letters around a spelled digit make it part of another word.
 _DIGIT = rf"(?<![^\W\d])(?ai:{'|'.join(DIGIT_WORDS)})(?![^\W\d]|@)"
 # What is rewritten before detection, each by itself. A plain "at" is one of an address only when the
-# name after it has a disguised dot: "available at example.com" is no address.
+# name after it has a bracketed dot, or "dot" before a usual ending: neither "available at example.com"
+# nor "look at example dot product" is an address.
 _MARKS = re.compile(
-    rf"(?P<at>{_AT}|(?<=[\w.%+-])\s++at\s++(?=[\w-]++(?:\.[\w-]++)*+(?:{_DOT}|{_DOT_WORD})[\w-]))"
-    rf"|(?P<dot>{_DOT}|{_DOT_WORD})|(?P<invisible>[{_INVISIBLE}]+)", re.IGNORECASE)
+    rf"(?P<at>{_AT}|(?<=[\w.%+-])\s++at\s++(?=[\w-]++(?:\.[\w-]++)*+(?:{_DOT}[\w-]|(?:{_DOT_WORD}[\w-]++)*?{_DOT_WORD}{_ENDING}))"
+    rf"|(?<=[^\W_])(?P<joint>[_-])at(?P=joint)(?=[^\W_]++(?:(?P=joint)dot(?P=joint)[^\W_]++)*?(?P=joint)dot(?P=joint){_ENDING}))"
+    rf"|(?P<dot>{_DOT}|{_DOT_WORD}|(?<=[^\W_])(?P<link>[_-])dot(?P=link)(?=[^\W_]))|(?P<invisible>[{_INVISIBLE}]+)", re.IGNORECASE)
 # Texts without any of these have no marks to rewrite, unless they hold a dot as a word or invisible characters.
 _BRACKETED = re.compile(r"[\[({<]\s*+(?:at|dot|@|\.)\s*+[\])}>]", re.IGNORECASE)
-_UNUSUAL = re.compile(rf"[！-～{''.join(LOOKALIKES)}]")
 _NUMBERS = re.compile(rf"(?:(?<!\w)(?ai:plus)\s++)?(?:{_DIGIT}|[0-9]++)(?:[\s,-]*+(?:{_DIGIT}|[0-9]++))*+")
 _NUMBER_PARTS = re.compile(rf"(?P<plus>(?ai:plus)\s++)|(?P<digit>{_DIGIT})|(?P<gap>[\s,-]++)|[0-9]++")
 # A spelled digit counts only beside another digit.
@@ -165,7 +196,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
     text = text or ""
     plain = find_plain(text)
     spans = [(*x, False) for x in plain]
-    usual = text if text.isascii() or not _UNUSUAL.search(text) else text.translate(_SAME_LENGTH)
+    usual = text if text.isascii() else text.translate(_USUAL)
     marks = Rewritten(usual, _marks(usual, usual.lower()))
     digits = Rewritten(marks.text, _numbers(marks.text))
     if digits.text != text:

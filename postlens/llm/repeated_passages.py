@@ -16,6 +16,7 @@ from postlens.llm.batches import DRIVER_READS, Words, covered, mix, text_slices,
 
 # A window stands or falls with the smallest hash among its runs of this many words.
 ANCHOR_WORDS = 8
+WINDOW_BLOCK = 1 << 15
 # The sketch has two rows of cells, about 8 cells to an anchor, and at most this many in a row.
 BYTES_PER_CELL = 12
 MAX_CELLS = 1 << 30
@@ -39,7 +40,10 @@ class Windows:
             self.anchors = self.anchor_at = np.zeros(0, np.int64)
             return
         runs = window_hashes(self.hashes, anchor)
-        self.anchor_at = self.at + sliding_window_view(runs, size - anchor + 1)[self.at].argmin(1)
+        inner = sliding_window_view(runs, size - anchor + 1)
+        # Picking windows copies their runs, so this goes block by block.
+        blocks = (self.at[i:i + WINDOW_BLOCK] for i in range(0, len(self.at), WINDOW_BLOCK))
+        self.anchor_at = np.concatenate([at + inner[at].argmin(1) for at in blocks])
         self.anchors = runs[self.anchor_at]
 
 
@@ -184,16 +188,17 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
     starts = (found.groupBy("part").applyInArrow(_repeated_starts, "passage_row long, starts array<int>")
               .groupBy("passage_row").agg(F.flatten(F.collect_list("starts")).alias("passage_starts")))
     names = [x for x in docs.columns if x not in ("passage_words", "passage_words_removed")]
-    joined = (docs.select(*names, key.alias("passage_row_key"))
-              .join(starts.hint("shuffle_hash"), F.col("passage_row_key") == F.col("passage_row"), "left")
-              .drop("passage_row_key", "passage_row"))
+    # The last column, by a name that no other has.
+    last = "passage_starts" + "_" * max(map(len, names))
+    joined = (docs.select(F.struct(*names).alias("row"), key.alias("passage_row"))
+              .join(starts.hint("shuffle_hash"), "passage_row", "left").select("row.*", F.col("passage_starts").alias(last)))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             place = batch.schema.get_field_index("text")
             words = Words(batch.column(place))
             starts = np.zeros(len(words.starts), bool)
-            for i, own in enumerate(batch.column("passage_starts").to_pylist()):
+            for i, own in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 if own:
                     starts[words.bounds[i] + np.array(own)] = True
             gone = covered(starts, size, len(starts))
@@ -210,11 +215,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35) -> DataFrame:
                 keep = np.cumsum(steps[:-1]) == 0
                 texts[i] = words.data[words.offsets[i]:words.offsets[i + 1]][keep].tobytes().decode()
             columns = [pa.array(np.diff(words.bounds), pa.int64()), pa.array(removed, pa.int64())]
-            for i, name in enumerate(batch.schema.names):
-                if name != "passage_starts":
-                    columns.append(pa.array(texts, batch.schema.field(i).type) if i == place else batch.column(i))
+            for i in range(batch.num_columns - 1):
+                columns.append(pa.array(texts, batch.schema.field(i).type) if i == place else batch.column(i))
             yield pa.RecordBatch.from_arrays(
-                columns, names=["passage_words", "passage_words_removed", *(x for x in batch.schema.names if x != "passage_starts")])
+                columns, names=["passage_words", "passage_words_removed", *batch.schema.names[:-1]])
 
     kept = docs.select(F.lit(0).cast("long").alias("passage_words"), F.lit(0).cast("long").alias("passage_words_removed"), *names)
     return joined.mapInArrow(cut, kept.schema)

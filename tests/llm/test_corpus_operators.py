@@ -136,11 +136,23 @@ def test_repeated_passages_are_cut(docs, texts):
 
 
 def test_quality_measures_and_hosts(spark, docs, texts):
+    odd = ["one # two\nthree|\n\n one # two\none # two\n \nthree|\n<b>", "\n\n", " ".join("abcdefghijkl" * 2) + " end", " ".join("abcdefgh" * 9), "x " * 19]
+    texts = [*texts, *odd]
+    docs = docs.select("doc_id", "text", "source").unionByName(
+        spark.createDataFrame([(len(texts) - len(odd) + i, x, None) for i, x in enumerate(odd)], "doc_id long, text string, source string"))
     got = by_id(host_quality.judge_documents(docs))
     for i, text in enumerate(texts):
         own = WORD.findall(text or "")
-        assert (got[i].n_words, got[i].word_chars) == (len(own), sum(map(len, own)))
+        lines = [x for x in (text or "").split("\n") if WORD.search(x)]
+        windows = [tuple(own[at:at + 8]) for at in range(len(own) - 7)]
+        counts = Counter(windows)
+        repeated = {k for at, x in enumerate(windows) if counts[x] > 1 for k in range(at, at + 8)}
+        failed = len(own) < 20 or 100 * len(repeated) > 30 * len(own)
+        assert (got[i].n_words, got[i].word_chars, got[i].n_symbols, got[i].n_dup_lines, got[i].n_repeat_words, got[i].base_failed) == (
+            len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated), failed)
         assert got[i].base_failed or got[i].kept
+    kept = host_quality.keep_good_documents(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter(tuple(x) for x in docs.collect() if got[x.doc_id].kept)
     rows = [(h, h == "bad" and i % 10 > 0) for h in ("bad", "good", "fine") for i in range(100)] + [("new", True)]
     verdicts = by_id(host_quality.host_verdicts(spark.createDataFrame(rows, "host string, rule_failed boolean")), "host")
     assert [x for x, y in sorted(verdicts.items()) if not y.host_kept] == ["bad"]
@@ -161,7 +173,9 @@ def test_private_data_with_disguises():
     # Made-up addresses and numbers.
     ("email", "bob@example dot com"), ("email", "bob [at] example dot com"), ("email", "bob at example [dot] com"),
     ("email", "jоhn.smith@example.com"), ("phone", "+44 7700 900 one two three"), ("phone", "+1 nine 8 eight 5 five 5 two 4 eight 5"),
-    ("phone", "plus 44, 7700, nine zero zero, one two three"), ("ip", "one nine two dot 168 dot 0 dot one")])
+    ("phone", "plus 44, 7700, nine zero zero, one two three"), ("ip", "one nine two dot 168 dot 0 dot one"),
+    ("email", "𝐛𝐨𝐛@example.com"), ("email", "bob at mail dot example dot org"), ("email", "bob_at_example_dot_com"),
+    ("email", "bob-at-example-dot-co-dot-uk"), ("phone", "+٤٤ ٧٧٠٠ ٩٠٠ ١٢٣")])
 def test_each_disguise_counts_by_itself(kind, hidden):
     text = f"Write: {hidden}; thanks"
     assert (kind, 7, 7 + len(hidden), True) in private_data.find_spans(text)
@@ -169,7 +183,27 @@ def test_each_disguise_counts_by_itself(kind, hidden):
 
 
 def test_plain_words_are_no_disguise():
-    assert private_data.find_spans("One of two is available at example.com, the dot product at 5 or one more.") == []
+    for text in ("One of two is available at example.com, the dot product at 5 or one more.", "We look at example dot product here.",
+                 "Meet at noon dot then go.", "Look_at_example_dot_product(x)", "Área 10² at ½ dot ٣"):
+        assert private_data.find_spans(text) == []
+
+
+def test_plain_spans_equal_simple_patterns():
+    # Made-up text of pieces that are close to addresses and numbers.
+    draw = random.Random(6)
+    pieces = ["a.b", "@", "x-1", ".", "com", "10", "256", "0.0", "+", "4111 1111 1111 1111", "-", " ", "(555)", "1234567", "é", "%", "\n", "_", "00012"]
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        return {"email": True, "ip": kind != "ip" or all(int(x) <= 255 for x in found.split(".")),
+                "card": 14 <= len(digits) <= 19 and private_data.passes_luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
+
+    for _ in range(3000):
+        text = "".join(draw.choices(pieces, k=25))
+        want = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if valid(k, m[0])]
+        assert private_data.find_plain(text) == sorted(want, key=lambda x: (x[1], private_data.KINDS.index(x[0])))
 
 
 def test_languages_are_told_apart(spark):
@@ -201,6 +235,23 @@ def test_languages_with_little_text_or_many_copies_leave_the_others_whole(spark)
     assert sum(compressors.predict(x)[0] == lang for lang, own in text.items() for x in own[80:]) >= 76
 
 
+def test_languages_are_learned_from_anywhere_in_a_text(spark):
+    # Every made-up text opens with the same long notice.
+    notice = "same notice for all readers " * 40
+    rows = [(notice + f"{word}{i} " * 300, lang) for lang, word in (("aa", "wasser"), ("bb", "lumi")) for i in range(30)]
+    dictionaries = language_id.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert dictionaries["aa"].count(b"wasser") > 100 and dictionaries["bb"].count(b"lumi") > 100
+
+
+def test_passages_of_a_long_text(monkeypatch):
+    draw = random.Random(3)
+    texts = pa.array([" ".join(draw.choices("abcdefghij", k=900)), None, "a b " * 100])
+    whole = repeated_passages.Windows(texts, 35)
+    monkeypatch.setattr(repeated_passages, "WINDOW_BLOCK", 7)
+    blocks = repeated_passages.Windows(texts, 35)
+    assert (whole.anchor_at == blocks.anchor_at).all() and (whole.anchors == blocks.anchors).all() and len(whole.at) == 866 + 166
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(300, 8)).round(1)
@@ -249,10 +300,35 @@ def test_pipeline_tells_rows_with_equal_or_missing_ids_apart(spark):
     assert Counter(map(tuple, corpus_pipeline.cut_repeated_passages(spark, single, "").collect())) == want
 
 
+def test_pipeline_stages_work_on_what_is_kept(spark, tmp_path):
+    draw = random.Random(9)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(800)]
+    good = [" ".join(draw.sample(words, 90)) for _ in range(6)]
+    passage = " ".join(draw.sample(words, 50))
+    rows = [(i, x, "h", 1.5, i) for i, x in enumerate([*good, good[2] + " more", "short", None, f"{good[0][::-1]} {passage}",
+                                                     f"{good[1][::-1]} {passage}", f"{good[3][::-1]} ask bob@example.com"])]
+    # Columns with names that stages use themselves.
+    schema = "doc_id long, text string, source string, row_key double, passage_starts long"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "source", "row_key", "passage_starts"], name
+    got = by_id(docs)
+    assert sorted(got) == [0, 1, 2, 3, 4, 5, 9, 10, 11]
+    assert got[9].text.strip() == good[0][::-1] and got[11].text == f"{good[3][::-1]} ask [email]" and got[4].passage_starts == 4
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {x.doc_id for x in packed} == set(got)
+
+
 def test_empty_tables(spark):
     path, _ = tokenizer("word_bpe_49k.json")
+    byte_level, _ = tokenizer("byte_bpe_50k.json")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     for result in (jaccard_join.near_duplicate_groups(empty), repeated_passages.remove_repeated_passages(empty),
+                   bpe.encode_documents(empty, byte_level), token_counts.count_tokens(empty, byte_level, 50), private_data.find_private_data(empty),
+                   main_text.extract_main_text(pages, main_text.train_text_model(pages)), host_quality.keep_good_documents(empty),
                    host_quality.judge_documents(empty), packing.pack_documents(empty, path),
                    language_id.identify_languages(empty, language_id.learn_dictionaries(empty)),
                    nearest_vectors.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>"), 50, 5)):
