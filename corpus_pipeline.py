@@ -17,35 +17,26 @@ from postlens.llm.jobs import LOWER_CASE, SEQUENCE_TOKENS
 from postlens.llm.storage import stored
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``whole_row_key`` made of all columns: ids may be missing or repeated, and only whole copies share a key."""
-    return docs.withColumn("whole_row_key", F.xxhash64(*docs.columns, *(F.col(x).isNull() for x in docs.columns)))
-
-
-def _keep(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose key is listed as ``doc_id``."""
-    keys = keys.select(F.col("doc_id").alias("listed_key")).distinct()
-    return keyed.join(keys.hint("shuffle_hash"), F.col("whole_row_key") == F.col("listed_key"), "left_semi")
+def _row_key(docs: DataFrame) -> F.Column:
+    """A key made of all columns: ids may be missing or repeated, and only whole copies share a key."""
+    return F.xxhash64(*docs.columns, *(F.col(x).isNull() for x in docs.columns))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the quality rules or come from a host that mostly does."""
-    keyed = _keyed(docs)
-    judged = host_quality.judge_documents(keyed.withColumn("doc_id", F.col("whole_row_key")))
-    return _keep(keyed, judged.where("kept")).select(*docs.columns)
+    return host_quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: that with the smallest id, or one without if none has any."""
-    keyed = _keyed(docs)
-    groups = jaccard_join.near_duplicate_groups(keyed.withColumn("doc_id", F.col("whole_row_key")))
-    groups = groups.select(F.col("doc_id").alias("member_key"), "component_id").distinct()
-    ids = keyed.select("whole_row_key", F.col("doc_id").cast("long").alias("doc_id"))
-    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "whole_row_key")
-    first = (ids.join(groups, F.col("whole_row_key") == F.col("member_key")).groupBy("component_id")
-             .agg(F.min(order).alias("first")).select(F.col("first.whole_row_key").alias("doc_id")))
-    # Whole copies of the kept row have its key too.
-    return _keep(keyed, first).dropDuplicates(["whole_row_key"]).select(*docs.columns)
+    keys = docs.select(_row_key(docs).alias("row_key"), F.col("doc_id").cast("long").alias("id"))
+    groups = jaccard_join.near_duplicate_groups(docs.select(_row_key(docs).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    order = F.struct(F.col("id").isNull().alias("without_id"), "id", "row_key")
+    first = keys.join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    # Whole copies of a kept row have its key too.
+    rows = docs.select(_row_key(docs).alias("row_key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(first.hint("shuffle_hash"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
