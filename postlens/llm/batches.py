@@ -50,6 +50,12 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def _return_free_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks, and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds at most ``limit`` bytes of text, or one longer row."""
@@ -62,6 +68,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             last = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(first, last - first)
             first = last
+        _return_free_memory()
 
 
 class Words:

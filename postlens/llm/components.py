@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.session import cut_lineage
+from postlens.llm.storage import stored
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def component_labels(links: DataFrame) -> DataFrame:
     anew, so the graph shrinks by a constant factor on average, whatever its shape. Nodes with very
     many links are combined before their shuffle, and joined as skewed keys.
     """
-    edges, moves = cut_lineage(links.where("a <> b").select("a", "b").distinct()), []
+    edges, moves = stored(links.where("a <> b").select("a", "b").distinct(), "links"), []
     while not moves or not edges.isEmpty():
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
@@ -26,11 +26,11 @@ def component_labels(links: DataFrame) -> DataFrame:
                  .select(F.col("a").alias("node"), F.least("near", drawn("a"))["node"].alias("near")))
         # Two moves at once: to the first neighbour, and from there to its own.
         second = first.select(F.col("node").alias("near"), F.col("near").alias("label"))
-        moves.append(cut_lineage(first.join(second, "near").select("node", "label")))
+        moves.append(stored(first.join(second, "near").select("node", "label"), "moves"))
         left = moves[-1].select(F.col("node").alias("a"), F.col("label").alias("new_a"))
         right = moves[-1].select(F.col("node").alias("b"), F.col("label").alias("new_b"))
-        edges = cut_lineage(edges.join(left, "a").join(right, "b").where("new_a <> new_b")
-                            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
+        edges = stored(edges.join(left, "a").join(right, "b").where("new_a <> new_b")
+                       .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(), "links")
     labels = moves[0]
     for later in moves[1:]:
         later = later.select(F.col("node").alias("label"), F.col("label").alias("next"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import Words, covered, text_slices, window_hashes, windows_inside
+from postlens.llm.storage import stored
 from postlens.session import cut_lineage
 
 MIN_WORDS = 20
@@ -143,6 +144,7 @@ def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
             yield batch.filter(pa.array(~base_rule_failed(measures["n_words"], measures["n_repeat_words"])))
 
     verdicts = host_verdicts(_rule_failures(docs, host))
-    rejected = verdicts.where(~F.col("host_kept")).select(F.col("host").alias("rejected_host"))
+    # Stored, so that Spark knows its size and broadcasts it only when it is small.
+    rejected = stored(verdicts.where(~F.col("host_kept")).select(F.col("host").alias("rejected_host")), "rejected-hosts")
     kept = docs.mapInArrow(pass_base_rules, docs.schema)
     return kept.join(rejected, kept[host].cast("string").eqNullSafe(rejected["rejected_host"]), "left_anti")

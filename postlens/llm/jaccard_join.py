@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.batches import DRIVER_READS, FOLDED_BYTE_VALUES, Words, text_slices, window_hashes
 from postlens.llm.components import component_labels
+from postlens.llm.storage import stored
 from postlens.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -203,7 +204,7 @@ def _measured_cells(regions: DataFrame, sets: DataFrame, similar: F.Column) -> t
         # Each set belongs to the cell of one pivot and measures its distance to it.
         cells = (members.join(pivots, "shingle").groupBy(F.col("set_id").alias("a")).agg(F.min("drawn").alias("home"))
                  .select("a", F.col("home.pivot").alias("b")).where("a <> b"))
-        found = cut_lineage(_distances(cells, sets))
+        found = stored(_distances(cells, sets), "distances")
         measured = found if measured is None else measured.unionAll(found)
         # A region whose members all hang on one pivot needs no more work.
         near = found.where(similar)
@@ -212,7 +213,7 @@ def _measured_cells(regions: DataFrame, sets: DataFrame, similar: F.Column) -> t
         hangs_on = F.coalesce("hangs_on", "set_id")
         undecided = (members.join(hung, "set_id", "left").groupBy("shingle")
                      .agg(F.min(hangs_on).alias("low"), F.max(hangs_on).alias("high")).where("low <> high").select("shingle"))
-        members = cut_lineage(members.join(undecided, "shingle"))
+        members = stored(members.join(undecided, "shingle"), "undecided")
         if members.isEmpty():
             break
     return measured, members
@@ -223,11 +224,11 @@ def _labels(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     similar = 100 * F.col("common") >= percent * F.col("union")
     measured, members = _measured_cells(regions, sets, similar)
     labels = component_labels(measured.where(similar).select("a", "b")).withColumnRenamed("node", "set_id")
-    labels = cut_lineage(regions.select("set_id").distinct().join(labels, "set_id", "left")
-                         .select("set_id", F.coalesce("label", "set_id").alias("label")))
+    labels = stored(regions.select("set_id").distinct().join(labels, "set_id", "left")
+                    .select("set_id", F.coalesce("label", "set_id").alias("label")), "labels")
     # What is left are sets of different components in one region. Those of the region's largest
     # component are only compared with the others.
-    members = cut_lineage(members.join(labels, "set_id"))
+    members = stored(members.join(labels, "set_id"), "undecided")
     largest = (members.groupBy("shingle", "label").agg(F.count("*").alias("size")).groupBy("shingle")
                .agg(F.max(F.struct("size", "label")).alias("top"), F.count("*").alias("n_labels"))
                .where("n_labels > 1").select("shingle", F.col("top.label").alias("top")))
@@ -274,7 +275,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     shared = _shared_in_window(rows, percent, 1 << (4 * partitions).bit_length())
     points = described.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
     fewest = F.floor(_needed(F.col("n"), percent) / 20) + 1
-    wanted = cut_lineage(points.join(shared, "set_id").where(F.col("shared") >= fewest).select("row_key"))
+    wanted = stored(points.join(shared, "set_id").where(F.col("shared") >= fewest).select("row_key"), "wanted")
     sets = _sets_of(rows, wanted)
     labels = _labels(_regions(sets, percent), sets, percent)
     grouped = (described.join(labels, "set_id", "left")
