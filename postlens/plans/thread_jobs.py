@@ -11,7 +11,7 @@ from postlens.plans.inputs import archive, posts, shared
 
 def reply_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each reply next to its parent post, collected or not."""
-    return ops.reply_pairs(shared(posts(spark, root)))
+    return ops.reply_pairs(shared(posts(spark, root).select("company", "id", "user_id", "in_reply_to", "created_at_datetime")))
 
 
 def reply_threads(spark: SparkSession, root: str) -> DataFrame:
@@ -21,13 +21,13 @@ def reply_threads(spark: SparkSession, root: str) -> DataFrame:
 
 def thread_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Size and shape of each conversation thread with two or more posts."""
-    p = shared(posts(spark, root))
+    p = shared(posts(spark, root).select("company", "id", "user_id", "in_reply_to"))
     return ops.thread_sizes(ops.reply_threads(p), p)
 
 
 def reply_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Reported against collected replies per post, to judge crawl completeness."""
-    return ops.reply_coverage(shared(posts(spark, root)))
+    return ops.reply_coverage(shared(posts(spark, root).select("company", "id", "in_reply_to", "reply_count")))
 
 
 def quote_network(spark: SparkSession, root: str) -> DataFrame:

@@ -8,14 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive re-planning with skew-join splitting,
-# and shuffle partitions coalesced at run time towards 128 MB each, so a generous
+# scans split every 16 MB, and shuffle partitions coalesced at run time towards 16 MB each, so a generous
 # spark.sql.shuffle.partitions (sized for the largest stage) never leaves tiny tasks behind.
+# Ids and scores take over ten times their shuffled size once a task sorts them, so that 128 MB
+# of them would fill an executor.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlens.functions.scorers import BatchScorer, _score_by_halves
 from postlens.plans import ingest_jobs, stream_jobs
 from postlens.plans.inputs import raw_posts
+from postlens.session import configure
 from postlens.sources.csv import csv_sink, _split_records
 from conftest import data_dir
 
@@ -55,3 +56,10 @@ def test_legacy_file_with_an_unclosed_quote_still_splits():
     body = 'h1*h2\n1*ok\n2*"' + "x" * 200_000
     rows = pd.concat(_split_records([pd.DataFrame({"path": ["p"], "body": [body]})]))
     assert list(rows["record_no"]) == [1, 2] and len(rows["fields"].iloc[1][1]) == 200_000
+
+
+def test_large_shuffles_are_dealt_to_many_tasks(spark):
+    configure(spark)
+    ids = spark.range(0, 5_000_000, 1, 4).select(F.xxhash64("id").alias("id")).distinct()
+    # 40 MB of ids are shuffled.
+    assert ids.select(F.spark_partition_id()).distinct().count() >= 3
