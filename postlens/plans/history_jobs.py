@@ -28,7 +28,8 @@ def consolidate_archive(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or fresh_path(spark, "consolidated")
     files = read_table(spark, root, "archive_files")
-    records = shared(csv_io.legacy_records(files))
+    with csv_io.few_files_at_once(spark):
+        records = shared(csv_io.legacy_records(files))
     records.filter(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
     written = files.select("path", F.col("written_at").alias("fetched_at"))
     merged = ops.consolidate_archive(archive(spark, root), records.filter(F.col("reason").isNull()).join(written, "path"))
@@ -50,7 +51,8 @@ def erase_accounts(spark: SparkSession, root: str, out: str | None = None, accou
     if path_exists(spark, table_path(root, LEGACY_ARCHIVE)):
         tables[LEGACY_ARCHIVE] = spark.read.parquet(table_path(root, LEGACY_ARCHIVE))
     else:
-        tables[LEGACY_ARCHIVE] = shared(csv_io.import_legacy_archive(read_table(spark, root, "archive_files")))
+        with csv_io.few_files_at_once(spark):
+            tables[LEGACY_ARCHIVE] = shared(csv_io.import_legacy_archive(read_table(spark, root, "archive_files")))
     listed = spark.createDataFrame([(x,) for x in accounts], "user_id long")
     receipt = []
     for name, kept in ops.without_accounts(tables, listed).items():

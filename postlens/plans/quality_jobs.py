@@ -54,11 +54,6 @@ def filter_funnel(spark: SparkSession, root: str) -> DataFrame:
     return ops.filter_funnel(raw_posts(spark, root), read_table(spark, root, "model_scores"))
 
 
-# Whole files per Arrow batch while splitting legacy bodies: each row is an entire file, so
-# the batch is capped at a few files to bound Python memory per task.
-FILES_PER_BATCH = 8
-
-
 def import_legacy_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parse the legacy archive files; malformed records go to a quarantine table.
 
@@ -68,16 +63,8 @@ def import_legacy_archive(spark: SparkSession, root: str, out: str | None = None
     files = read_table(spark, root, "archive_files")
     out = out or fresh_path(spark, "legacy-import")
     staged = f"{out}/records"
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    previous = spark.conf.get(setting, None)
-    spark.conf.set(setting, str(FILES_PER_BATCH))
-    try:
+    with csv_io.few_files_at_once(spark):
         csv_io.legacy_records(files).write.mode("overwrite").parquet(staged)
-    finally:
-        if previous is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, previous)
     parsed = spark.read.parquet(staged)
     parsed.filter("reason IS NOT NULL").select("path", "record_no", "reason").write.mode("overwrite").parquet(
         f"{out}/quarantine"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv as pycsv
 import io
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -168,6 +170,26 @@ def _move_single_part(spark: SparkSession, folder: str, target: str) -> str:
 # Legacy archive files: a table of (path, body) where each body is a whole '*'-separated file.
 
 RECORD_SCHEMA = "path string, record_no int, fields array<string>"
+# Whole files per Arrow batch while splitting legacy bodies: each row is an entire file, so
+# the batch is capped at a few files to bound Python memory per task.
+FILES_PER_BATCH = 8
+# Records handed back to Spark at once, however many a file has.
+RECORDS_PER_BATCH = 5000
+
+
+@contextmanager
+def few_files_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside pass ``FILES_PER_BATCH`` rows at once to Python."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(setting, None)
+    spark.conf.set(setting, str(FILES_PER_BATCH))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, previous)
 
 
 def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,21 +197,15 @@ def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # An unclosed quote can make the rest of a file one field; its record is then set aside as broken.
     pycsv.field_size_limit(2**31 - 1)
     for pdf in batches:
-        paths, numbers, fields = [], [], []
         for path, body in zip(pdf["path"], pdf["body"]):
             if body is None:
                 continue
             reader = pycsv.reader(io.StringIO(body, newline=""), delimiter=SEPARATOR, quotechar='"', doublequote=True, strict=False)
-            for i, record in enumerate(reader):
-                if i == 0 or not record:
-                    continue  # header line, blank line
-                paths.append(path)
-                numbers.append(i)
-                fields.append(record)
-        if paths:
-            yield pd.DataFrame(
-                {"path": paths, "record_no": numbers, "fields": pd.Series(fields, dtype=object)}
-            )
+            # Without the header line and blank lines.
+            records = ((i, record) for i, record in enumerate(reader) if i and record)
+            while some := list(islice(records, RECORDS_PER_BATCH)):
+                numbers, fields = zip(*some)
+                yield pd.DataFrame({"path": path, "record_no": numbers, "fields": pd.Series(fields, dtype=object)})
 
 
 INTEGER_TEXT = r"^[+-]?\d+$"

@@ -4,10 +4,11 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from postlens.functions.scorers import BatchScorer, _score_by_halves
-from postlens.plans import ingest_jobs, stream_jobs
+from postlens.plans import history_jobs, ingest_jobs, stream_jobs
 from postlens.plans.inputs import raw_posts
 from postlens.session import configure
-from postlens.sources.csv import csv_sink, _split_records
+from postlens.sources import csv as csv_io
+from postlens.sources.csv import RECORDS_PER_BATCH, csv_sink, _split_records
 from conftest import data_dir
 
 
@@ -63,3 +64,20 @@ def test_large_shuffles_are_dealt_to_many_tasks(spark):
     ids = spark.range(0, 5_000_000, 1, 4).select(F.xxhash64("id").alias("id")).distinct()
     # 40 MB of ids are shuffled.
     assert ids.select(F.spark_partition_id()).distinct().count() >= 3
+
+
+def test_legacy_records_leave_python_in_small_batches():
+    body = "header\n" + "1*text\n" * (2 * RECORDS_PER_BATCH + 1)
+    sizes = [len(x) for x in _split_records([pd.DataFrame({"path": ["a", "b"], "body": [body, "header\n1*text\n"]})])]
+    assert sizes == [RECORDS_PER_BATCH, RECORDS_PER_BATCH, 1, 1]
+
+
+def test_merging_archives_passes_few_files_at_once(spark, tmp_path, monkeypatch):
+    limits = []
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    shared = history_jobs.shared
+    monkeypatch.setattr(history_jobs, "shared", lambda df: limits.append(spark.conf.get(setting)) or shared(df))
+    before = spark.conf.get(setting)
+    history_jobs.consolidate_archive(spark, data_dir("sf0.001"), f"{tmp_path}/merged")
+    history_jobs.erase_accounts(spark, data_dir("sf0.001"), f"{tmp_path}/erased")
+    assert limits == [str(csv_io.FILES_PER_BATCH)] * 2 and spark.conf.get(setting) == before
