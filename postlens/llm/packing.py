@@ -7,6 +7,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm.batches import text_slices
-from postlens.llm.bpe import SHORT_WORD, Remembered, pack
+from postlens.llm.bpe import pack
 from postlens.session import cut_lineage
 
 # Text encoded at once: each distinct word in it is looked up once.
 SLICE_BYTES = 8 << 20
+REMEMBERED_WORDS = 600_000
+REMEMBERED_IDS = 8_000_000
+# Letters that neither normalising nor lower-casing changes, whatever stands next to them, and a mark that is a token of its own.
+SMALL_WORD = "^[a-zß-öø-ÿά-ώа-џ]+[.,]?$"
 
 
-def _plain(word: str) -> tuple[str, str]:
-    """A word without the full stop or comma after it, and that mark, where the tokenizer separates them.
-
-    It always does after a letter that stays one in lower case; others may bring marks of their own.
-    """
-    stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-    return (stem, mark) if stem.isalpha() and stem[-1].lower().isalpha() else (word, "")
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()
 
 
 def _blocks(text: str) -> list[str]:
@@ -50,25 +50,54 @@ class WordIds:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = Remembered(lambda word: self._encode([word])[0])
-        self.marks = dict(zip(("", ".", ","), self._encode(["", ".", ","])))
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [pack(x.ids) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        known = self.words
-        parts = [(x, *_plain(x)) for x in words if len(x) <= SHORT_WORD and x not in known and x not in known.older]
-        # A full stop or comma after a word does not change its ids, so each word is encoded once.
-        plain = list({word for _, word, _ in parts})
-        ids = dict(zip(plain, self._encode(plain)))
-        for x, word, mark in parts:
-            known.keep(x, ids[word] + self.marks[mark])
+        # Words of small letters stay as they are when normalised, and need cutting at blanks only.
+        self.small = Tokenizer(self.tokenizer.model)
+        self.small.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        # The ids of all remembered words in a row, and how many belong to each.
+        self.ids, self.sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def _encode_small(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of small letters, encoded as one text: the ids themselves tell where a word ends."""
+        text = " ".join(_strings(words)).replace(",", " ,").replace(".", " .")
+        ids = np.array(self.small.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        parts = 1 + pc.match_substring_regex(words, "[.,]$").to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(self.ends_word[ids])[np.cumsum(parts) - 1] + 1
+        return ids, np.diff(ends, prepend=0)
+
+    def _encode_others(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(_strings(words), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), "<u4", sizes.sum()), sizes
+
+    def _learn(self, words: pa.Array) -> None:
+        small = pc.match_substring_regex(words, SMALL_WORD)
+        for group, encode in ((words.filter(small), self._encode_small), (words.filter(pc.invert(small)), self._encode_others)):
+            if len(group):
+                ids, sizes = encode(group)
+                self.numbers.update(zip(_strings(group), count(len(self.numbers))))
+                self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The number under which each of these distinct words is remembered."""
+        texts = _strings(words)
+        numbers = np.fromiter(map(self.numbers.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero(numbers < 0)
+        self._learn(words.take(pa.array(new)))
+        numbers[new] = [self.numbers[texts[i]] for i in new.tolist()]
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text begin and end."""
@@ -81,18 +110,16 @@ class WordIds:
     def _encode_slice(self, lower: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cut = pc.split_pattern(lower, " ")
         coded = cut.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        self._learn(words)
-        known = list(map(self.words.__getitem__, words))
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        pool, at = np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes
-        word = coded.indices.to_numpy()
+        word = self._look_up(coded.dictionary)[coded.indices.to_numpy()]
+        sizes, at = self.sizes[word], (np.cumsum(self.sizes) - self.sizes)[word]
         ends = np.zeros(len(word) + 1, np.int64)
-        np.cumsum(sizes[word], out=ends[1:])
-        # Each word's ids are copied from the pool to its place.
-        ids = pool[np.repeat(at[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        np.cumsum(sizes, out=ends[1:])
+        # Each word's ids are copied from the remembered ones to its place.
+        ids = self.ids[np.repeat(at - ends[:-1], sizes) + np.arange(ends[-1])]
         bounds = np.zeros(len(lower) + 1, np.int64)
         np.cumsum(pc.list_value_length(cut).to_numpy(), out=bounds[1:])
+        if len(self.numbers) > REMEMBERED_WORDS or len(self.ids) > REMEMBERED_IDS:
+            self._forget()
         return ids, ends[bounds]
 
 

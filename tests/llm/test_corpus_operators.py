@@ -108,6 +108,33 @@ def test_long_texts_are_encoded_in_blocks(monkeypatch):
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and borders.tolist() == [0, len(ids)]
 
 
+def test_new_words_reach_the_tokenizer_together(monkeypatch):
+    path, library = tokenizer("word_bpe_49k.json")
+    for module in (bpe, packing):
+        monkeypatch.setattr(module, "REMEMBERED_WORDS", 50, raising=False)
+    encoder, calls = packing.WordIds(path), []
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            calls.append(len(words))
+            return library.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counted()
+    for text in ("".join(f" {x}{i}" for i in range(200)) for x in ("day", "día", "day")):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(calls) <= 3
+
+
+def test_words_of_small_letters_get_the_ids_of_the_tokenizer():
+    path, library = tokenizer("word_bpe_49k.json")
+    letters = [chr(x) for x in range(0x61, 0x460) if re.match(packing.SMALL_WORD, chr(x))]
+    draw = random.Random(9)
+    words = [*letters, *("".join(draw.choices(letters, k=draw.randint(1, 9))) + draw.choice(["", ".", ",", ".,", "'s"]) for _ in range(3000))]
+    ids, borders = packing.WordIds(path).encode(pa.array(words))
+    assert [ids[a:b].tolist() for a, b in zip(borders, borders[1:])] == [library.encode(x, add_special_tokens=False).ids for x in words]
+
+
 def test_groups_of_near_duplicates(docs, texts):
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
