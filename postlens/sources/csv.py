@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import csv as pycsv
 import io
+import os
+import shutil
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import islice
@@ -122,21 +125,25 @@ def read_archive_csv(spark: SparkSession, root: str) -> DataFrame:
 def write_csv_per_company(df: DataFrame, root: str, staging: str, **options) -> list[str]:
     """One CSV file per company, named ``<company>_sentiments.csv`` under ``root``.
 
-    Rows are hash-partitioned by company so each company's file is written by one task while
-    the companies are written in parallel.
+    In a mounted folder all tasks write parts, which are then copied side by side to their places in the files, so no
+    task handles all rows of a company. Other storage can't write into the middle of a file; there, one task
+    writes each company's file.
     """
-    (
-        df.repartition("company")
-        .write.mode("overwrite")
-        .options(**{**WRITE_OPTIONS, **options})
-        .partitionBy("company")
-        .csv(staging)
-    )
     spark = df.sparkSession
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = base.getFileSystem(conf)
+    run = jvm.org.apache.hadoop.fs.Path(f"{staging.rstrip('/')}/{uuid.uuid4().hex}")
+    fs = run.getFileSystem(conf)
+    mounted = fs.getUri().getScheme() == "file"
+    settings = {**WRITE_OPTIONS, **options}
+    base = jvm.org.apache.hadoop.fs.Path(run, "files")
+    if mounted:
+        parts = jvm.org.apache.hadoop.fs.Path(run, "parts")
+        df.write.options(**{**settings, "header": "false"}).partitionBy("company").csv(parts.toString())
+        header = settings["sep"].join(x for x in df.columns if x != "company") + "\n"
+        _join_parts(spark, parts.toUri().getPath(), base.toUri().getPath(), header)
+    else:
+        df.repartition("company").write.options(**settings).partitionBy("company").csv(base.toString())
     written = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
@@ -146,9 +153,34 @@ def write_csv_per_company(df: DataFrame, root: str, staging: str, **options) ->
         written.append(
             _move_single_part(spark, status.getPath().toString(), f"{root.rstrip('/')}/{company}_sentiments.csv")
         )
+    fs.delete(run, True)  # made above
     return sorted(written)
 
 
+def _join_parts(spark: SparkSession, parts: str, files: str, header: str) -> None:
+    """Make one file, ``part-0.csv``, of the parts in each folder of ``parts``, in a folder of that name under ``files``."""
+    pieces = []
+    os.makedirs(files)
+    for company in sorted(x.name for x in os.scandir(parts) if x.is_dir()):
+        os.mkdir(f"{files}/{company}")
+        file = f"{files}/{company}/part-0.csv"
+        with open(file, "wb") as out:
+            start = out.write(header.encode())
+        for part in sorted(x.name for x in os.scandir(f"{parts}/{company}") if x.name.startswith("part-")):
+            pieces.append((f"{parts}/{company}/{part}", file, start))
+            start += os.path.getsize(f"{parts}/{company}/{part}")
+    if pieces:
+        spark.sparkContext.parallelize(pieces, len(pieces)).foreach(_copy_part)
+
+
+def _copy_part(piece: tuple[str, str, int]) -> None:
+    """Copy a part to its place in a file. A repeated attempt writes the same bytes again."""
+    part, file, start = piece
+    with open(part, "rb") as source, open(file, "r+b") as target:
+        target.seek(start)
+        shutil.copyfileobj(source, target, 1 << 20)
+
+
 def _move_single_part(spark: SparkSession, folder: str, target: str) -> str:
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()

@@ -1,5 +1,6 @@
 """Legacy CSV: lossless export round trip and parsing of awkward legacy archive files."""
 
+import csv
 import datetime as dt
 
 from postlens.sources import csv as csv_io
@@ -166,3 +167,20 @@ def test_strict_job_writes_one_csv_per_company(spark, tmp_path):
         back = spark.read.options(sep="*", header="true", multiLine="true", escape='"').csv(path)
         assert back.count() == n
     assert spark.read.parquet(f"{out}/rejects").count() == labelled.sparkSession.read.parquet(f"{out}/scored_all").filter("error IS NOT NULL").count()
+
+
+def test_no_task_writes_all_rows_of_a_company(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "concat('a*\n', id) AS text", "if(id < 990, 'large', 'small') AS company")
+    spark.sparkContext.setJobGroup("csv-per-company", "one large company")
+    files = csv_io.write_csv_per_company(rows, f"{tmp_path}/csv", f"{tmp_path}/staging")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [x for job in tracker.getJobIdsForGroup("csv-per-company") for x in tracker.getJobInfo(job).stageIds]
+    assert stages and min(tracker.getStageInfo(x).numTasks for x in stages) >= 4
+    back = []
+    for path in files:
+        with open(path, newline="", encoding="utf-8") as file:
+            header, *records = csv.reader(file, delimiter="*")
+        assert header == ["id", "text"]
+        back.append(sorted(int(x) for x, text in records if text == f"a*\n{x}"))
+    assert back == [list(range(990)), list(range(990, 1000))]
