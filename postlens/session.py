@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Merging can't divide a partition, so batch shuffles start with at least this many, however few are configured.
+LEAST_SHUFFLE_PARTITIONS = 1000
 
 
 def build_session(master: str | None = None, app_name: str = "postlens", **conf: str) -> SparkSession:
@@ -47,7 +49,9 @@ def build_session(master: str | None = None, app_name: str = "postlens", **conf:
 
 def configure(spark: SparkSession) -> None:
     """Apply the runtime SQL settings to an existing session (UTC, adaptive execution)."""
-    for key, value in SESSION_DEFAULTS.items():
+    partitions = max(LEAST_SHUFFLE_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = SESSION_DEFAULTS | {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    for key, value in settings.items():
         try:
             spark.conf.set(key, value)
         except Exception:

@@ -81,3 +81,18 @@ def test_merging_archives_passes_few_files_at_once(spark, tmp_path, monkeypatch)
     history_jobs.consolidate_archive(spark, data_dir("sf0.001"), f"{tmp_path}/merged")
     history_jobs.erase_accounts(spark, data_dir("sf0.001"), f"{tmp_path}/erased")
     assert limits == [str(csv_io.FILES_PER_BATCH)] * 2 and spark.conf.get(setting) == before
+
+
+def test_large_shuffles_are_divided_however_few_partitions_are_configured(spark):
+    few = spark.newSession()
+    few.conf.set("spark.sql.shuffle.partitions", "1")
+    configure(few)
+    ids = few.range(0, 5_000_000, 1, 4).select(F.xxhash64("id").alias("id")).distinct()
+    assert ids.select(F.spark_partition_id()).distinct().count() >= 3
+
+
+def test_a_larger_number_of_partitions_is_kept(spark):
+    many = spark.newSession()
+    many.conf.set("spark.sql.shuffle.partitions", "5000")
+    configure(many)
+    assert many.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "5000"
