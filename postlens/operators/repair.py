@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import parse_created_at
-from postlens.operators.warehouse import with_normalized
+from postlens.operators.warehouse import matchable, with_normalized
 from postlens.session import cut_lineage
 
 
@@ -25,7 +25,9 @@ def fill_missing_locations(archive: DataFrame, locations: DataFrame) -> DataFram
     counted = placed.select("profile", F.explode("names").alias("name")).groupBy("profile", "name").agg(F.count("*").alias("support"))
     best = counted.groupBy("profile").agg(F.min_by(F.struct("name", "support"), F.struct(-F.col("support"), F.col("name"))).alias("best"))
     known = best.join(placed.groupBy("profile").agg(F.count("*").alias("placed")), "profile")
-    return posts.filter(F.col("names").isNull()).join(known, "profile", "left").select(
+    known = known.withColumnRenamed("profile", "known_profile")
+    same = (matchable(F.col("profile"), F.col("id")) == F.col("known_profile")) & F.col("profile").isNotNull()
+    return posts.filter(F.col("names").isNull()).join(known, same, "left").select(
         "id", "profile", F.col("best.name").alias("location_name"), F.coalesce("best.support", F.lit(0)).alias("support"),
         (F.col("best.support") / F.col("placed")).alias("share"))
 

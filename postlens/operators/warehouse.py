@@ -37,6 +37,15 @@ def join_topic(archive: DataFrame, topics: DataFrame) -> DataFrame:
     return archive.join(top, "id", "left").select(*ARCHIVE_COLUMNS, "topic")
 
 
+def matchable(value: Column, *others: Column) -> Column:
+    """``value`` as a key for a left join on text: where it is missing, a text made of the other columns.
+
+    Rows without a value match nothing, but under one key they would all meet in one task. The join must still ask
+    that the value is there.
+    """
+    return F.coalesce(value, F.xxhash64(*others).cast("string"))
+
+
 def with_normalized(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``, the normalized form of ``raw_col``, computed once per distinct spelling.
 
@@ -46,7 +55,8 @@ def with_normalized(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
     """
     spellings = df.select(F.col(raw_col).alias("_raw")).filter(F.col("_raw").isNotNull()).distinct()
     mapping = spellings.select("_raw", normalize_name(F.col("_raw")).alias(out_col))
-    return df.join(mapping, df[raw_col] == mapping["_raw"], "left").drop("_raw")
+    key = matchable(df[raw_col], *[df[c] for c in df.columns])
+    return df.join(mapping, (key == mapping["_raw"]) & df[raw_col].isNotNull(), "left").drop("_raw")
 
 
 def _normalized_dim(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:

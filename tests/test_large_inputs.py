@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.scorers import BatchScorer, _score_by_halves
 from postlens.plans import history_jobs, ingest_jobs, stream_jobs
+from postlens.operators.warehouse import with_normalized
 from postlens.plans.inputs import raw_posts
 from postlens.session import configure
 from postlens.sources import csv as csv_io
@@ -96,3 +97,13 @@ def test_a_larger_number_of_partitions_is_kept(spark):
     many.conf.set("spark.sql.shuffle.partitions", "5000")
     configure(many)
     assert many.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "5000"
+
+
+def test_rows_without_a_location_do_not_meet_in_one_task(spark):
+    session = spark.newSession()
+    configure(session)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    posts = session.range(0, 5_000_000, 1, 4).select(F.xxhash64("id").alias("id"), F.when(F.col("id") < 2, " Madrid ").alias("location"))
+    named = with_normalized(posts, "location", "name").select("name", F.spark_partition_id().alias("task"))
+    found = named.agg(F.count("*"), F.count("name"), F.count_distinct("task")).first()
+    assert found[:2] == (5_000_000, 2) and found[2] >= 3
